@@ -24,5 +24,14 @@ def has_any_word(text: Column, words: Iterable[str]) -> Column:
     return text.rlike(rf"(?<!\w)(?:{_alternatives(words)})(?!\w)")
 
 
+def fold_name(name: Column | str) -> Column:
+    """A name without case, accents, spaces or punctuation, in one Unicode form. Null becomes empty text."""
+    # Spark has no function for Unicode normalization, but ships this library. It keeps the vowel signs of Indic
+    # scripts, which are letters in their own right.
+    strip_accents = (F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"))
+    plain = F.java_method(*strip_accents, F.coalesce(name, F.lit("")))
+    return F.regexp_replace(F.lower(plain), r"[^\p{L}\p{M}\p{N}]", "")
+
+
 def _alternatives(literals: Iterable[str]) -> str:
     return "|".join(re.escape(literal) for literal in literals)

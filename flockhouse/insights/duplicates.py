@@ -12,10 +12,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockhouse import codes
 from flockhouse.functions.dates import key_of, leading_date_key
+from flockhouse.functions.text import fold_name
 from flockhouse.operators.graphs import connected_components
+from flockhouse.operators.joins import look_up
+from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.tables import stack
+from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACTS
 from flockhouse.session import cut_lineage
+from flockhouse.star.model import Star
 
 SAME_NAME = "same name and birthdate"
 SHORT_NAME = "short first name"
@@ -27,78 +33,70 @@ SHORTEST_MISSPELT_SURNAME = 5
 # Forms that insist on a birthdate get this one when nobody knows it.
 PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 
+# Of a person's registrations, the one that speaks for them.
+_BEST_REGISTRATION = Preference(greatest=("is_active", "has_congregation", "created_at", "registration"))
+_BEST_ATTENDANCE = Preference(greatest=("attended",), then_smallest=("user_role",))
 
-def match_duplicate_people(users: DataFrame, memberships: DataFrame, as_of: date) -> DataFrame:
+
+def match_duplicate_people(star: Star) -> DataFrame:
     """One row per registration of a person who has several.
 
     `person_key` is the lowest `member_key` of that person and `registrations` their number. `evidence` lists the
-    rules that tied this registration to the others.
+    rules that tied this registration to another.
     """
-    people = cut_lineage(_tidy(users, as_of))
+    people = cut_lineage(_comparable(star.raw["raw_users"], star.as_of))
     born = people.where(F.col("birth_key").isNotNull())
-    keys = cut_lineage(
-        stack([_same_name(born), _short_name(born), _surname_typo(born), _shared_group(people, memberships)])
-    )
-    links = cut_lineage(keys.join(cut_lineage(_convincing_keys(keys)), ["rule", "key"]))
+    in_groups = _shared_group(people, star.raw["raw_group_membership"])
+    links = cut_lineage(stack([_same_name(born), _short_name(born), _surname_typo(born), in_groups]))
     persons = connected_components(links.select(F.col("member_key").alias("a"), F.col("lowest").alias("b")))
-    evidence = links.groupBy("member_key").agg(F.array_join(F.array_sort(F.collect_set("rule")), "; ").alias("evidence"))
+    rules = F.array_join(F.array_sort(F.collect_set("rule")), "; ")
     return (
-        persons.toDF("member_key", "person_key", "registrations")
+        persons.withColumnsRenamed({"node": "member_key", "component": "person_key", "size": "registrations"})
         .join(people.select("member_key", "full_name", "birthdate"), "member_key")
-        .join(evidence, "member_key")
+        .join(links.groupBy("member_key").agg(rules.alias("evidence")), "member_key")
     )
 
 
-def as_persons(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """Replace each `member_key` with its `person_key`, so that a count of different people counts everyone once."""
-    keyed = rows.join(duplicates.select("member_key", "person_key"), "member_key", "left")
-    return keyed.withColumn("member_key", F.coalesce("person_key", "member_key")).select(*rows.columns)
+def without_duplicates(star: Star) -> Star:
+    """The star with each person under one `member_key`, so that any report counts them once."""
+    matches = cut_lineage(match_duplicate_people(star).select("member_key", "person_key"))
+
+    def by_person(rows: DataFrame) -> DataFrame:
+        person = F.coalesce("person_key", "member_key")
+        return rows.join(matches, "member_key", "left").withColumn("member_key", person).select(*rows.columns)
+
+    merits = {
+        "is_active": F.col("user_status") == codes.ACTIVE,
+        "has_congregation": F.col("congregation_key").isNotNull(),
+        "registration": F.col("member_key"),
+    }
+    members = best_per_key(by_person(star["dim_member"].withColumns(merits)), ["member_key"], _BEST_REGISTRATION)
+    facts = {fact.name: by_person(star[fact.name]) for fact in FACTS if "member_key" in fact.columns}
+    attendance = best_per_key(facts.pop(FACT_CG_ATTENDANCE.name), FACT_CG_ATTENDANCE.key, _BEST_ATTENDANCE)
+    return star.replacing(dim_member=members.drop(*merits), fact_cg_attendance=attendance, **facts)
 
 
-def _tidy(users: DataFrame, as_of: date) -> DataFrame:
-    """The people who have a first name, with comparable names and a birthdate only if it is believable."""
+def _comparable(users: DataFrame, as_of: date) -> DataFrame:
+    """The people who have a first name, with folded names and a birthdate only if it is believable."""
     birth_key = leading_date_key("user_birthdate")
+    is_believable = (birth_key > key_of(PLACEHOLDER_BIRTHDATE)) & (birth_key <= key_of(as_of))
     return users.select(
         F.col("user_id").alias("member_key"),
         F.concat_ws(" ", "user_first_name", "user_last_name").alias("full_name"),
         F.col("user_birthdate").alias("birthdate"),
-        F.when((birth_key > key_of(PLACEHOLDER_BIRTHDATE)) & (birth_key <= key_of(as_of)), birth_key).alias("birth_key"),
-        _fold("user_first_name").alias("first"),
-        _fold("user_last_name").alias("last"),
-        _fold("user_nickname").alias("nickname"),
-        _fold("user_gender").alias("gender"),
+        F.when(is_believable, birth_key).alias("birth_key"),
+        fold_name("user_first_name").alias("first"),
+        fold_name("user_last_name").alias("last"),
+        fold_name("user_nickname").alias("nickname"),
+        fold_name("user_gender").alias("gender"),
         F.col("user_child").alias("is_child"),
     ).where(F.col("first") != "")
 
 
-def _fold(name: str) -> Column:
-    """A name without case, accents, spaces or punctuation, in one Unicode form. Other scripts keep their signs."""
-    # Spark has no function for Unicode normalization, but ships this library.
-    plain = F.java_method(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), F.coalesce(name, F.lit("")))
-    return F.regexp_replace(F.lower(plain), r"[^\p{L}\p{M}\p{N}]", "")
-
-
-def _keyed(people: DataFrame, rule: str, parts: list[Column | str], anchors: Column, meaning: Column | None) -> DataFrame:
-    """Match keys of one rule.
-
-    Args:
-        parts: What two registrations must have in common.
-        anchors: Who makes the key count. At least one holder must.
-        meaning: What must not differ among the holders where it is known, or else the key is ambiguous.
-    """
-    return people.select(
-        "member_key",
-        F.lit(rule).alias("rule"),
-        F.concat_ws("|", *parts).alias("key"),
-        anchors.alias("anchors"),
-        (F.lit(None) if meaning is None else F.when(meaning.isNotNull(), F.xxhash64(meaning))).alias("meaning"),
-    )
-
-
 def _same_name(born: DataFrame) -> DataFrame:
     """The two names may be swapped: many people write their surname first."""
-    names = [F.least("first", "last"), F.greatest("first", "last")]
-    return _keyed(born, SAME_NAME, ["birth_key", *names], anchors=F.lit(True), meaning=None)
+    key = ["birth_key", F.least("first", "last"), F.greatest("first", "last")]
+    return _link(born, SAME_NAME, key, is_convincing=F.lit(True))
 
 
 def _short_name(born: DataFrame) -> DataFrame:
@@ -106,40 +104,34 @@ def _short_name(born: DataFrame) -> DataFrame:
     first, form = F.col("first"), F.col("form")
     lengths = F.sequence(F.least(F.lit(SHORTEST_NICKNAME), F.length(first)), F.length(first))
     forms = F.array_union(F.transform(lengths, lambda length: F.left(first, length)), F.array("nickname"))
-    return _keyed(
-        born.withColumn("form", F.explode(forms)).where(form != ""),
-        SHORT_NAME,
-        ["birth_key", "last", form],
-        anchors=form == first,
-        meaning=F.when(form != first, first),
-    )
+    longer_name = F.when(form != first, F.xxhash64(first))
+    is_convincing = F.bool_or(form == first) & (F.min(longer_name) == F.max(longer_name))
+    variants = born.withColumn("form", F.explode(forms)).where(form != "")
+    return _link(variants, SHORT_NAME, ["birth_key", "last", form], is_convincing)
 
 
 def _surname_typo(born: DataFrame) -> DataFrame:
     """Surnames that agree after dropping a letter. First names must match, because twins' are often that close."""
-    last, form = F.col("last"), F.col("form")
+    last = F.col("last")
     positions = F.sequence(F.lit(1), F.length(last) + 1)
-    forms = F.array_distinct(F.transform(positions, lambda position: F.overlay(last, F.lit(""), position, F.lit(1))))
-    long_enough = born.where(F.length(last) >= SHORTEST_MISSPELT_SURNAME)
-    variants = long_enough.withColumn("form", F.explode(forms))
-    return _keyed(variants, SURNAME_TYPO, ["birth_key", "first", form], anchors=F.lit(True), meaning=None)
+    forms = F.transform(positions, lambda position: F.overlay(last, F.lit(""), position, F.lit(1)))
+    variants = born.where(F.length(last) >= SHORTEST_MISSPELT_SURNAME).withColumn("form", F.explode(forms))
+    spellings_differ = F.min(F.xxhash64(last)) != F.max(F.xxhash64(last))
+    return _link(variants, SURNAME_TYPO, ["birth_key", "first", "form"], spellings_differ)
 
 
 def _shared_group(people: DataFrame, memberships: DataFrame) -> DataFrame:
-    """For someone without a birthdate: a namesake of the same gender and generation in one of their groups."""
+    """For someone without a birthdate: their only namesake of the same gender and generation in one of their groups."""
     joinings = memberships.select(F.col("member_user_key").alias("member_key"), "member_grp_key").dropna().distinct()
-    return _keyed(
-        people.join(joinings, "member_key"),
-        SHARED_GROUP,
-        ["member_grp_key", "first", "last", "gender", "is_child"],
-        anchors=F.col("birth_key").isNull(),
-        meaning=F.col("birth_key"),
-    )
+    key = ["member_grp_key", "first", "last", "gender", "is_child"]
+    is_convincing = F.bool_or(F.col("birth_key").isNull()) & F.min("birth_key").eqNullSafe(F.max("birth_key"))
+    return _link(people.join(joinings, "member_key"), SHARED_GROUP, key, is_convincing)
 
 
-def _convincing_keys(keys: DataFrame) -> DataFrame:
-    """The anchored, unambiguous keys that several registrations hold, with the `lowest` id among them."""
+def _link(people: DataFrame, rule: str, key: list[Column | str], is_convincing: Column) -> DataFrame:
+    """Link each holder of a shared key to its `lowest` holder, if the aggregate `is_convincing` holds for them."""
+    holders = people.withColumn("key", F.concat_ws("|", *key))
     is_shared = F.min("member_key") < F.max("member_key")
-    is_convincing = is_shared & F.bool_or("anchors") & F.min("meaning").eqNullSafe(F.max("meaning"))
-    judged = keys.groupBy("rule", "key").agg(F.min("member_key").alias("lowest"), is_convincing.alias("is_convincing"))
-    return judged.where("is_convincing").drop("is_convincing")
+    lowest = F.when(is_shared & is_convincing, F.min("member_key"))
+    matched = holders.groupBy("key").agg(lowest.alias("lowest")).dropna()
+    return look_up(holders, matched, "key", "inner").select("member_key", "lowest", F.lit(rule).alias("rule"))

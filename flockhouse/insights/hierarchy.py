@@ -7,8 +7,8 @@ from flockhouse.functions.dates import key_year
 from flockhouse.functions.logic import first_match
 from flockhouse.functions.measures import sums
 from flockhouse.operators.graphs import follow_to_roots
+from flockhouse.operators.joins import look_up
 from flockhouse.reports.cell_groups import ATTENDANCE_TOTALS, attendance_rate, attendance_totals
-from flockhouse.session import cut_lineage
 from flockhouse.star.dimensions import of_last_joining
 from flockhouse.star.model import Star
 
@@ -51,8 +51,7 @@ def cg_oversight_chain(star: Star) -> DataFrame:
         .groupBy(F.col("member_key").alias("leader_member_key"))
         .agg(of_last_joining("cg_key").alias("parent"))
     )
-    # Written out, the home groups reach the join through a plain shuffle, which Spark can split for a busy leader.
-    groups = star["dim_cell_group"].join(cut_lineage(home_groups), "leader_member_key", "left")
+    groups = look_up(star["dim_cell_group"], home_groups, "leader_member_key")
     return follow_to_roots(groups.select(F.col("cg_key").alias("node"), "parent")).select(
         F.col("node").alias("cg_key"),
         F.col("parent").alias("parent_cg_key"),

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.operators.graphs import connected_components
+from flockhouse.operators.joins import look_up
 from flockhouse.session import cut_lineage
+from flockhouse.star.model import Star
 
 # Someone who has checked in more different people than this works the front desk and is no relative of theirs.
 LARGEST_HOUSEHOLD = 12
 
 
-def family_circles(checkins: DataFrame, largest_household: int = LARGEST_HOUSEHOLD) -> DataFrame:
+def checkin_family_circles(star: Star, largest_household: int = LARGEST_HOUSEHOLD) -> DataFrame:
     """One row per person who checked someone in or was checked in by someone, with the circle that connects them.
 
     `circle_id` is the smallest `member_key` in the circle.
     """
+    checkins = star.raw["raw_checkin_attendance"]
     pairs = checkins.select(F.col("ca_checked_in_by_user_key").alias("helper"), F.col("ca_user_key").alias("person"))
     links = cut_lineage(pairs.where(F.col("helper") != F.col("person")).distinct())
-    front_desk = cut_lineage(links.groupBy("helper").count().where(F.col("count") > largest_household))
-    family_links = links.join(front_desk, "helper", "left_anti").toDF("a", "b")
+    front_desk = links.groupBy("helper").count().where(F.col("count") > largest_household)
+    family_links = look_up(links, front_desk, "helper", "left_anti").toDF("a", "b")
     return connected_components(family_links).select(
         F.col("node").alias("member_key"), F.col("component").alias("circle_id"), F.col("size").alias("circle_size")
     )

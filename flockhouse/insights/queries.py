@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockhouse.conventions import DEFAULT_AS_OF
 from flockhouse.insights import duplicates, engagement, forecast, hierarchy, households, lapse_risk, sketches
-from flockhouse.sources.raw import RawLayer
+from flockhouse.reports.membership import membership_ratio
 from flockhouse.sources.store import TableStore
 from flockhouse.star.model import derive_star
 
@@ -41,12 +41,12 @@ def approx_unique_attendees(
 
 def approx_attendance_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated quartiles of personal attendance rates per congregation and year."""
-    return sketches.attendance_quartiles(derive_star(spark, raw_dir))
+    return sketches.approx_attendance_quantiles(derive_star(spark, raw_dir))
 
 
 def checkin_family_circles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Circles of family and friends, from who checks whom in."""
-    return households.family_circles(RawLayer.open(spark, raw_dir)["raw_checkin_attendance"])
+    return households.checkin_family_circles(derive_star(spark, raw_dir))
 
 
 def lost_sheep_risk(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -61,5 +61,9 @@ def celebration_forecast(spark: SparkSession, raw_dir: str, as_of: date = DEFAUL
 
 def match_duplicate_people(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The registrations that belong to one person, with the evidence."""
-    raw = RawLayer.open(spark, raw_dir)
-    return duplicates.match_duplicate_people(raw["raw_users"], raw["raw_group_membership"], as_of)
+    return duplicates.match_duplicate_people(derive_star(spark, raw_dir, as_of))
+
+
+def membership_ratio_by_person(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The membership ratio with everyone counted once, however often they are registered."""
+    return membership_ratio(duplicates.without_duplicates(derive_star(spark, raw_dir, as_of)))

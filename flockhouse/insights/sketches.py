@@ -42,7 +42,7 @@ def reach_by_period(monthly_reach: DataFrame) -> DataFrame:
     )
 
 
-def attendance_quartiles(star: Star) -> DataFrame:
+def approx_attendance_quantiles(star: Star) -> DataFrame:
     """How regularly people come: the quartiles of personal attendance rates, per group's congregation and year."""
     rates = (
         star.dated("fact_cg_attendance")

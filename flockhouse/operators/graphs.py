@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockhouse.operators.joins import look_up
 from flockhouse.session import cut_lineage
 
 
@@ -54,9 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         labels = _relabel(merges.pop(), "representative", labels)
     labels = cut_lineage(labels)
-    # Written out, the totals reach the join through a plain shuffle, which Spark can split for a giant component.
     totals = labels.groupBy("representative").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(cut_lineage(totals), "representative").drop("representative")
+    return look_up(labels, totals, "representative").drop("representative")
 
 
 def _jump(state: DataFrame) -> DataFrame:

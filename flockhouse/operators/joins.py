@@ -1,0 +1,14 @@
+"""Joining rows to totals without sending a dominant key to one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join `rows`, in which one value of `key` may dominate, to a table that was just aggregated by that key.
+
+    Adaptive execution splits a skewed partition only if both sides of the join come straight from a shuffle. An
+    aggregate is already partitioned by its key and would skip that shuffle. Joining on a copy of the key, which
+    the planner does not recognize, brings it back at the price of one row per key.
+    """
+    return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)

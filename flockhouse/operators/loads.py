@@ -11,7 +11,9 @@ from flockhouse.operators.tables import conform
 from flockhouse.schema.model import Table
 from flockhouse.sources.store import Draft, Partitioning, Release
 
+YEAR_PARTITION = "date_year"
 MONTH_PARTITION = "date_month"
+STORAGE_COLUMNS = (YEAR_PARTITION, MONTH_PARTITION, "load_no")
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -126,4 +128,4 @@ def _append(draft: Draft, table: Table, rows: DataFrame) -> None:
 def _partitioning(table: Table) -> Partitioning:
     if table.dated_by is None:
         return {}
-    return {"date_year": key_year(table.dated_by), MONTH_PARTITION: key_year_month(table.dated_by)}
+    return {YEAR_PARTITION: key_year(table.dated_by), MONTH_PARTITION: key_year_month(table.dated_by)}

@@ -1,13 +1,14 @@
 """Storing the dashboard reports for the reporting tool."""
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.operators.tables import stack
 from flockhouse.reports import celebration, cell_groups, evangelism, membership, mission, serving, training
-from flockhouse.session import DEFAULT_WORKERS, run_together
+from flockhouse.session import DEFAULT_WORKERS, in_parallel
 from flockhouse.sources.store import Release, TableStore
 from flockhouse.star.model import Star
 
@@ -64,8 +65,12 @@ def publish_dashboards(
     if unknown := set(pillars) - set(PILLARS):
         raise ValueError(f"Unknown pillars {sorted(unknown)}; choose from {list(PILLARS)}.")
     draft = target.draft()
+
+    def store(report: Report) -> None:
+        draft.replace(report.__name__, report(star))
+
     reports = [report for pillar in pillars for report in PILLARS[pillar]]
-    run_together(target.spark, lambda report: draft.replace(report.__name__, report(star)), reports, workers)
+    in_parallel(target.spark, *(partial(store, report) for report in reports), workers=workers)
     return draft.publish()
 
 

@@ -1,5 +1,7 @@
 """Landing the source's extracts, unchanged, as the raw layer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from flockhouse.operators.loads import replace_all
 from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table
 from flockhouse.schema.raw import RAW_TABLES
-from flockhouse.session import run_together, temporary_setting
+from flockhouse.session import in_parallel, temporary_setting
 from flockhouse.sources.raw import RawLayer, extract_path, scan_extract
 from flockhouse.sources.store import Release, TableStore
 
@@ -42,9 +44,13 @@ def land_raw_layer(source: RawLayer, target: TableStore) -> Release:
         LandingError: A required column holds a null, or a primary key is repeated.
     """
     draft, tables = target.draft(), RAW_TABLES.values()
+
+    def copy(table: Table) -> None:
+        replace_all(draft, table, source[table.name])
+
     # Spark's default encoding would not tell other readers which timestamps have a zone.
     with temporary_setting(target.spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        run_together(target.spark, lambda table: replace_all(draft, table, source[table.name]), tables)
+        in_parallel(target.spark, *(partial(copy, table) for table in tables))
     draft.replace(ACCOUNT, stack(_measure(draft.read(table.name), table) for table in tables))
     problems = [row.problem for row in draft.read(ACCOUNT).where(F.col("problem").isNotNull()).collect()]
     if problems:

@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flockhouse.quality import constraints, rejects, validation
-from flockhouse.schema.raw import RAW_TABLES
-from flockhouse.schema.star import STAR_TABLES
-from flockhouse.sources.raw import RawLayer
 from flockhouse.star.model import derive_star
 
 
@@ -31,12 +28,12 @@ def validate_attendance_reconciliation(spark: SparkSession, raw_dir: str) -> Dat
 
 def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Violations of every declared key, required column, link, length and text format of the raw layer."""
-    return constraints.check_constraints(RawLayer.open(spark, raw_dir), RAW_TABLES.values())
+    return constraints.check_raw_constraints(derive_star(spark, raw_dir))
 
 
 def check_star_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The same audit for the star: what a database with the declared constraints would refuse to take."""
-    return constraints.check_constraints(derive_star(spark, raw_dir), STAR_TABLES.values())
+    return constraints.check_star_constraints(derive_star(spark, raw_dir))
 
 
 def rejects_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flockhouse.conventions import DEFAULT_AS_OF
 from flockhouse.reports import celebration, cell_groups, evangelism, membership, mission, serving, training
 from flockhouse.star.model import derive_star
+from flockhouse.star.second_feed import with_second_feed
 
 
 def cg_size_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def cg_health_with_submission(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cell_groups.cg_health_with_submission(derive_star(spark, raw_dir))
 
 
+def cg_health_with_second_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """`cg_health` including the attendance that only the second feed records."""
+    return cell_groups.cg_health(with_second_feed(derive_star(spark, raw_dir)))
+
+
 def cg_weekly_by_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The people present at cell groups per zone and week."""
     return cell_groups.cg_weekly_by_zone(derive_star(spark, raw_dir))
@@ -183,6 +189,11 @@ def serving_by_team(spark: SparkSession, raw_dir: str) -> DataFrame:
     return serving.serving_by_team(derive_star(spark, raw_dir))
 
 
+def serving_by_team_with_second_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """`serving_by_team` including the shifts that only the second feed records."""
+    return serving.serving_by_team(with_second_feed(derive_star(spark, raw_dir)))
+
+
 def celebration_by_kind(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly check-ins per congregation, split into regulars, guests and volunteers."""
     return celebration.celebration_by_kind(derive_star(spark, raw_dir))

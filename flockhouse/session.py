@@ -3,17 +3,14 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 DEFAULT_WORKERS = 6
 
 # Results never depend on these settings, so the library also works in a session built elsewhere.
@@ -23,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -70,26 +69,24 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
         spark.conf.set(name, previous)
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = DEFAULT_WORKERS
-) -> list[Result]:
-    """Apply `action` to independent items concurrently, so that small Spark jobs fill the gaps of large ones.
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], workers: int = DEFAULT_WORKERS) -> list[Any]:
+    """Run independent actions concurrently, so that small Spark jobs fill the gaps of large ones.
 
-    Items start in order. After a failure no further item starts, and the error is raised once the running
-    ones have ended.
+    Actions start in order. After a failure no further one starts, and the error is raised once the running ones
+    have ended.
     """
     failed = threading.Event()
 
-    def attempt(item: Item) -> Result | None:
+    def attempt(action: Callable[[], Any]) -> Any:
         if failed.is_set():
             return None
         try:
-            return action(item)
+            return action()
         except BaseException:
             failed.set()
             raise
 
     with ThreadPoolExecutor(workers) as pool:
-        # Wrapped once per item, because each wrapper owns one copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
+        # Wrapped once per action, because each wrapper owns one copy of the caller's job properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(attempt), action) for action in actions]
     return [future.result() for future in futures]

@@ -94,24 +94,23 @@ class Release:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, where: Column | None = None, with_load_no: bool = False) -> DataFrame:
-        """A table's rows.
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table's rows. `where` may also use the partition columns, so that whole folders are skipped."""
+        rows = self.scan(name) if where is None else self.scan(name).where(where)
+        return rows.drop("load_no", *self.tables[name].partition_columns)
 
-        Args:
-            where: A filter that may also use the partition columns, so that whole folders are skipped.
-            with_load_no: Add `load_no`, the number of the release that wrote the row.
-        """
+    def scan(self, name: str) -> DataFrame:
+        """A table's rows with its partition columns and `load_no`, the number of the release that wrote the row."""
         if name not in self:
             raise KeyError(f"Release {self.number} of {self.store.root} has no table {name}.")
-        entry, base = self.tables[name], f"{self.store.root}/{name}"
-        spark, schema = self.store.spark, StructType.fromJson(entry.schema).add("load", "string")
-        paths = [f"{base}/{folder}" for folder in entry.folders]
-        rows = spark.read.schema(schema).option("basePath", base).parquet(*paths) if paths else empty_table(spark, schema)
-        if where is not None:
-            rows = rows.where(where)
-        if with_load_no:
-            rows = rows.withColumn("load_no", F.substring_index("load", "-", 1).cast("int"))
-        return rows.drop("load", *entry.partition_columns)
+        spark, entry, base = self.store.spark, self.tables[name], f"{self.store.root}/{name}"
+        schema = StructType.fromJson(entry.schema).add("load", "string")
+        if entry.folders:
+            paths = [f"{base}/{folder}" for folder in entry.folders]
+            rows = spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        else:
+            rows = empty_table(spark, schema)
+        return rows.withColumn("load_no", F.substring_index("load", "-", 1).cast("int")).drop("load")
 
     def mark(self, name: str, mark: str) -> str | None:
         return self.tables[name].marks.get(mark) if name in self else None

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from flockhouse.operators.loads import append_new, rejects_name, replace_all
 from flockhouse.schema.model import Table
 from flockhouse.schema.star import DIM_CELL_GROUP, DIM_MEMBER, FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DISCIPLESHIP
+from flockhouse.session import in_parallel
 from flockhouse.sources.store import Draft, Release, TableStore
 from flockhouse.star.meetings import fact_cg_attendance, rejected_lines, rejected_meetings
 from flockhouse.star.model import Star
@@ -28,10 +29,14 @@ def load_table(draft: Draft, star: Star, table: Table) -> None:
         replace_all(draft, table, star.build(table.name))
     elif table == FACT_CG_ATTENDANCE:
         load_attendance_from_mark(draft, star)
+    elif table == FACT_CG_SUBMISSION:
+        in_parallel(
+            star.spark,
+            lambda: append_new(draft, table, star.build(table.name)),
+            lambda: draft.replace(rejects_name(table), rejected_meetings(star.meetings)),
+        )
     else:
         append_new(draft, table, star.build(table.name))
-    if table == FACT_CG_SUBMISSION:
-        draft.replace(rejects_name(table), rejected_meetings(star.meetings))
 
 
 def load_attendance_from_mark(draft: Draft, star: Star) -> None:
@@ -41,18 +46,17 @@ def load_attendance_from_mark(draft: Draft, star: Star) -> None:
     sync date. Stored rows never change: a later correction waits for a full refresh or the attendance stream.
     """
     fact, rejects = FACT_CG_ATTENDANCE, rejects_name(FACT_CG_ATTENDANCE)
-    lines, synced = star.raw["raw_attendance"], F.col("att_job_date")
-    mark = draft.mark(fact.name, HIGH_WATER_MARK)
+    mark, synced = draft.mark(fact.name, HIGH_WATER_MARK), F.col("att_job_date")
     since_mark = F.lit(True) if mark is None else (synced >= mark) | synced.isNull()
-    lines = lines.where(since_mark)
-
-    append_new(draft, fact, fact_cg_attendance(lines, star.meetings))
-
+    lines = star.raw["raw_attendance"].where(since_mark)
     rejected = rejected_lines(lines, star.meetings)
     if rejects in draft:
         rejected = rejected.unionByName(draft.read(rejects, ~since_mark))
-    draft.replace(rejects, rejected)
-
-    new_mark = lines.agg(F.max(synced)).first()[0]
+    *_, new_mark = in_parallel(
+        star.spark,
+        lambda: append_new(draft, fact, fact_cg_attendance(lines, star.meetings)),
+        lambda: draft.replace(rejects, rejected),
+        lambda: lines.agg(F.max(synced)).first()[0],
+    )
     if new_mark is not None:
         draft.set_mark(fact.name, HIGH_WATER_MARK, new_mark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flockhouse.conventions import DEFAULT_AS_OF, DEFAULT_CONVENTIONS, Conventions
 from flockhouse.functions.dates import key_of, year_and_week
-from flockhouse.operators.loads import months_between
+from flockhouse.operators.loads import MONTH_PARTITION, STORAGE_COLUMNS, months_between
 from flockhouse.schema.star import STAR_TABLES
 from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import Release, TableStore
@@ -37,14 +37,17 @@ class Star:
         self.conventions = conventions
         self.stored = stored
         self._opened: dict[str, DataFrame] = {}
-        self._replaced: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._replaced:
-            return self._replaced[name]
-        if name not in self._opened:
-            self._opened.setdefault(name, self.stored.read(name) if self.stored else self.build(name))
-        return self._opened[name]
+        return self._open(name).drop(*STORAGE_COLUMNS)
+
+    def dated(self, name: str, since: date = date.min, until: date = date.max, key: str = "date_key") -> DataFrame:
+        """A fact's rows that lie in the calendar and from `since` to `until`, both included."""
+        first, last = max(since, self.conventions.first_day), min(until, self.conventions.last_day)
+        rows = self._open(name).where(F.col(key).between(key_of(first), key_of(last)))
+        if MONTH_PARTITION in rows.columns:
+            rows = rows.where(months_between(first, last))
+        return rows.drop(*STORAGE_COLUMNS)
 
     def build(self, name: str) -> DataFrame:
         """Compute a table from the raw layer and this star's dimensions."""
@@ -53,19 +56,9 @@ class Star:
     def replacing(self, **tables: DataFrame) -> "Star":
         """The same star with other rows in some tables, such as a fact merged with a second feed."""
         star = Star(self.raw, self.as_of, self.conventions, self.stored)
-        star._replaced = {**self._replaced, **tables}
+        star._opened = {**self._opened, **tables}
         return star
 
-    def dated(
-        self, name: str, since: date = date.min, until: date = date.max, key: str = "date_key"
-    ) -> DataFrame:
-        """A fact's rows that lie in the calendar and from `since` to `until`, both included."""
-        first, last = max(since, self.conventions.first_day), min(until, self.conventions.last_day)
-        can_skip_months = self.stored and name not in self._replaced and STAR_TABLES[name].dated_by == key
-        is_window = (since, until) != (date.min, date.max)
-        rows = self.stored.read(name, months_between(first, last)) if can_skip_months and is_window else self[name]
-        return rows.where(F.col(key).between(key_of(first), key_of(last)))
-
     def year_and_week(self) -> list[Column]:
         """The grouping columns of weekly reports."""
         return year_and_week(self.conventions.iso_week_years)
@@ -89,6 +82,11 @@ class Star:
             "conventions": asdict(self.conventions),
         }
 
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened.setdefault(name, self.stored.scan(name) if self.stored else self.build(name))
+        return self._opened[name]
+
 
 _BUILDS: dict[str, Callable[[Star], DataFrame]] = {
     "dim_date": lambda star: dimensions.dim_date(star.spark, star.conventions),

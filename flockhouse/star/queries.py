@@ -60,16 +60,14 @@ def fact_serving(spark: SparkSession, raw_dir: str, target: str | None = None) -
 
 def merge_supplementary_attendance(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
     """Store the attendance fact together with what only the second feed knows."""
-    draft = TableStore.at_or_scratch(spark, target).draft()
-    second_feed.merge_attendance_feed(draft, derive_star(spark, raw_dir))
-    return draft.publish().read(second_feed.MERGED_ATTENDANCE.name)
+    merged, table = second_feed.merged_attendance(derive_star(spark, raw_dir)), second_feed.MERGED_ATTENDANCE
+    return second_feed.publish_merged(table, merged, TableStore.at_or_scratch(spark, target)).read(table.name)
 
 
 def merge_supplementary_shifts(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
     """Store the shift fact together with what only the second feed knows."""
-    draft = TableStore.at_or_scratch(spark, target).draft()
-    second_feed.merge_shift_feed(draft, derive_star(spark, raw_dir))
-    return draft.publish().read(second_feed.MERGED_SHIFTS.name)
+    merged, table = second_feed.merged_shifts(derive_star(spark, raw_dir)), second_feed.MERGED_SHIFTS
+    return second_feed.publish_merged(table, merged, TableStore.at_or_scratch(spark, target)).read(table.name)
 
 
 def serving_with_team(spark: SparkSession, raw_dir: str) -> DataFrame:

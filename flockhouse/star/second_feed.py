@@ -15,8 +15,9 @@ from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.rejects import Screened, missing, screen
 from flockhouse.schema.model import Table, identifier, text
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING
+from flockhouse.session import in_parallel
 from flockhouse.sources import api_records
-from flockhouse.sources.store import Draft
+from flockhouse.sources.store import Release, TableStore
 from flockhouse.star.model import Star
 
 PRIMARY = "primary"
@@ -90,22 +91,38 @@ def supplement(primary: DataFrame, secondary: DataFrame, identity: Sequence[str]
     )
 
 
-def merge_attendance_feed(draft: Draft, star: Star) -> None:
-    """Store the attendance fact with the feed's lines for pairs that it lacks, and the feed's unusable records."""
-    feed = feed_attendance(star.raw["raw_api_json"], star["fact_cg_submission"])
-    replace_all(draft, MERGED_ATTENDANCE, supplement(star["fact_cg_attendance"], feed.accepted, MERGED_ATTENDANCE.key))
-    draft.replace(rejects_name(MERGED_ATTENDANCE), feed.rejected)
+def merged_attendance(star: Star) -> Screened:
+    """The attendance fact with the feed's lines for pairs that it lacks, and the feed's unusable records."""
+    lines, rejected = feed_attendance(star.raw["raw_api_json"], star["fact_cg_submission"])
+    return Screened(supplement(star["fact_cg_attendance"], lines, MERGED_ATTENDANCE.key), rejected)
 
 
-def merge_shift_feed(draft: Draft, star: Star) -> None:
-    """Store the shift fact with the feed's shifts that it lacks, and the feed's unusable records.
+def merged_shifts(star: Star) -> Screened:
+    """The shift fact with the feed's shifts that it lacks, and the feed's unusable records.
 
     The feed has ids and spellings of its own, so a shift is known by its person, date and tidied team name.
     """
-    identity = ["member_key", "date_key", "team"]
-    team = F.lower(F.trim("team_name"))
-    feed = feed_shifts(star.raw["raw_api_json"])
+    identity, team = ["member_key", "date_key", "team"], F.lower(F.trim("team_name"))
+    shifts, rejected = feed_shifts(star.raw["raw_api_json"])
     primary = star["fact_serving"].withColumnRenamed("serving_key", "source_id").withColumn("team", team)
-    secondary = best_per_key(feed.accepted.withColumn("team", team), identity, Preference(then_smallest=("source_id",)))
-    replace_all(draft, MERGED_SHIFTS, supplement(primary, secondary, identity))
-    draft.replace(rejects_name(MERGED_SHIFTS), feed.rejected)
+    secondary = best_per_key(shifts.withColumn("team", team), identity, Preference(then_smallest=("source_id",)))
+    return Screened(supplement(primary, secondary, identity).drop("team"), rejected)
+
+
+def publish_merged(table: Table, merged: Screened, target: TableStore) -> Release:
+    """Replace a merged fact and its rejects. It is rebuilt whole, so a feed row yields once the main tables have it."""
+    draft = target.draft()
+    in_parallel(
+        target.spark,
+        lambda: replace_all(draft, table, merged.accepted),
+        lambda: draft.replace(rejects_name(table), merged.rejected),
+    )
+    return draft.publish()
+
+
+def with_second_feed(star: Star) -> Star:
+    """The star with the feed merged into its attendance and shifts, for any report to run on."""
+    return star.replacing(
+        fact_cg_attendance=merged_attendance(star).accepted,
+        fact_serving=merged_shifts(star).accepted.withColumnRenamed("source_id", "serving_key"),
+    )

@@ -7,7 +7,7 @@ from flockhouse.operators.loads import key_span, rejects_name, upsert
 from flockhouse.schema.model import Table, text
 from flockhouse.schema.raw import ATTENDANCE
 from flockhouse.schema.star import FACT_CG_ATTENDANCE
-from flockhouse.session import cut_lineage
+from flockhouse.session import cut_lineage, in_parallel
 from flockhouse.sources.store import Draft, TableStore
 from flockhouse.star.dimensions import dim_cell_group
 from flockhouse.star.meetings import LINE_PREFERENCE, cell_group_meetings, rejected_lines, winning_lines
@@ -34,8 +34,11 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
 
     def load(draft: Draft, lines: DataFrame) -> None:
         in_delivery = key_span(lines, "att_event_key", "event_key")
-        candidates = winning_lines(lines, meetings.where(in_delivery))
-        upsert(draft, LIVE_ATTENDANCE, candidates, replaces=LINE_PREFERENCE.prefers, among=in_delivery)
-        draft.append(rejects_name(LIVE_ATTENDANCE), rejected_lines(lines, meetings.where(in_delivery)))
+        nearby = meetings.where(in_delivery)
+        in_parallel(
+            target.spark,
+            lambda: upsert(draft, LIVE_ATTENDANCE, winning_lines(lines, nearby), LINE_PREFERENCE.prefers, in_delivery),
+            lambda: draft.append(rejects_name(LIVE_ATTENDANCE), rejected_lines(lines, nearby)),
+        )
 
     return keep_current(LIVE_ATTENDANCE, landing.read(target.spark, ATTENDANCE), load, landing, target)
