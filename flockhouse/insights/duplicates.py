@@ -16,7 +16,7 @@ from flockhouse import codes
 from flockhouse.functions.dates import key_of, leading_date_key
 from flockhouse.functions.text import fold_name
 from flockhouse.operators.graphs import connected_components
-from flockhouse.operators.joins import look_up
+from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.tables import stack
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACTS
@@ -134,4 +134,4 @@ def _link(people: DataFrame, rule: str, key: list[Column | str], is_convincing:
     is_shared = F.min("member_key") < F.max("member_key")
     lowest = F.when(is_shared & is_convincing, F.min("member_key"))
     matched = holders.groupBy("key").agg(lowest.alias("lowest")).dropna()
-    return look_up(holders, matched, "key", "inner").select("member_key", "lowest", F.lit(rule).alias("rule"))
+    return splittable_join(holders, matched, "key", "inner").select("member_key", "lowest", F.lit(rule).alias("rule"))

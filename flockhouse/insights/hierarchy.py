@@ -7,7 +7,7 @@ from flockhouse.functions.dates import key_year
 from flockhouse.functions.logic import first_match
 from flockhouse.functions.measures import sums
 from flockhouse.operators.graphs import follow_to_roots
-from flockhouse.operators.joins import look_up
+from flockhouse.operators.joins import splittable_join
 from flockhouse.reports.cell_groups import ATTENDANCE_TOTALS, attendance_rate, attendance_totals
 from flockhouse.star.dimensions import of_last_joining
 from flockhouse.star.model import Star
@@ -51,7 +51,7 @@ def cg_oversight_chain(star: Star) -> DataFrame:
         .groupBy(F.col("member_key").alias("leader_member_key"))
         .agg(of_last_joining("cg_key").alias("parent"))
     )
-    groups = look_up(star["dim_cell_group"], home_groups, "leader_member_key")
+    groups = splittable_join(star["dim_cell_group"], home_groups, "leader_member_key", "left")
     return follow_to_roots(groups.select(F.col("cg_key").alias("node"), "parent")).select(
         F.col("node").alias("cg_key"),
         F.col("parent").alias("parent_cg_key"),

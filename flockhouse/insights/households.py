@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.operators.graphs import connected_components
-from flockhouse.operators.joins import look_up
+from flockhouse.operators.joins import splittable_join
 from flockhouse.session import cut_lineage
 from flockhouse.star.model import Star
 
@@ -21,7 +21,7 @@ def checkin_family_circles(star: Star, largest_household: int = LARGEST_HOUSEHOL
     pairs = checkins.select(F.col("ca_checked_in_by_user_key").alias("helper"), F.col("ca_user_key").alias("person"))
     links = cut_lineage(pairs.where(F.col("helper") != F.col("person")).distinct())
     front_desk = links.groupBy("helper").count().where(F.col("count") > largest_household)
-    family_links = look_up(links, front_desk, "helper", "left_anti").toDF("a", "b")
+    family_links = splittable_join(links, front_desk, "helper", "left_anti").toDF("a", "b")
     return connected_components(family_links).select(
         F.col("node").alias("member_key"), F.col("component").alias("circle_id"), F.col("size").alias("circle_size")
     )

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockhouse.operators.joins import look_up
+from flockhouse.operators.joins import splittable_join
 from flockhouse.session import cut_lineage
 
 
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = _relabel(merges.pop(), "representative", labels)
     labels = cut_lineage(labels)
     totals = labels.groupBy("representative").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return look_up(labels, totals, "representative").drop("representative")
+    return splittable_join(labels, totals, "representative", "inner").drop("representative")
 
 
 def _jump(state: DataFrame) -> DataFrame:

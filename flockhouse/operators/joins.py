@@ -1,14 +1,15 @@
-"""Joining rows to totals without sending a dominant key to one task."""
+"""Joining on a key that one value may dominate."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows`, in which one value of `key` may dominate, to a table that was just aggregated by that key.
+def splittable_join(rows: DataFrame, per_key: DataFrame, key: str, how: str) -> DataFrame:
+    """Join `rows` to a table with one row per key, in a shape that lets Spark split a hot key over many tasks.
 
-    Adaptive execution splits a skewed partition only if both sides of the join come straight from a shuffle. An
-    aggregate is already partitioned by its key and would skip that shuffle. Joining on a copy of the key, which
-    the planner does not recognize, brings it back at the price of one row per key.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. It would leave a join alone that follows an aggregation by the same key, or
+    precedes one. Swapping the key for a copy hides both connections from the planner.
     """
-    return rows.join(per_key.withColumn(key, F.greatest(key, key)), key, how)
+    copy = F.greatest(key, key)
+    return rows.join(per_key.withColumn(key, copy), key, how).withColumn(key, copy)

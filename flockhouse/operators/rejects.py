@@ -1,12 +1,12 @@
 """Setting aside the rows that a load cannot take."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockhouse.functions.logic import first_match
+from flockhouse.functions.logic import any_of, first_match
 
 # A condition that disqualifies a row, and the reason to record for it.
 Fault = tuple[Column, str]
@@ -21,7 +21,12 @@ def missing(*columns: str) -> list[Fault]:
     return [(F.col(name).isNull(), f"{name} is missing") for name in columns]
 
 
-def screen(rows: DataFrame, faults: Iterable[Fault]) -> Screened:
+def is_faultless(faults: Sequence[Fault]) -> Column:
+    """As plain conditions rather than one CASE, so that those on missing values reach the scan."""
+    return ~any_of(F.coalesce(condition, F.lit(False)) for condition, _ in faults)
+
+
+def screen(rows: DataFrame, faults: Sequence[Fault]) -> Screened:
     """Split rows into those without a fault and the rest, which get their first fault as `reject_reason`."""
-    reason = first_match(faults)
-    return Screened(rows.where(reason.isNull()), rows.where(reason.isNotNull()).withColumn("reject_reason", reason))
+    passes = is_faultless(faults)
+    return Screened(rows.where(passes), rows.where(~passes).withColumn("reject_reason", first_match(faults)))

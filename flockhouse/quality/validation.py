@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from flockhouse import codes
 from flockhouse.functions.congregations import congregation_label
-from flockhouse.functions.logic import any_of
 from flockhouse.functions.measures import total
 from flockhouse.operators.orphans import count_orphans
+from flockhouse.operators.rejects import is_faultless
 from flockhouse.operators.tables import count_rows
 from flockhouse.reports.common import active_people
 from flockhouse.schema import star as tables
@@ -65,7 +65,7 @@ def validate_attendance_reconciliation(star: Star) -> DataFrame:
 
     The last two are counted from the raw layer alone, so the four figures add up only if the fact is complete.
     """
-    is_usable = ~any_of(condition for condition, _ in line_faults())
+    is_usable = is_faultless(line_faults())
     pairs = (
         star.raw["raw_attendance"]
         .groupBy(F.col("att_event_key").alias("event_key"), "att_user_key")

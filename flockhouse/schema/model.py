@@ -32,12 +32,14 @@ class Table:
     Attributes:
         key: The columns that should identify a row.
         dated_by: The yyyyMMdd column by whose month a large table is partitioned when stored.
+        fixed_size: Whether the table is generated, and so stays small however much the source grows.
     """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     dated_by: str | None = None
+    fixed_size: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -7,6 +7,7 @@ from flockhouse.schema.model import Field, Table, identifier, integer, text
 DIM_DATE = Table(
     "dim_date",
     key=("date_key",),
+    fixed_size=True,
     fields=(
         integer("date_key", required=True),
         Field("full_date", DateType(), required=True),
@@ -25,6 +26,7 @@ DIM_DATE = Table(
 DIM_CONGREGATION = Table(
     "dim_congregation",
     key=("congregation_key",),
+    fixed_size=True,
     fields=(
         integer("congregation_key", required=True),
         text("congregation_code", 10, required=True),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flockhouse.functions.dates import leading_date_key
 from flockhouse.functions.text import parse_integer
+from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.rejects import Fault, missing, screen
 from flockhouse.schema.raw import EVENTS
@@ -28,7 +29,7 @@ def cell_group_meetings(events: DataFrame, cell_groups: DataFrame) -> DataFrame:
             "cancelled": parse_integer(F.col("event_canceled")),
         }
     )
-    return typed.join(cell_groups, "cg_key", "left_semi")
+    return splittable_join(typed, cell_groups, "cg_key", "left_semi")
 
 
 def fact_cg_submission(meetings: DataFrame) -> DataFrame:
