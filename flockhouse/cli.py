@@ -5,19 +5,21 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
-from zoneinfo import ZoneInfo
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockhouse.catalog import REPORTS
 from flockhouse.conventions import DEFAULT_CONVENTIONS, Conventions
+from flockhouse.functions.dates import local_date
 from flockhouse.insights.duplicates import without_duplicates
 from flockhouse.plans import api_sync
 from flockhouse.plans.dashboards import PILLARS, dashboard_summary, publish_dashboards
 from flockhouse.plans.exchange import export_star
-from flockhouse.plans.landing import LandingError, checked_extracts, land_raw_layer, landing_account
+from flockhouse.plans.landing import checked_extracts, land_raw_layer, landing_account
 from flockhouse.plans.late_submissions import merge_late_submissions
 from flockhouse.plans.refresh import Mode, RefreshRefused, install_warehouse, refresh_warehouse
 from flockhouse.plans.summaries import table_summary
@@ -43,6 +45,7 @@ _PLACES = {
     "raw": "the raw layer: landed, or a folder of extracts",
     "warehouse": "the folder of the star",
     "target": "the folder to publish to",
+    "store": "a folder that a job publishes to",
     "landing": "the folder in which new files appear",
     "url": "the JDBC URL of the database",
 }
@@ -67,7 +70,7 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     release = refresh_warehouse(
         RawLayer.open(spark, options.raw),
         TableStore(spark, options.warehouse),
-        options.as_of or datetime.now(ZoneInfo(options.time_zone)).date(),
+        options.as_of or _today(spark, options.time_zone),
         options.mode,
         strict=options.strict,
         run_id=options.run_id,
@@ -126,6 +129,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     job.awaitTermination()
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a store that its recent releases no longer need."""
+    for folder in TableStore(spark, options.store).unused_folders(options.keep):
+        print(folder)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flockhouse", description="A church membership and attendance warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -163,6 +172,9 @@ def build_parser() -> ArgumentParser:
     added.add_argument("table", choices=("attendance", "checkins", "weekly-checkins"))
     added.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     added.add_argument("--poll-every", metavar="INTERVAL", help="such as '1 minute' (default: catch up, then end)")
+
+    added = command(unused, "store")
+    added.add_argument("--keep", type=int, default=7, help="the number of releases to keep readable (default: 7)")
     return parser
 
 
@@ -176,8 +188,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _show(refusal.audit)
         log.error("%s", refusal)
         return 1
-    except (LandingError, StaleDraftError, FileNotFoundError) as error:
-        log.error("%s", error)
+    except (AnalysisException, FileNotFoundError, StaleDraftError, ValueError) as error:
+        log.error("%s: %s", type(error).__name__, error)
         return 1
     return 0
 
@@ -196,6 +208,10 @@ def _conventions(options: Namespace) -> Conventions:
     return Conventions(**{field.name: getattr(options, field.name) for field in fields(Conventions)})
 
 
+def _today(spark: SparkSession, time_zone: str) -> date:
+    return spark.range(1).select(local_date(F.current_timestamp(), time_zone)).first()[0]
+
+
 def _add_star_options(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--second-feed", action="store_true", help="include what only the second feed records")
     parser.add_argument("--merge-duplicates", action="store_true", help="count people registered twice once")

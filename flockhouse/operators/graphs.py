@@ -39,7 +39,7 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the undirected edges (`a`, `b`): `component`, the smallest node it is connected to, and `size`.
+    """Each `node` of the undirected edges (`a`, `b`), with the smallest node of its `component` and its `size`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into the
     neighbour with the lowest hash, so the graph shrinks by a constant share whatever its shape or numbering. A

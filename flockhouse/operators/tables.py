@@ -1,14 +1,16 @@
-"""Making small tables and stacking large ones."""
+"""Making, shaping and stacking tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from flockhouse.schema.model import Table
+
 
 class Layer(Protocol):
     """Tables by name, such as the raw layer, a star, or a plain dictionary."""
@@ -28,9 +30,27 @@ def count_rows(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     )
 
 
+def shape_as(rows: DataFrame, table: Table, copied: dict[str, str], derived: dict[str, Column]) -> DataFrame:
+    """Map source rows to a declared table.
+
+    Args:
+        copied: The table's name for each source column that it takes unchanged, unless the name is the same.
+        derived: The table's other columns, as expressions over the source's.
+    """
+    return rows.withColumns(derived).withColumnsRenamed(copied).select(*table.columns)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema))
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however many filters use it.
+
+    Spark copies a plain column's expression into every condition on it. It leaves a generated column alone.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def seed_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -42,7 +62,8 @@ def seed_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).where("false")
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def date_series(spark: SparkSession, first: date, last: date) -> DataFrame:

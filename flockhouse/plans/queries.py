@@ -54,9 +54,9 @@ def refresh_warehouse_strict(
 def publish_dashboards(
     spark: SparkSession, raw_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild the star, store all dashboard reports from it, and count each report's rows."""
+    """Store all dashboard reports and count their rows. The star that they share is built in scratch space."""
     raw, store = RawLayer.open(spark, raw_dir), TableStore.at_or_scratch(spark, target)
-    star = Star(raw, as_of, stored=refresh_warehouse(raw, store, as_of))
+    star = Star(raw, as_of, stored=refresh_warehouse(raw, TableStore.at_or_scratch(spark), as_of, validations=()))
     return dashboards.dashboard_summary(dashboards.publish_dashboards(star, store))
 
 

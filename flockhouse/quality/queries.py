@@ -1,8 +1,9 @@
-"""One-call audits of a raw layer and of the star that it would produce. Nothing is stored."""
+"""One-call audits of a raw layer and of the star that it would produce. Nothing is published."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flockhouse.quality import constraints, rejects, validation
+from flockhouse.session import cut_lineage
 from flockhouse.star.model import derive_star
 
 
@@ -33,7 +34,10 @@ def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_star_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The same audit for the star: what a database with the declared constraints would refuse to take."""
-    return constraints.check_star_constraints(derive_star(spark, raw_dir))
+    star = derive_star(spark, raw_dir)
+    # The audit reads each table three times, and this is the one that is costly to derive.
+    attendance = cut_lineage(star["fact_cg_attendance"])
+    return constraints.check_star_constraints(star.replacing(fact_cg_attendance=attendance))
 
 
 def rejects_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:

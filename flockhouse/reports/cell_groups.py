@@ -126,7 +126,7 @@ def visitor_visitation(star: Star) -> DataFrame:
     """Each group's visits, at any date, by people who are not yet members."""
     not_yet_members = star["dim_member"].where(F.col("membership") == codes.VISITOR)
     return (
-        star["fact_cg_attendance"]
+        star.focused_on(not_yet_members, "member_key")["fact_cg_attendance"]
         .where(F.col("user_role") == codes.VISITOR_ROLE)
         .join(not_yet_members, "member_key", "left_semi")
         .groupBy("cg_key")
@@ -244,7 +244,8 @@ def _office_holders_at_groups(star: Star, office: str, role: str, count_name: st
     """Weekly presences per group of the people whose office contains `office`, on lines with the given role."""
     holders = star["dim_member"].where(F.col("user_role").contains(office)).select("member_key", *person_columns)
     return (
-        star.dated("fact_cg_attendance")
+        star.focused_on(holders, "member_key")
+        .dated("fact_cg_attendance")
         .where(F.col("user_role") == role)
         .groupBy("member_key", "cg_key", *star.year_and_week())
         .agg(F.sum("attended").alias(count_name))

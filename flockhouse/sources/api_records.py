@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flockhouse.functions import json_values
 from flockhouse.functions.logic import any_of
 from flockhouse.operators.ranking import Preference, best_per_key
+from flockhouse.operators.tables import with_costly_column
 
 PERSON = "Person"
 TEAM = "Team"
@@ -55,11 +56,9 @@ LATEST_RECORD = Preference(greatest=("pj_datetime", "pj_no", "record_index"))
 
 def shred(responses: DataFrame) -> DataFrame:
     """One row per record of every response, repeats included, with a column for each known attribute."""
-    elements = _with_records(responses).select(
-        "pj_no", "pj_datetime", F.posexplode_outer("records").alias("record_index", "record")
-    )
-    # A plain explode would make Spark infer a filter on the array and parse every body again to evaluate it.
-    return elements.where(F.col("record_index").isNotNull()).select(
+    records = F.posexplode("records").alias("record_index", "record")
+    elements = _with_records(responses).select("pj_no", "pj_datetime", records)
+    return elements.select(
         "pj_no",
         "record_index",
         "pj_datetime",
@@ -98,4 +97,4 @@ def _with_records(responses: DataFrame) -> DataFrame:
         F.from_json(text, _ENVELOPE_SHAPE, _STRICT_JSON),
     )
     records = F.when(F.col("envelope.is_json"), F.col("envelope.body.data"))
-    return responses.withColumn("envelope", envelope).withColumn("records", records)
+    return with_costly_column(responses, "envelope", envelope).withColumn("records", records)

@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, reached through the session's Hadoop configuration. Paths are relative to it."""
+    """A folder, reached through the session's Hadoop configuration. Paths are relative to its absolute `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._file_system = self._path_class(self.root).getFileSystem(hadoop_settings)
+        self._file_system = self._path_class(root).getFileSystem(hadoop_settings)
+        self.root = self._file_system.makeQualified(self._path_class(root)).toString().rstrip("/")
 
     def exists(self, path: str) -> bool:
         return self._file_system.exists(self._path(path))
@@ -25,6 +25,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path(path)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a glob, without fetching the others."""
+        matches = self._file_system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_json(self, path: str) -> dict:
         stream = self._file_system.open(self._path(path))
         try:

@@ -42,8 +42,8 @@ class RawLayer:
         store = TableStore(spark, location)
         landed = store.latest() if release_no is None else store.release(release_no)
         if landed.number == 0:
-            return cls(spark, lambda table: scan_extract(spark, location, table), location)
-        return cls(spark, lambda table: landed.read(table.name), location, landed.number)
+            return cls(spark, lambda table: scan_extract(spark, store.root, table), store.root)
+        return cls(spark, lambda table: landed.read(table.name), store.root, landed.number)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -11,6 +11,7 @@ Readers follow the newest release file, so they see all of a job's tables or non
 A store expects one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +25,7 @@ from flockhouse.session import scratch_folder
 from flockhouse.sources.files import Folder
 
 RELEASES = "_releases"
+_LOAD_FOLDER = re.compile(r"load=(\d+)-[0-9a-f]{32}")
 
 Partitioning = Mapping[str, Column]
 
@@ -57,14 +59,14 @@ class TableStore:
         self.root = self.folder.root
 
     @classmethod
-    def at_or_scratch(cls, spark: SparkSession, root: str | None) -> "TableStore":
+    def at_or_scratch(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
         """The store at `root`, or a new one in the session's shared folder."""
         return cls(spark, root or scratch_folder(spark, "store"))
 
     def latest(self) -> "Release":
         """What readers see now. A store without a release has the empty release 0."""
-        names = self.folder.names_in(RELEASES)
-        return self.release(int(names[-1].removesuffix(".json")) if names else 0)
+        name = self.folder.last_match(f"{RELEASES}/*.json")
+        return self.release(int(name.removesuffix(".json")) if name else 0)
 
     def release(self, number: int) -> "Release":
         if number == 0:
@@ -78,6 +80,27 @@ class TableStore:
         latest = self.latest()
         return Draft(self, latest.number + 1, latest.tables, latest.notes)
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The load folders that none of the last `keep` releases needs, for the operator's retention policy.
+
+        Folders written for the next release are not listed, since that job may still be running or be resumed.
+        """
+        if keep < 1:
+            raise ValueError("At least the latest release must be kept.")
+        latest = self.latest().number
+        needed = {
+            (name, folder.partition("/")[0])
+            for number in range(max(latest - keep, 0) + 1, latest + 1)
+            for name, entry in self.release(number).tables.items()
+            for folder in entry.folders
+        }
+        return [
+            f"{self.root}/{name}/{load}"
+            for name in self.folder.names_in(".")
+            for load in self.folder.names_in(name)
+            if (written := _LOAD_FOLDER.fullmatch(load)) and int(written[1]) <= latest and (name, load) not in needed
+        ]
+
 
 @dataclass
 class Release:

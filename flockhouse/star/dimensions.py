@@ -10,8 +10,8 @@ from flockhouse.conventions import Conventions
 from flockhouse.functions import dates
 from flockhouse.functions.congregations import congregation_of_tag
 from flockhouse.functions.logic import band, first_match
-from flockhouse.operators.tables import date_series, seed_table
-from flockhouse.schema.star import DIM_CONGREGATION
+from flockhouse.operators.tables import date_series, seed_table, shape_as
+from flockhouse.schema.star import DIM_CELL_GROUP, DIM_CONGREGATION, DIM_MEMBER
 
 SATURDAY = 5
 
@@ -41,29 +41,34 @@ def dim_congregation(spark: SparkSession) -> DataFrame:
 def dim_cell_group(groups: DataFrame) -> DataFrame:
     """One row per cell group, with its place in the zone hierarchy, its status and its congregation."""
     statuses = ((F.col("grp_status") == code, label) for code, label in codes.GROUP_STATUS_LABELS.items())
-    return groups.where(F.col("grp_type_key") == codes.CELL_GROUP_TYPE).select(
-        F.col("grp_id").alias("cg_key"),
-        F.col("grp_name").alias("cg_name"),
-        F.col("grp_tag_zone").alias("zone"),
-        F.col("grp_tag_district").alias("district"),
-        F.col("grp_tag_subzone").alias("subzone"),
-        F.col("grp_zone_leader").alias("zone_leader"),
-        F.col("grp_leader_user_key").alias("leader_member_key"),
-        F.col("grp_tag_age_group").alias("age_group"),
-        F.col("grp_tag_freq").alias("frequency"),
-        F.col("grp_size").alias("cg_size"),
-        first_match(statuses, codes.DEFAULT_GROUP_STATUS).alias("status"),
-        congregation_of_tag(F.col("grp_tag_congregation")).alias("congregation_key"),
-    )
+    derived = {
+        "status": first_match(statuses, codes.DEFAULT_GROUP_STATUS),
+        "congregation_key": congregation_of_tag(F.col("grp_tag_congregation")),
+    }
+    copied = {
+        "grp_id": "cg_key",
+        "grp_name": "cg_name",
+        "grp_tag_zone": "zone",
+        "grp_tag_district": "district",
+        "grp_tag_subzone": "subzone",
+        "grp_zone_leader": "zone_leader",
+        "grp_leader_user_key": "leader_member_key",
+        "grp_tag_age_group": "age_group",
+        "grp_tag_freq": "frequency",
+        "grp_size": "cg_size",
+    }
+    return shape_as(groups.where(F.col("grp_type_key") == codes.CELL_GROUP_TYPE), DIM_CELL_GROUP, copied, derived)
 
 
 def cell_group_joinings(memberships: DataFrame, cell_groups: DataFrame) -> DataFrame:
     """Each time that an identified person joined a cell group, with that group's columns."""
-    joinings = memberships.select(
-        F.col("member_user_key").alias("member_key"),
-        F.col("member_grp_key").alias("cg_key"),
-        F.col("member_joined_date").alias("joined_at"),
-        F.col("member_id").alias("joining_id"),
+    joinings = memberships.withColumnsRenamed(
+        {
+            "member_id": "joining_id",
+            "member_joined_date": "joined_at",
+            "member_grp_key": "cg_key",
+            "member_user_key": "member_key",
+        }
     )
     return joinings.where(F.col("member_key").isNotNull()).join(cell_groups, "cg_key")
 
@@ -80,25 +85,24 @@ def dim_member(
 
     Any entry in the baptism field counts as baptized, as it does on the established dashboards.
     """
-    joinings = cell_group_joinings(memberships, dim_cell_group(groups))
-    congregations = joinings.groupBy("member_key").agg(of_last_joining("congregation_key").alias("congregation_key"))
-    age_bands = codes.COMPLETE_AGE_BANDS if conventions.complete_age_bands else codes.DASHBOARD_AGE_BANDS
-    return (
-        users.withColumnRenamed("user_id", "member_key")
-        .withColumn("age", dates.completed_years(dates.leading_date_key("user_birthdate"), as_of))
-        .join(congregations, "member_key", "left")
-        .select(
-            "member_key",
-            F.concat_ws(" ", "user_first_name", "user_last_name").alias("full_name"),
-            F.col("user_first_name").alias("first_name"),
-            F.col("user_last_name").alias("last_name"),
-            F.col("user_gender").alias("gender"),
-            band(F.col("age"), age_bands).alias("age_group"),
-            F.col("user_membership").alias("membership"),
-            "user_role",
-            F.coalesce(~F.col("user_baptized").isin(*codes.BLANK_BAPTISM_ENTRIES), F.lit(False)).alias("is_baptized"),
-            "congregation_key",
-            "user_status",
-            F.col("user_created_at").alias("created_at"),
-        )
+    congregations = (
+        cell_group_joinings(memberships, dim_cell_group(groups))
+        .groupBy(F.col("member_key").alias("user_id"))
+        .agg(of_last_joining("congregation_key").alias("congregation_key"))
     )
+    aged = users.withColumn("age", dates.completed_years(dates.leading_date_key("user_birthdate"), as_of))
+    age_bands = codes.COMPLETE_AGE_BANDS if conventions.complete_age_bands else codes.DASHBOARD_AGE_BANDS
+    derived = {
+        "full_name": F.concat_ws(" ", "user_first_name", "user_last_name"),
+        "age_group": band(F.col("age"), age_bands),
+        "is_baptized": F.coalesce(~F.col("user_baptized").isin(*codes.BLANK_BAPTISM_ENTRIES), F.lit(False)),
+    }
+    copied = {
+        "user_id": "member_key",
+        "user_first_name": "first_name",
+        "user_last_name": "last_name",
+        "user_gender": "gender",
+        "user_membership": "membership",
+        "user_created_at": "created_at",
+    }
+    return shape_as(aged.join(congregations, "user_id", "left"), DIM_MEMBER, copied, derived)

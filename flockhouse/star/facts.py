@@ -10,62 +10,48 @@ from pyspark.sql import functions as F
 from flockhouse.conventions import Conventions
 from flockhouse.functions.congregations import congregation_of_service
 from flockhouse.functions.dates import date_key, local_date
+from flockhouse.operators.joins import splittable_join
+from flockhouse.operators.tables import shape_as
+from flockhouse.schema.star import FACT_CELEBRATION_ATTENDANCE, FACT_DECISIONS, FACT_DISCIPLESHIP, FACT_SERVING
 
 
 def fact_decisions(forms: DataFrame, members: DataFrame) -> DataFrame:
     """One row per faith-decision form, with the congregation that its person has in `members`."""
-    return forms.join(members, F.col("nd_user_key") == F.col("member_key"), "left").select(
-        F.col("nd_id").alias("decision_key"),
-        F.col("nd_user_key").alias("member_key"),
-        date_key("nd_submitted_at").alias("date_key"),
-        F.col("nd_form_submitted").alias("form_id"),
-        F.col("nd_form_title").alias("form_title"),
-        "congregation_key",
-        F.col("nd_reason").alias("reason"),
-    )
+    congregations = members.select(F.col("member_key").alias("nd_user_key"), "congregation_key")
+    copied = {
+        "nd_id": "decision_key",
+        "nd_user_key": "member_key",
+        "nd_form_submitted": "form_id",
+        "nd_form_title": "form_title",
+        "nd_reason": "reason",
+    }
+    derived = {"date_key": date_key("nd_submitted_at")}
+    return shape_as(splittable_join(forms, congregations, "nd_user_key", "left"), FACT_DECISIONS, copied, derived)
 
 
 def fact_discipleship(enrolments: DataFrame) -> DataFrame:
     """One row per enrolment in the discipleship course."""
-    return enrolments.select(
-        F.col("dc_id").alias("discipleship_key"),
-        F.col("dc_user_key").alias("member_key"),
-        date_key("dc_started_at").alias("started_date_key"),
-        date_key("dc_completed_at").alias("completed_date_key"),
-        F.col("dc_workflow_completion").alias("status"),
-    )
-
-
-def service_checkins(checkins: DataFrame, services: DataFrame, conventions: Conventions) -> DataFrame:
-    """The check-in fact plus `ce_id`, which tells apart services that share a name. Takes a stream, too."""
-    named = services.select(
-        "ce_id",
-        F.col("ce_name").alias("service_name"),
-        congregation_of_service(F.col("ce_name")).alias("congregation_key"),
-    )
-    return checkins.join(named, F.col("ca_ce_key") == F.col("ce_id")).select(
-        F.col("ca_id").alias("checkin_key"),
-        F.col("ca_user_key").alias("member_key"),
-        date_key(local_date("ca_created_at", conventions.time_zone)).alias("date_key"),
-        F.col("ca_kind").alias("kind"),
-        "service_name",
-        "congregation_key",
-        "ce_id",
-    )
+    copied = {"dc_id": "discipleship_key", "dc_user_key": "member_key", "dc_workflow_completion": "status"}
+    derived = {"started_date_key": date_key("dc_started_at"), "completed_date_key": date_key("dc_completed_at")}
+    return shape_as(enrolments, FACT_DISCIPLESHIP, copied, derived)
 
 
 def fact_celebration_attendance(checkins: DataFrame, services: DataFrame, conventions: Conventions) -> DataFrame:
     """One row per check-in at a known service. The congregation is the service's, not the person's."""
-    return service_checkins(checkins, services, conventions).drop("ce_id")
+    classified = services.withColumn("congregation_key", congregation_of_service(F.col("ce_name")))
+    at_services = checkins.join(classified, F.col("ca_ce_key") == F.col("ce_id"))
+    copied = {"ca_id": "checkin_key", "ca_user_key": "member_key", "ca_kind": "kind", "ce_name": "service_name"}
+    derived = {"date_key": date_key(local_date("ca_created_at", conventions.time_zone))}
+    return shape_as(at_services, FACT_CELEBRATION_ATTENDANCE, copied, derived)
 
 
 def fact_serving(shifts: DataFrame) -> DataFrame:
     """One row per volunteer shift, under the team name and ministry written on the shift."""
-    return shifts.select(
-        F.col("sa_id").alias("serving_key"),
-        F.col("sa_user_key").alias("member_key"),
-        date_key("sa_service_date").alias("date_key"),
-        F.col("sa_team_name").alias("team_name"),
-        F.col("sa_service_type").alias("ministry"),
-        F.col("sa_position").alias("position"),
-    )
+    copied = {
+        "sa_id": "serving_key",
+        "sa_user_key": "member_key",
+        "sa_team_name": "team_name",
+        "sa_service_type": "ministry",
+        "sa_position": "position",
+    }
+    return shape_as(shifts, FACT_SERVING, copied, derived={"date_key": date_key("sa_service_date")})

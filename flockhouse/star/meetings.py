@@ -10,7 +10,8 @@ from flockhouse.functions.dates import leading_date_key
 from flockhouse.functions.text import parse_integer
 from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.ranking import Preference, best_per_key
-from flockhouse.operators.rejects import Fault, missing, screen
+from flockhouse.operators.rejects import Fault, is_faultless, missing, screen
+from flockhouse.operators.tables import with_costly_column
 from flockhouse.schema.raw import EVENTS
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION
 
@@ -20,21 +21,20 @@ LINE_PREFERENCE = Preference(greatest=("job_date", "attended"), then_smallest=("
 
 def cell_group_meetings(events: DataFrame, cell_groups: DataFrame) -> DataFrame:
     """The `events` of cell groups, plus their typed columns. `date_key` and `cancelled` are null if unreadable."""
-    typed = events.withColumns(
+    keyed = events.withColumn("cg_key", F.col("event_group_key"))
+    meetings = splittable_join(keyed, cell_groups, "cg_key", "left_semi")
+    return with_costly_column(meetings, "date_key", leading_date_key("event_startdatetime")).withColumns(
         {
             "event_key": F.col("event_id"),
-            "cg_key": F.col("event_group_key"),
-            "date_key": leading_date_key("event_startdatetime"),
             "submitted": F.col("event_att_committed_at").isNotNull().cast("int"),
             "cancelled": parse_integer(F.col("event_canceled")),
         }
     )
-    return splittable_join(typed, cell_groups, "cg_key", "left_semi")
 
 
 def fact_cg_submission(meetings: DataFrame) -> DataFrame:
     """One row per meeting: whether it was cancelled, and whether its register was submitted."""
-    return screen(meetings, _meeting_faults()).accepted.select(*FACT_CG_SUBMISSION.columns)
+    return meetings.where(is_faultless(_meeting_faults())).select(*FACT_CG_SUBMISSION.columns)
 
 
 def rejected_meetings(meetings: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def winning_lines(lines: DataFrame, meetings: DataFrame) -> DataFrame:
     Repeats are settled before the join. That step shuffles by person and meeting, which spreads even the
     largest register evenly, and leaves the join at most one row per person for any meeting.
     """
-    usable = screen(lines, line_faults()).accepted.select(
+    usable = lines.where(is_faultless(line_faults())).select(
         F.col("att_event_key").alias("event_key"),
         F.col("att_user_key").alias("member_key"),
         parse_integer(F.col("att_status")).alias("attended"),
@@ -62,7 +62,7 @@ def winning_lines(lines: DataFrame, meetings: DataFrame) -> DataFrame:
     )
     return (
         best_per_key(usable, FACT_CG_ATTENDANCE.key, LINE_PREFERENCE)
-        .join(screen(meetings, [_undated()]).accepted, "event_key")
+        .join(meetings.where(is_faultless([_undated()])), "event_key")
         .select(*FACT_CG_ATTENDANCE.columns, "job_date")
     )
 

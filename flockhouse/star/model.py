@@ -4,14 +4,15 @@ from collections.abc import Callable
 from dataclasses import asdict
 from datetime import date
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockhouse.conventions import DEFAULT_AS_OF, DEFAULT_CONVENTIONS, Conventions
 from flockhouse.functions.dates import key_of, year_and_week
+from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.loads import MONTH_PARTITION, STORAGE_COLUMNS, months_between
-from flockhouse.schema.star import STAR_TABLES
 from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import Release, TableStore
 from flockhouse.star import dimensions, facts, meetings
@@ -55,9 +56,19 @@ class Star:
 
     def replacing(self, **tables: DataFrame) -> "Star":
         """The same star with other rows in some tables, such as a fact merged with a second feed."""
-        star = Star(self.raw, self.as_of, self.conventions, self.stored)
-        star._opened = {**self._opened, **tables}
-        return star
+        return self._with(self.raw, tables)
+
+    def focused_on(self, wanted: DataFrame, key: Literal["member_key", "event_key"]) -> "Star":
+        """A star whose attendance need only be complete for the people or the meetings in `wanted`.
+
+        If the fact is still to be derived, all other register lines are dropped before the costly step of settling
+        their repeats. A stored fact is used as it is, so the caller must still make its own selection.
+        """
+        if self.stored:
+            return self
+        column = {"member_key": "att_user_key", "event_key": "att_event_key"}[key]
+        lines = splittable_join(self.raw["raw_attendance"], wanted.select(key).toDF(column), column, "left_semi")
+        return self._with(self.raw.replacing(raw_attendance=lines), {})
 
     def year_and_week(self) -> list[Column]:
         """The grouping columns of weekly reports."""
@@ -82,6 +93,11 @@ class Star:
             "conventions": asdict(self.conventions),
         }
 
+    def _with(self, raw: RawLayer, tables: dict[str, DataFrame]) -> "Star":
+        star = Star(raw, self.as_of, self.conventions, self.stored)
+        star._opened = self._opened | tables
+        return star
+
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened.setdefault(name, self.stored.scan(name) if self.stored else self.build(name))

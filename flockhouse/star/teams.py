@@ -24,4 +24,4 @@ def serving_with_team(shifts: DataFrame, teams: DataFrame) -> DataFrame:
             "sa_service_type": F.coalesce("service_type", "sa_service_type"),
         }
     )
-    return fact_serving(renamed)
+    return fact_serving(renamed.drop(*teams.columns))

@@ -9,9 +9,10 @@ from tests.support import person, record, response, utc, values
 
 
 def test_an_unreadable_value_costs_only_its_own_column(make_raw):
-    fine = record("Livestream", "007", viewers=5, starts_at="2025-01-05T02:00:00Z", role=" a ", service_date="2024-02-29")
-    odd = record("Livestream", "draft", viewers="5", starts_at="2025-01-05T25:00:00Z", role=5, service_date="2023-02-29")
-    responses = make_raw(api_json=[response(fine, odd, None, 7, {"type": "Team", "id": 3, "attributes": []})])
+    fine = {"viewers": 5, "starts_at": "2025-01-05T02:00:00Z", "role": " a ", "service_date": "2024-02-29"}
+    odd = {"viewers": "5", "starts_at": "2025-01-05T25:00:00Z", "role": 5, "service_date": "2023-02-29"}
+    shapely = [record("Livestream", "007", **fine), record("Livestream", "draft", **odd)]
+    responses = make_raw(api_json=[response(*shapely, None, 7, {"type": "Team", "id": 3, "attributes": []})])
 
     records = api_records.shred(responses["raw_api_json"]).orderBy("record_index")
 
@@ -50,7 +51,8 @@ def test_responses_without_a_data_array_are_set_aside(make_raw, store):
 
 def test_records_can_be_read_by_type_even_if_it_is_escaped_or_unknown(make_raw, store):
     escaped = {"pj_json": '{"data":[{"type":"\\u0054eam","id":"1"}]}'}
-    responses = make_raw(api_json=[escaped, response(record("Person", 2, role="Team"), record("Room", 3))])["raw_api_json"]
+    others = response(record("Person", 2, role="Team"), record("Room", 3))
+    responses = make_raw(api_json=[escaped, others])["raw_api_json"]
 
     release = api_sync.store_api_records(responses, store)
 
@@ -64,7 +66,11 @@ def test_each_persons_latest_complete_record_is_applied_once(make_raw, store):
         return record("Person", user_id, **{"first_name": first_name, "last_name": "x", "status": "active", **others})
 
     raw = make_raw(
-        users=[person(1, first_name="Ann", membership="Visitor"), person(2, first_name="Bo"), person(3, first_name="Cy")],
+        users=[
+            person(1, first_name="Ann", membership="Visitor"),
+            person(2, first_name="Bo"),
+            person(3, first_name="Cy"),
+        ],
         api_json=[
             response(sent(1, "Ann"), sent(2, "Bo"), sent(2, "Bob", status=None), sent(4, "Di"), at="2026-03-02"),
             response(sent(1, "Stale"), sent("draft", "Ed"), at="2026-03-01"),

@@ -33,9 +33,10 @@ def test_a_night_from_extracts_to_dashboards(spark, tmp_path, capsys):
 
 def test_a_stream_catches_up_and_ends(spark, tmp_path, store):
     raw = write_raw(tmp_path / "extracts", checkin_events=[{}])
-    write_rows(tmp_path / "landing" / "1.parquet", CHECKIN_ATTENDANCE, [checkin(1, "2024-01-06T22:30")])
+    landing = str(tmp_path / "landing")
+    write_rows(f"{landing}/1.parquet", CHECKIN_ATTENDANCE, [checkin(1, "2024-01-06T22:30")])
 
-    assert main(["stream", raw, str(tmp_path / "landing"), store.root, "checkins", "--time-zone", "Asia/Singapore"]) == 0
+    assert main(["stream", raw, landing, store.root, "checkins", "--time-zone", "Asia/Singapore"]) == 0
 
     assert values(store.latest().read("fact_celebration_attendance"), "date_key") == [20240107]
 

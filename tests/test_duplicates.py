@@ -13,7 +13,8 @@ def registration(user_id, first, last, born, **others):
 
 def test_variants_of_a_name_match_but_twins_and_namesakes_do_not(make_star):
     matching = [
-        *(registration(1, "Zoé", "Lim", "1990-01-01"), registration(2, "zoe\N{COMBINING ACUTE ACCENT} ", "LIM", "1990-01-01")),
+        registration(1, "Zoé", "Lim", "1990-01-01"),
+        registration(2, "zoe\N{COMBINING ACUTE ACCENT} ", "LIM", "1990-01-01"),
         registration(3, "Lim", "Zoe", "1990-01-01"),
         *(registration(4, "Jonathan", "Tan", "1980-01-01"), registration(5, "Jon", "Tan", "1980-01-01")),
         *(registration(6, "Robert", "Ng", "1970-01-01", nickname="Bob"), registration(7, "Bob", "Ng", "1970-01-01")),
@@ -55,8 +56,8 @@ def test_planted_duplicates_are_found_among_the_sample_people(spark, sample_dir,
         lambda first, last: (first, last[:3] + last[4:] if len(last) > 6 else last),
     ]
     copies = [
-        registration(-user["user_id"], *respell(user["user_first_name"], user["user_last_name"]), user["user_birthdate"])
-        for user, respell in zip(originals, respellings * 50, strict=True)
+        registration(-row["user_id"], *respell(row["user_first_name"], row["user_last_name"]), row["user_birthdate"])
+        for row, respell in zip(originals, respellings * 50, strict=True)
     ]
 
     found = duplicates.match_duplicate_people(make_star(users=users.toArrow().to_pylist() + copies)).collect()
@@ -87,7 +88,8 @@ def test_reports_count_a_twice_registered_person_once(spark, make_star):
     )
 
     merged = duplicates.without_duplicates(star)
+    ratio = queries.membership_ratio_by_person(spark, star.raw.location)
 
     assert values(merged["fact_cg_attendance"], "member_key", "attended") == [(1, 1)]
     assert values(celebration_by_congregation(merged), "total_checkins", "unique_attendees") == [(3, 1)]
-    assert values(queries.membership_ratio_by_person(spark, star.raw.location)) == [("EN - English", 1, 0, 0, 1, 100.0, 0.0)]
+    assert values(ratio) == [("EN - English", 1, 0, 0, 1, 100.0, 0.0)]

@@ -42,8 +42,9 @@ def test_people_reached_are_estimated_within_five_percent(request, spark, datase
 def test_monthly_sketches_stay_small_and_accurate_for_a_million_people(spark, make_star, store):
     in_january_or_february = (20240101 + F.col("id") % 2 * 100).cast("int").alias("date_key")
     shifts = spark.range(2_000_000).select(F.expr("id div 2").alias("member_key"), in_january_or_february)
+    star = make_star().replacing(fact_serving=shifts)
 
-    stored = sketches.store_monthly_reach(make_star().replacing(fact_serving=shifts), store).read(sketches.MONTHLY_REACH)
+    stored = sketches.store_monthly_reach(star, store).read(sketches.MONTHLY_REACH)
 
     assert stored.agg(F.max(F.length("people"))).first()[0] < 40_000
     assert values(sketches.reach_by_period(stored), "approx_people") == [pytest.approx(1_000_000, rel=0.02)] * 4
@@ -89,7 +90,8 @@ def test_risk_ranks_lapses_well_without_seeing_the_future(spark, sample_dir):
 
 
 def test_todays_call_list_has_no_outcomes_and_needs_no_history(make_star):
-    star = make_star(groups=[group(1)], events=[meeting(1, start="2026-03-01")], attendance=[line(1, 1), line(1, 2, "0")])
+    lines = [line(1, 1, "1"), line(1, 2, "0")]
+    star = make_star(groups=[group(1)], events=[meeting(1, start="2026-03-01")], attendance=lines)
 
     assert values(lost_sheep_risk(star, cutoff=star.as_of)) == [(1, 0.5, None)]
 

@@ -69,4 +69,5 @@ def test_words_end_at_anything_but_ascii_letters_digits_and_underscores(check):
 
 
 def test_folding_removes_differences_of_typing_but_keeps_vowel_signs(check):
-    check(fold_name, {" ZOÉ-Ann ": "zoeann", "Zoe\N{COMBINING ACUTE ACCENT} Ann": "zoeann", "O'Neil": "oneil", "किरण": "किरण", None: ""})
+    check(fold_name, {" ZOÉ-Ann ": "zoeann", "Zoe\N{COMBINING ACUTE ACCENT} Ann": "zoeann"})
+    check(fold_name, {"O'Neil": "oneil", "किरण": "किरण", None: ""})

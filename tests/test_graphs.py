@@ -71,7 +71,8 @@ def test_the_front_desk_joins_no_families_but_has_one_of_its_own(make_star):
 
     circles = checkin_family_circles(make_star(checkin_attendance=checkins))
 
-    assert values(circles) == sorted([*((user, 21, 13) for user in [*range(21, 33), 200]), (100, 100, 2), (300, 100, 2)])
+    large_family = [(user, 21, 13) for user in [*range(21, 33), 200]]
+    assert values(circles) == sorted([*large_family, (100, 100, 2), (300, 100, 2)])
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -29,7 +29,10 @@ def test_landing_twice_keeps_exactly_the_sources_rows_and_accounts_for_them(spar
     ("damage", "message"),
     [
         (lambda users: users.drop_columns("user_role"), "raw_users.user_role should be string but is missing"),
-        (lambda users: users.set_column(0, "user_id", [["1", "2"]]), "raw_users.user_id should be bigint but is string"),
+        (
+            lambda users: users.set_column(0, "user_id", [["1", "2"]]),
+            "raw_users.user_id should be bigint but is string",
+        ),
         (lambda users: users.set_column(3, "user_child", [["", None]]), "raw_users.user_child holds a null"),
         (lambda users: pa.concat_tables([users, users]), "raw_users repeats a value of user_id"),
     ],

@@ -3,13 +3,17 @@
 from datetime import date
 
 from flockhouse.operators.loads import rejects_name
-from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DECISIONS, FACT_DISCIPLESHIP
 from flockhouse.plans.late_submissions import merge_late_submissions
+from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DECISIONS, FACT_DISCIPLESHIP
 from flockhouse.star.loading import HIGH_WATER_MARK, load_table, publish_table
 from tests.support import group, joining, line, meeting, person, values
 
 ONE_MEETING = {"groups": [group(1)], "events": [meeting(1)]}
-FIRST_NIGHT = [line(1, 1, synced="2024-01-03"), line(1, 2, "?", synced="2024-01-03"), line(1, 3, "?", synced="2024-01-05")]
+FIRST_NIGHT = [
+    line(1, 1, synced="2024-01-03"),
+    line(1, 2, "?", synced="2024-01-03"),
+    line(1, 3, "?", synced="2024-01-05"),
+]
 SECOND_NIGHT = [
     *FIRST_NIGHT,
     line(1, 1, "0", synced="2024-01-06"),

@@ -53,7 +53,8 @@ def test_the_raw_audit_agrees_with_a_row_by_row_count(spark, tmp_path):
     found = values(queries.check_constraints(spark, raw_dir))
 
     assert found == sorted(violations_by_brute_force(RawLayer.open(spark, raw_dir), RAW_TABLES.values()))
-    assert {rule for *_, rule, count in found if count} == {"unique", "not_null", "reference", "length", "date", "integer"}
+    broken_rules = {rule for *_, rule, count in found if count}
+    assert broken_rules == {"unique", "not_null", "reference", "length", "date", "integer"}
 
 
 def test_the_star_audit_agrees_with_a_row_by_row_count(spark, awkward_dir):
@@ -65,7 +66,9 @@ def test_the_star_audit_agrees_with_a_row_by_row_count(spark, awkward_dir):
 def test_orphans_are_rows_and_a_null_person_is_none(make_star):
     star = make_star(users=[person(1)], serving_attendance=[shift(1), shift(None), shift(2), shift(2)])
 
-    assert values(validation.validate_orphans(star).where("orphan_count > 0")) == [("fact_serving: missing member_key", 2)]
+    found = validation.validate_orphans(star).where("orphan_count > 0")
+
+    assert values(found) == [("fact_serving: missing member_key", 2)]
 
 
 @pytest.mark.parametrize("rows_kept", [2, 1])

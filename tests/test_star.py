@@ -31,11 +31,12 @@ def test_the_calendar_pairs_the_calendar_year_with_the_iso_week(make_star):
 
 
 def test_age_bands_lack_the_fifties_unless_asked_for(make_star):
-    birthdates = ["2013-03-16", "2013-03-15", "1975-03-16", "1975-03-15", "1960-03-15", "2071-05-09", "1987-02-30", None]
-    users = [person(number, birthdate=born) for number, born in enumerate(birthdates)]
+    birthdates = ["2013-03-16", "2013-03-15", "1975-03-16", "1975-03-15", "1960-03-15", "2071-05-09", "1987-02-30"]
+    users = [person(number, birthdate=born) for number, born in enumerate([*birthdates, None])]
 
     def bands(**options):
-        return by_key(make_star(conventions=Conventions(**options), users=users)["dim_member"], "member_key", "age_group")
+        star = make_star(conventions=Conventions(**options), users=users)
+        return by_key(star["dim_member"], "member_key", "age_group")
 
     assert bands() == ["12 and below", "13 - 17", "36 - 50", "66 and above", "66 and above", "12 and below", None, None]
     assert bands(complete_age_bands=True)[2:5] == ["36 - 50", "51 - 65", "66 and above"]
@@ -50,7 +51,12 @@ def test_any_entry_in_the_baptism_field_counts(make_star):
 def test_the_cell_group_joined_last_gives_the_congregation(make_star):
     star = make_star(
         users=[person(1), person(2), person(3), person(4)],
-        groups=[group(1, "EN"), group(2, "CN", status="ARCHIEVED"), group(3, "BM", type_key=TRAINING_TYPE), group(4, None)],
+        groups=[
+            group(1, "EN"),
+            group(2, "CN", status="ARCHIEVED"),
+            group(3, "BM", type_key=TRAINING_TYPE),
+            group(4, None),
+        ],
         group_membership=[
             *(joining(1, 2, "2024-02-01"), joining(1, 1, "2024-01-01"), joining(1, 3, "2024-03-01")),
             *(joining(2, 1, "2024-01-01"), joining(2, 4, "2024-02-01")),
@@ -134,7 +140,11 @@ def test_shifts_take_their_teams_latest_values_one_by_one(make_raw):
 
     shifts = teams.serving_with_team(raw["raw_serving_attendance"], teams.current_teams(raw["raw_api_json"]))
 
-    assert values(shifts, "serving_key", "team_name", "ministry") == [(1, "", "Own"), (2, "Old", "Own"), (3, "Old", "Own")]
+    assert values(shifts, "serving_key", "team_name", "ministry") == [
+        (1, "", "Own"),
+        (2, "Old", "Own"),
+        (3, "Old", "Own"),
+    ]
 
 
 def test_the_second_feed_adds_only_attendance_that_the_registers_lack(make_star):

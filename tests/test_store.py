@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ def test_readers_see_nothing_of_a_draft_until_it_is_published(spark, store):
     assert (values(reopened.read("a")), values(reopened.read("b"))) == ([0, 1], [0, 1])
 
 
+def test_a_relative_root_is_made_absolute_so_that_it_can_be_noted_in_a_release(spark):
+    assert TableStore(spark, "warehouse/").root == f"file:{Path.cwd()}/warehouse"
+
+
 def test_a_failed_write_leaves_the_previous_table(spark, store):
     publish(store, replace_all, UNDATED, (1, 20240101, "kept"))
 
@@ -50,6 +56,16 @@ def test_a_table_can_be_replaced_from_itself_and_earlier_releases_stay_readable(
     assert [values(store.release(number).read("notes"), "id") for number in (1, 2)] == [[1, 2], [2]]
 
 
+def test_unused_folders_are_those_that_no_kept_release_or_running_job_needs(spark, store):
+    first = publish(store, replace_all, DATED, (1, 20240101, "a"))
+    publish(store, replace_all, DATED, (1, 20240101, "b"), (2, 20240201, "b"))
+    publish(store, upsert, DATED, (1, 20240101, "c"))
+    store.draft().replace("notes", spark.range(1))
+
+    assert store.unused_folders(keep=3) == []
+    assert store.unused_folders(keep=1) == [f"{store.root}/notes/{folder}" for folder in first.tables["notes"].folders]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     first, second = store.draft(), store.draft()
     first.replace("a", spark.range(1))
