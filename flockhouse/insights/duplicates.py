@@ -103,10 +103,10 @@ def _short_name(born: DataFrame) -> DataFrame:
     """One first name starts the other or is its nickname. 'Chris' is left alone if it could be either of twins."""
     first, form = F.col("first"), F.col("form")
     lengths = F.sequence(F.least(F.lit(SHORTEST_NICKNAME), F.length(first)), F.length(first))
-    forms = F.array_union(F.transform(lengths, lambda length: F.left(first, length)), F.array("nickname"))
-    longer_name = F.when(form != first, F.xxhash64(first))
-    is_convincing = F.bool_or(form == first) & (F.min(longer_name) == F.max(longer_name))
-    variants = born.withColumn("form", F.explode(forms)).where(form != "")
+    beginnings = F.transform(lengths, lambda length: F.xxhash64(F.left(first, length)))
+    variants = born.withColumn("form", F.explode(F.array_append(beginnings, F.xxhash64("nickname"))))
+    longer_name = F.nullif(F.xxhash64(first), form)
+    is_convincing = F.bool_or(longer_name.isNull()) & (F.min(longer_name) == F.max(longer_name))
     return _link(variants, SHORT_NAME, ["birth_key", "last", form], is_convincing)
 
 
@@ -114,7 +114,7 @@ def _surname_typo(born: DataFrame) -> DataFrame:
     """Surnames that agree after dropping a letter. First names must match, because twins' are often that close."""
     last = F.col("last")
     positions = F.sequence(F.lit(1), F.length(last) + 1)
-    forms = F.transform(positions, lambda position: F.overlay(last, F.lit(""), position, F.lit(1)))
+    forms = F.transform(positions, lambda position: F.xxhash64(F.overlay(last, F.lit(""), position, F.lit(1))))
     variants = born.where(F.length(last) >= SHORTEST_MISSPELT_SURNAME).withColumn("form", F.explode(forms))
     spellings_differ = F.min(F.xxhash64(last)) != F.max(F.xxhash64(last))
     return _link(variants, SURNAME_TYPO, ["birth_key", "first", "form"], spellings_differ)

@@ -1 +1 @@
-"""Dashboard reports, one module per subject area. Each takes a star and returns a lazy DataFrame."""
+"""Dashboard reports, one module per subject area. Each takes a star and returns a DataFrame."""

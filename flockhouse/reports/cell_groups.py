@@ -13,6 +13,7 @@ from flockhouse.functions.dates import key_date, year_and_month
 from flockhouse.functions.measures import percentage, rounded_ratio, sums
 from flockhouse.operators.tables import stack
 from flockhouse.reports.common import in_a_congregation, running_groups, sort_by
+from flockhouse.session import cut_lineage
 from flockhouse.star.model import Star
 
 WEEK = ("year", "week_of_year")
@@ -64,13 +65,13 @@ def cg_weekly_by_zone(star: Star) -> DataFrame:
 
 def cg_avg_by_zone(star: Star) -> DataFrame:
     """Each zone's mean weekly attendance beside the mean over all zones. Weeks without a register do not count."""
-    zone_weeks = _weekly_attendance_by(star, star.dated("fact_cg_attendance"), "zone")
-    return (
-        zone_weeks.groupBy("zone")
-        .agg(_mean_attendance().alias("avg_weekly_attendance"))
-        .withColumn("all_zones_avg", zone_weeks.agg(_mean_attendance()).scalar())
-        .transform(sort_by, "zone")
-    )
+    # Written out because they are read twice, and a subquery cannot rely on reusing the main query's work.
+    zones = cut_lineage(_zone_totals(star))
+    return zones.select(
+        "zone",
+        rounded_ratio(F.col("total_attended"), F.col("weeks")).alias("avg_weekly_attendance"),
+        _mean_over(zones).alias("all_zones_avg"),
+    ).transform(sort_by, "zone")
 
 
 def cg_churchwide_avg_by_zone(star: Star) -> DataFrame:
@@ -78,12 +79,11 @@ def cg_churchwide_avg_by_zone(star: Star) -> DataFrame:
 
     This is what the established dashboard shows as a zone's average. `cg_avg_by_zone` gives each zone its own.
     """
-    zone_weeks = _weekly_attendance_by(star, star.dated("fact_cg_attendance"), "zone")
     return (
         star["dim_cell_group"]
         .select("zone")
         .distinct()
-        .withColumn("avg_weekly_attendance", zone_weeks.agg(_mean_attendance()).scalar())
+        .withColumn("avg_weekly_attendance", _mean_over(_zone_totals(star)))
         .where(F.col("avg_weekly_attendance").isNotNull())
         .transform(sort_by, "zone")
     )
@@ -151,8 +151,8 @@ def cg_non_submissions(star: Star) -> DataFrame:
         _meetings_held(star)
         .where(F.col("submitted") == 0)
         .join(in_a_congregation(star["dim_cell_group"]), "cg_key")
+        .orderBy(F.desc("date_key"), "zone", "cg_name", "event_key")
         .select("cg_name", "zone", congregation_label(), key_date().alias("event_date"))
-        .orderBy(F.desc("event_date"), "zone", "cg_name")
     )
 
 
@@ -190,16 +190,22 @@ def attendance_rate() -> Column:
     return percentage(*ATTENDANCE_TOTALS).alias("attendance_rate_pct")
 
 
+def attendance_totals() -> list[Column]:
+    return [F.sum("attended").alias("total_attended"), F.count("*").alias("total_records")]
+
+
 def _submission_rate() -> Column:
     return percentage(*SUBMISSION_TOTALS).alias("submission_rate_pct")
 
 
-def attendance_totals() -> list[Column]:
-    return [F.sum("attended").alias("total_attended"), F.count("*").alias("total_records")]
+def _zone_totals(star: Star) -> DataFrame:
+    """Each zone's `total_attended` and its number of `weeks` with a register."""
+    zone_weeks = _weekly_attendance_by(star, star.dated("fact_cg_attendance"), "zone")
+    return zone_weeks.groupBy("zone").agg(*sums("total_attended"), F.count("*").alias("weeks"))
 
 
-def _mean_attendance() -> Column:
-    return rounded_ratio(F.sum("total_attended"), F.count("*"))
+def _mean_over(zones: DataFrame) -> Column:
+    return zones.agg(rounded_ratio(F.sum("total_attended"), F.sum("weeks"))).scalar()
 
 
 def _meetings_held(star: Star) -> DataFrame:

@@ -10,8 +10,11 @@ from flockhouse.star.model import Star
 
 
 def sort_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Sort ascending with nulls last, so that 'no congregation' closes a report instead of opening it."""
-    return rows.orderBy(*map(F.asc_nulls_last, columns))
+    """Sort ascending with nulls last, so that 'no congregation' closes a report instead of opening it.
+
+    The other columns break ties. That makes the order repeatable, and spreads a large tie over several tasks.
+    """
+    return rows.orderBy(*map(F.asc_nulls_last, dict.fromkeys([*columns, *rows.columns])))
 
 
 def active_people(star: Star) -> DataFrame:

@@ -3,9 +3,9 @@
 A response looks like `{"data": [{"type": "Team", "id": "123", "attributes": {...}}]}`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.functions import json_values
@@ -21,8 +21,10 @@ FEED_SHIFT = "FeedShift"
 FEED_ATTENDANCE = "FeedAttendance"
 RECORD_TYPES = (PERSON, TEAM, HEADCOUNT, LIVESTREAM, FEED_SHIFT, FEED_ATTENDANCE)
 
+Reader = Callable[[Column], Column]
+
 # The attributes of all record types, each with its reader.
-ATTRIBUTES = {
+ATTRIBUTES: Mapping[str, Reader] = {
     "first_name": json_values.as_string,
     "last_name": json_values.as_string,
     "membership": json_values.as_string,
@@ -41,10 +43,6 @@ ATTRIBUTES = {
     "role": json_values.as_string,
 }
 
-# Every value is declared as a variant and typed afterwards, so that an unreadable one costs only its own column.
-_ATTRIBUTES_SHAPE = ", ".join(f"{name}: variant" for name in ATTRIBUTES)
-RECORD_SHAPE = f"struct<type: variant, id: variant, attributes: struct<{_ATTRIBUTES_SHAPE}>>"
-_ENVELOPE_SHAPE = f"struct<body: struct<data: array<{RECORD_SHAPE}>>, is_json: boolean>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The columns that trace a record back to its response.
@@ -54,24 +52,24 @@ ORIGIN = ("pj_no", "record_index", "pj_datetime", "record_type", "record_id")
 LATEST_RECORD = Preference(greatest=("pj_datetime", "pj_no", "record_index"))
 
 
-def shred(responses: DataFrame) -> DataFrame:
-    """One row per record of every response, repeats included, with a column for each known attribute."""
+def shred(responses: DataFrame, attributes: Mapping[str, Reader] = ATTRIBUTES) -> DataFrame:
+    """One row per record of every response, repeats included, with a column for each of the `attributes`."""
     records = F.posexplode("records").alias("record_index", "record")
-    elements = _with_records(responses).select("pj_no", "pj_datetime", records)
+    elements = _with_records(responses, attributes).select("pj_no", "pj_datetime", records)
     return elements.select(
         "pj_no",
         "record_index",
         "pj_datetime",
         json_values.as_string(F.col("record.type")).alias("record_type"),
         json_values.as_digit_string(F.col("record.id")).alias("record_id"),
-        *(read(F.col(f"record.attributes.{name}")).alias(name) for name, read in ATTRIBUTES.items()),
+        *(read(F.col(f"record.attributes.{name}")).alias(name) for name, read in attributes.items()),
     )
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses that have no data array, such as error bodies, each with its `reject_reason`."""
     reason = F.when(F.col("envelope.is_json"), "no data array").otherwise("not JSON")
-    unreadable = _with_records(responses).where(F.col("records").isNull())
+    unreadable = _with_records(responses, ATTRIBUTES).where(F.col("records").isNull())
     return unreadable.select("pj_no", "pj_datetime", "pj_json", reason.alias("reject_reason"))
 
 
@@ -87,14 +85,18 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return best_per_key(records.where(F.col("record_id").isNotNull()), ["record_id", "record_type"], LATEST_RECORD)
 
 
-def _with_records(responses: DataFrame) -> DataFrame:
+def _record_shape(attributes: Iterable[str]) -> str:
+    """Every value is declared as a variant and typed afterwards, so that an unreadable one costs only its column."""
+    members = ", ".join(f"{name}: variant" for name in attributes)
+    return f"struct<type: variant, id: variant, attributes: struct<{members}>>"
+
+
+def _with_records(responses: DataFrame, attributes: Iterable[str]) -> DataFrame:
     """Add `records`: the response's data array, or null if it has none."""
+    shape = f"struct<body: struct<data: array<{_record_shape(attributes)}>>, is_json: boolean>"
     # Spark's parsers stop at the end of the first value. They reach the flag after the body only if the whole
     # body is JSON. The second parser is for bodies that repeat a member, which the first one refuses.
     text = F.concat(F.lit('{"body":'), "pj_json", F.lit(',"is_json":true}'))
-    envelope = F.coalesce(
-        F.try_variant_get(F.try_parse_json(text), "$", _ENVELOPE_SHAPE),
-        F.from_json(text, _ENVELOPE_SHAPE, _STRICT_JSON),
-    )
+    envelope = F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", shape), F.from_json(text, shape, _STRICT_JSON))
     records = F.when(F.col("envelope.is_json"), F.col("envelope.body.data"))
     return with_costly_column(responses, "envelope", envelope).withColumn("records", records)

@@ -3,16 +3,16 @@
 The feed arrives as API records, and more than half of it repeats the main tables. The main tables always win.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.codes import MARKED_ABSENT, MARKED_PRESENT
 from flockhouse.functions.dates import date_key
+from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.loads import rejects_name, replace_all
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.rejects import Screened, missing, screen
+from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table, identifier, text
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING
 from flockhouse.session import in_parallel
@@ -49,11 +49,11 @@ def feed_attendance(responses: DataFrame, submissions: DataFrame) -> Screened:
     records = api_records.records_of(responses, [api_records.FEED_ATTENDANCE])
     sent = records.select(*api_records.ORIGIN, "person_id", "event_id", "role", "status")
     usable, rejected = screen(
-        sent.join(submissions, F.col("event_id") == F.col("event_key"), "left"),
+        splittable_join(sent.withColumn("event_key", F.col("event_id")), submissions, "event_key", "left"),
         [
             *missing("person_id", "role", "status"),
             (~F.col("status").isin(MARKED_ABSENT, MARKED_PRESENT), "status is neither 0 nor 1"),
-            (F.col("event_key").isNull(), "event_id is not a cell-group meeting"),
+            (F.col("cg_key").isNull(), "event_id is not a cell-group meeting"),
         ],
     )
     lines = best_per_key(usable, ["event_key", "person_id"], api_records.LATEST_RECORD).select(
@@ -83,18 +83,21 @@ def feed_shifts(responses: DataFrame) -> Screened:
     return Screened(shifts, rejected)
 
 
-def supplement(primary: DataFrame, secondary: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """All primary rows, and the secondary rows whose `identity` no primary row has, each with its `source`."""
-    additions = secondary.join(primary.select(*identity), list(identity), "left_anti")
-    return primary.withColumn("source", F.lit(PRIMARY)).unionByName(
-        additions.withColumn("source", F.lit(SUPPLEMENTARY))
-    )
+def supplement(primary: DataFrame, secondary: DataFrame, taken: DataFrame) -> DataFrame:
+    """All primary rows, and the secondary rows that are not among them, each with its `source`.
+
+    Args:
+        taken: The columns by which rows are recognized, with one row for each value that the primary holds.
+    """
+    additions = secondary.join(taken, taken.columns, "left_anti")
+    return stack([primary.withColumn("source", F.lit(PRIMARY)), additions.withColumn("source", F.lit(SUPPLEMENTARY))])
 
 
 def merged_attendance(star: Star) -> Screened:
     """The attendance fact with the feed's lines for pairs that it lacks, and the feed's unusable records."""
     lines, rejected = feed_attendance(star.raw["raw_api_json"], star["fact_cg_submission"])
-    return Screened(supplement(star["fact_cg_attendance"], lines, MERGED_ATTENDANCE.key), rejected)
+    primary = star["fact_cg_attendance"]
+    return Screened(supplement(primary, lines, primary.select(*MERGED_ATTENDANCE.key)), rejected)
 
 
 def merged_shifts(star: Star) -> Screened:
@@ -106,7 +109,7 @@ def merged_shifts(star: Star) -> Screened:
     shifts, rejected = feed_shifts(star.raw["raw_api_json"])
     primary = star["fact_serving"].withColumnRenamed("serving_key", "source_id").withColumn("team", team)
     secondary = best_per_key(shifts.withColumn("team", team), identity, Preference(then_smallest=("source_id",)))
-    return Screened(supplement(primary, secondary, identity).drop("team"), rejected)
+    return Screened(supplement(primary, secondary, primary.select(*identity).distinct()).drop("team"), rejected)
 
 
 def publish_merged(table: Table, merged: Screened, target: TableStore) -> Release:

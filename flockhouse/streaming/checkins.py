@@ -15,11 +15,14 @@ from flockhouse.reports.celebration import counts_by_kind
 from flockhouse.schema.model import Field, Table, integer
 from flockhouse.schema.raw import CHECKIN_ATTENDANCE, CHECKIN_EVENTS
 from flockhouse.schema.star import FACT_CELEBRATION_ATTENDANCE
-from flockhouse.session import cut_lineage
+from flockhouse.session import cut_lineage, temporary_setting
 from flockhouse.sources.store import Draft, TableStore
 from flockhouse.star.facts import fact_celebration_attendance
 from flockhouse.streaming.deliveries import Landing, keep_current
 
+# Every partition of the weekly counts' state saves a file per micro-batch, and the state is a few thousand rows.
+STATE_PARTITIONS = 8
+
 WEEKLY_CHECKINS = Table(
     "weekly_checkins",
     key=("ce_id", "year", "week_of_year"),
@@ -73,4 +76,5 @@ def stream_weekly_checkins(
         # Written out first, because a join may stop reading early and leave the aggregation's state unsaved.
         upsert(draft, WEEKLY_CHECKINS, names.join(cut_lineage(changed_weeks), "ce_id"))
 
-    return keep_current(WEEKLY_CHECKINS, running_counts, load, landing, target)
+    with temporary_setting(target.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return keep_current(WEEKLY_CHECKINS, running_counts, load, landing, target)

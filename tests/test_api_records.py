@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from flockhouse.functions.json_values import as_whole_number
 from flockhouse.operators.loads import read_with_action, rejects_name
 from flockhouse.plans import api_sync
 from flockhouse.sources import api_records
@@ -26,6 +27,14 @@ def test_an_unreadable_value_costs_only_its_own_column(make_raw):
     ]
 
 
+def test_a_caller_can_declare_other_attributes(make_raw):
+    responses = make_raw(api_json=[response(record("Room", 1, seats=40))])["raw_api_json"]
+
+    rooms = api_records.shred(responses, {"seats": as_whole_number})
+
+    assert values(rooms, "record_type", "seats") == [("Room", 40)]
+
+
 def test_responses_without_a_data_array_are_set_aside(make_raw, store):
     reasons = {
         '{"data":[]}': None,

@@ -31,6 +31,18 @@ def test_a_night_from_extracts_to_dashboards(spark, tmp_path, capsys):
     assert "raw CG attendance records" in capsys.readouterr().out
 
 
+def test_the_jobs_that_update_single_tables(tmp_path, store, capsys):
+    newcomer = record("Person", 2, first_name="Bo", last_name="Ng", status="active")
+    raw = write_raw(tmp_path, users=[person(1)], groups=[group(1)], events=[meeting(1)], api_json=[response(newcomer)])
+
+    for command in (["install"], ["merge-late", raw], ["sync", raw], ["unused", "--keep", "1"]):
+        assert main([*command, store.root]) == 0
+
+    assert values(store.latest().read("fact_cg_submission"), "event_key") == [1]
+    assert values(store.latest().read("people"), "user_id") == [1, 2]
+    assert capsys.readouterr().out.startswith(f"{store.root}/people/load=")
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path, store):
     raw = write_raw(tmp_path / "extracts", checkin_events=[{}])
     landing = str(tmp_path / "landing")

@@ -51,6 +51,8 @@ def test_a_refresh_publishes_the_star_with_its_validation_and_provenance(spark,
         assert values(release.read(check.__name__)) == values(check(derived))
     assert {"Run night: dim_member started.", "Run night: validate_orphans finished."} <= set(caplog.messages)
     assert refresh_warehouse(raw, store, AS_OF, run_id="night").number == release.number
+    with pytest.raises(ValueError, match="dated in -05:00"):
+        refresh_warehouse(raw, store, AS_OF, Mode.INCREMENTAL)
 
 
 def test_an_incremental_refresh_replaces_three_tables_and_only_a_full_one_drops_facts(make_raw, store):
