@@ -10,6 +10,7 @@ from flockhouse.quality.validation import VALIDATIONS
 from flockhouse.reports import celebration, cell_groups, evangelism, membership, mission, serving
 
 FURTHER_REPORTS = (
+    membership.cg_observed_size_by_year,
     membership.pastor_demographics,
     membership.lost_sheep_pct,
     cell_groups.cg_health_with_submission,

@@ -1,7 +1,7 @@
 """One-call reports straight from a raw layer, for when no warehouse has been built.
 
-Each derives just the part of the star that it needs and stores nothing. With a warehouse at hand it is cheaper to
-call the report itself: `cell_groups.cg_health(open_warehouse(spark, root))`.
+Each derives just the part of the star that it needs and publishes nothing. With a warehouse at hand it is cheaper
+to call the report itself: `cell_groups.cg_health(open_warehouse(spark, root))`.
 """
 
 from datetime import date
@@ -19,6 +19,11 @@ def cg_size_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     return membership.cg_size_by_year(derive_star(spark, raw_dir))
 
 
+def cg_observed_size_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cell groups that really met per congregation and year, and the people who came to them."""
+    return membership.cg_observed_size_by_year(derive_star(spark, raw_dir))
+
+
 def staff_demographics(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Active pastors and elders by office, gender, age band and congregation."""
     return membership.staff_demographics(derive_star(spark, raw_dir, as_of))

@@ -61,12 +61,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    previous = spark.conf.get(name)
+    """Change a setting that Spark offers for the whole session only, and put it back afterwards."""
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any], workers: int = DEFAULT_WORKERS) -> list[Any]:

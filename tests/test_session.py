@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from flockhouse.session import cut_lineage, in_parallel, shared_folder
+from flockhouse.session import cut_lineage, in_parallel, shared_folder, temporary_setting
 
 
 def session_without_shared_folder(master):
@@ -30,6 +30,16 @@ def test_a_single_machine_gets_one_temporary_folder():
     assert shared_folder(session) == shared_folder(session)
 
 
+@pytest.mark.parametrize("name", ["spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"])
+def test_a_temporary_setting_leaves_no_trace(spark, name):
+    before = spark.conf.getAll
+
+    with temporary_setting(spark, name, "3"):
+        assert spark.conf.get(name) == "3"
+
+    assert spark.conf.getAll == before
+
+
 def test_parallel_actions_inherit_job_properties_and_return_in_order(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")
