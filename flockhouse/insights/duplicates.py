@@ -16,8 +16,8 @@ from flockhouse import codes
 from flockhouse.functions.dates import key_of, leading_date_key
 from flockhouse.functions.text import fold_name
 from flockhouse.operators.graphs import connected_components
-from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.ranking import Preference, best_per_key
+from flockhouse.operators.skew import splittable_join
 from flockhouse.operators.tables import stack
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACTS
 from flockhouse.session import cut_lineage

@@ -7,7 +7,7 @@ from flockhouse.functions.dates import key_year
 from flockhouse.functions.logic import first_match
 from flockhouse.functions.measures import sums
 from flockhouse.operators.graphs import follow_to_roots
-from flockhouse.operators.joins import splittable_join
+from flockhouse.operators.skew import splittable_join
 from flockhouse.reports.cell_groups import ATTENDANCE_TOTALS, attendance_rate, attendance_totals
 from flockhouse.star.dimensions import of_last_joining
 from flockhouse.star.model import Star

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.operators.graphs import connected_components
-from flockhouse.operators.joins import splittable_join
+from flockhouse.operators.skew import splittable_join
 from flockhouse.session import cut_lineage
 from flockhouse.star.model import Star
 

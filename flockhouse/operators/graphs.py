@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockhouse.operators.joins import splittable_join
+from flockhouse.operators.skew import splittable_join
 from flockhouse.session import cut_lineage
 
 

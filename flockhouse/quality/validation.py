@@ -11,7 +11,7 @@ from flockhouse.operators.rejects import is_faultless
 from flockhouse.operators.tables import count_rows
 from flockhouse.reports.common import active_people
 from flockhouse.schema import star as tables
-from flockhouse.star.meetings import line_faults
+from flockhouse.star.meetings import by_meeting, line_faults
 from flockhouse.star.model import Star
 
 CHECKED_KEYS = {
@@ -67,7 +67,7 @@ def validate_attendance_reconciliation(star: Star) -> DataFrame:
     """
     is_usable = is_faultless(line_faults())
     pairs = (
-        star.raw["raw_attendance"]
+        by_meeting(star.raw["raw_attendance"])
         .groupBy(F.col("att_event_key").alias("event_key"), "att_user_key")
         .agg(F.count("*").alias("lines"), F.count_if(is_usable).alias("usable"))
         .withColumn("repeats", F.greatest(F.col("usable") - 1, F.lit(0)))

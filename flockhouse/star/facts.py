@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flockhouse.conventions import Conventions
 from flockhouse.functions.congregations import congregation_of_service
 from flockhouse.functions.dates import date_key, local_date
-from flockhouse.operators.joins import splittable_join
+from flockhouse.operators.skew import splittable_join
 from flockhouse.operators.tables import shape_as
 from flockhouse.schema.star import FACT_CELEBRATION_ATTENDANCE, FACT_DECISIONS, FACT_DISCIPLESHIP, FACT_SERVING
 

@@ -3,11 +3,12 @@
 from pyspark.sql import functions as F
 
 from flockhouse.operators.loads import append_new, rejects_name, replace_all
+from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table
 from flockhouse.schema.star import DIM_CELL_GROUP, DIM_MEMBER, FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DISCIPLESHIP
 from flockhouse.session import in_parallel
 from flockhouse.sources.store import Draft, Release, TableStore
-from flockhouse.star.meetings import fact_cg_attendance, rejected_lines, rejected_meetings
+from flockhouse.star.meetings import by_meeting, fact_cg_attendance, rejected_lines, rejected_meetings
 from flockhouse.star.model import Star
 
 # The source edits and removes rows of these tables, so adding new keys would not keep them right.
@@ -49,14 +50,17 @@ def load_attendance_from_mark(draft: Draft, star: Star) -> None:
     mark, synced = draft.mark(fact.name, HIGH_WATER_MARK), F.col("att_job_date")
     since_mark = F.lit(True) if mark is None else (synced >= mark) | synced.isNull()
     lines = star.raw["raw_attendance"].where(since_mark)
-    rejected = rejected_lines(lines, star.meetings)
-    if rejects in draft:
-        rejected = rejected.unionByName(draft.read(rejects, ~since_mark))
-    *_, new_mark = in_parallel(
-        star.spark,
-        lambda: append_new(draft, fact, fact_cg_attendance(lines, star.meetings)),
-        lambda: draft.replace(rejects, rejected),
-        lambda: lines.agg(F.max(synced)).first()[0],
-    )
+
+    def store_rows() -> None:
+        append_new(draft, fact, fact_cg_attendance(by_meeting(lines), star.meetings))
+
+    def store_rejects() -> None:
+        earlier = [draft.read(rejects, ~since_mark)] if rejects in draft else []
+        draft.replace(rejects, stack([rejected_lines(lines, star.meetings), *earlier]))
+
+    def latest_sync() -> str | None:
+        return lines.agg(F.max(synced)).first()[0]
+
+    *_, new_mark = in_parallel(star.spark, store_rows, store_rejects, latest_sync)
     if new_mark is not None:
         draft.set_mark(fact.name, HIGH_WATER_MARK, new_mark)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from flockhouse.functions.dates import leading_date_key
 from flockhouse.functions.text import parse_integer
-from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.rejects import Fault, is_faultless, missing, screen
-from flockhouse.operators.tables import with_costly_column
+from flockhouse.operators.skew import partition_if_even, splittable_join
+from flockhouse.operators.tables import stack, with_costly_column
 from flockhouse.schema.raw import EVENTS
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION
+from flockhouse.session import cut_lineage
 
 # Of several lines for one person and meeting, the latest sync counts; within a sync, presence wins.
 LINE_PREFERENCE = Preference(greatest=("job_date", "attended"), then_smallest=("user_role",))
@@ -47,11 +48,16 @@ def line_faults() -> list[Fault]:
     return [*missing("att_user_key"), (parse_integer(F.col("att_status")).isNull(), "att_status is not an integer")]
 
 
+def by_meeting(lines: DataFrame) -> DataFrame:
+    """Prepare lines so that `winning_lines` shuffles and sorts them only once, unless one meeting dominates."""
+    return partition_if_even(lines, "att_event_key")
+
+
 def winning_lines(lines: DataFrame, meetings: DataFrame) -> DataFrame:
     """The attendance fact plus `job_date`, the sync date of the line that counts.
 
-    Repeats are settled before the join. That step shuffles by person and meeting, which spreads even the
-    largest register evenly, and leaves the join at most one row per person for any meeting.
+    Repeats are settled before the join. Unless the lines come partitioned by meeting, that step shuffles by person
+    and meeting, which spreads even the largest register and leaves the join one row per person for any meeting.
     """
     usable = lines.where(is_faultless(line_faults())).select(
         F.col("att_event_key").alias("event_key"),
@@ -73,9 +79,18 @@ def fact_cg_attendance(lines: DataFrame, meetings: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The lines of cell-group registers that the attendance fact cannot take, each with its `reject_reason`."""
-    of_cell_groups = lines.join(meetings, F.col("att_event_key") == F.col("event_key"))
-    return screen(of_cell_groups, [*line_faults(), _undated()]).rejected.select(*lines.columns, "reject_reason")
+    """The lines of cell-group registers that the attendance fact cannot take, each with its `reject_reason`.
+
+    Faults are rare, so the suspects are picked out before the join to all meetings. The undated meetings are written
+    out for that: knowing their true size, Spark can tell whether it may broadcast them.
+    """
+    keyed = lines.withColumn("event_key", F.col("att_event_key"))
+    is_undated, _ = _undated()
+    undated = cut_lineage(meetings.where(is_undated).select("event_key"))
+    is_sound = is_faultless(line_faults())
+    suspects = stack([keyed.where(~is_sound), keyed.where(is_sound).join(undated, "event_key", "left_semi")])
+    rejected = screen(suspects.join(meetings, "event_key"), [*line_faults(), _undated()]).rejected
+    return rejected.select(*lines.columns, "reject_reason")
 
 
 def _undated() -> Fault:

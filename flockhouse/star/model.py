@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from flockhouse.conventions import DEFAULT_AS_OF, DEFAULT_CONVENTIONS, Conventions
 from flockhouse.functions.dates import key_of, year_and_week
-from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.loads import MONTH_PARTITION, STORAGE_COLUMNS, months_between
+from flockhouse.operators.skew import splittable_join
 from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import Release, TableStore
 from flockhouse.star import dimensions, facts, meetings
@@ -21,7 +21,7 @@ from flockhouse.star import dimensions, facts, meetings
 class Star:
     """The star's tables, as in `star["dim_member"]`, with the raw layer and the reporting date they belong to.
 
-    Tables come from `stored` if it is given. Otherwise each is a lazy plan over the raw layer, so a report
+    Tables come from `stored` if it is given. Otherwise each is a plan over the raw layer, so a report
     computes only the tables and columns that it uses.
     """
 
@@ -56,7 +56,9 @@ class Star:
 
     def replacing(self, **tables: DataFrame) -> "Star":
         """The same star with other rows in some tables, such as a fact merged with a second feed."""
-        return self._with(self.raw, tables)
+        star = Star(self.raw, self.as_of, self.conventions, self.stored)
+        star._opened = self._opened | tables
+        return star
 
     def focused_on(self, wanted: DataFrame, key: Literal["member_key", "event_key"]) -> "Star":
         """A star whose attendance need only be complete for the people or the meetings in `wanted`.
@@ -64,11 +66,11 @@ class Star:
         If the fact is still to be derived, all other register lines are dropped before the costly step of settling
         their repeats. A stored fact is used as it is, so the caller must still make its own selection.
         """
-        if self.stored:
+        if self.stored or "fact_cg_attendance" in self._opened:
             return self
         column = {"member_key": "att_user_key", "event_key": "att_event_key"}[key]
         lines = splittable_join(self.raw["raw_attendance"], wanted.select(key).toDF(column), column, "left_semi")
-        return self._with(self.raw.replacing(raw_attendance=lines), {})
+        return self.replacing(fact_cg_attendance=meetings.fact_cg_attendance(lines, self.meetings))
 
     def year_and_week(self) -> list[Column]:
         """The grouping columns of weekly reports."""
@@ -93,11 +95,6 @@ class Star:
             "conventions": asdict(self.conventions),
         }
 
-    def _with(self, raw: RawLayer, tables: dict[str, DataFrame]) -> "Star":
-        star = Star(raw, self.as_of, self.conventions, self.stored)
-        star._opened = self._opened | tables
-        return star
-
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened.setdefault(name, self.stored.scan(name) if self.stored else self.build(name))
@@ -111,7 +108,9 @@ _BUILDS: dict[str, Callable[[Star], DataFrame]] = {
         star.raw["raw_users"], star.raw["raw_group_membership"], star.raw["raw_groups"], star.as_of, star.conventions
     ),
     "dim_cell_group": lambda star: dimensions.dim_cell_group(star.raw["raw_groups"]),
-    "fact_cg_attendance": lambda star: meetings.fact_cg_attendance(star.raw["raw_attendance"], star.meetings),
+    "fact_cg_attendance": lambda star: meetings.fact_cg_attendance(
+        meetings.by_meeting(star.raw["raw_attendance"]), star.meetings
+    ),
     "fact_cg_submission": lambda star: meetings.fact_cg_submission(star.meetings),
     "fact_decisions": lambda star: facts.fact_decisions(star.raw["raw_new_decisions"], star["dim_member"]),
     "fact_discipleship": lambda star: facts.fact_discipleship(star.raw["raw_discipleship_completion"]),
@@ -123,7 +122,7 @@ _BUILDS: dict[str, Callable[[Star], DataFrame]] = {
 
 
 def derive_star(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> Star:
-    """The star as lazy plans over the raw layer in `raw_dir`."""
+    """The star as plans over the raw layer in `raw_dir`."""
     return Star(RawLayer.open(spark, raw_dir), as_of)
 
 

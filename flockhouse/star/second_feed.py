@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from flockhouse.codes import MARKED_ABSENT, MARKED_PRESENT
 from flockhouse.functions.dates import date_key
-from flockhouse.operators.joins import splittable_join
 from flockhouse.operators.loads import rejects_name, replace_all
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.rejects import Screened, missing, screen
+from flockhouse.operators.skew import splittable_join
 from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table, identifier, text
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING

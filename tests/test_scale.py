@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flockhouse.catalog import REPORTS
-from flockhouse.operators.joins import splittable_join
+from flockhouse.operators.skew import splittable_join
 from flockhouse.reports import cell_groups, serving
 from flockhouse.schema.star import FACT_SERVING
 from flockhouse.star.loading import publish_table
@@ -50,10 +50,19 @@ def test_no_report_pairs_all_rows_calls_python_or_needs_a_broadcast(cluster, awk
     assert not re.findall(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_repeated_register_lines_are_reduced_before_the_shuffle(cluster, awkward_dir):
-    plan = plan_of(derive_star(cluster, awkward_dir)["fact_cg_attendance"])
+@pytest.mark.parametrize("one_meeting_dominates", [False, True])
+def test_lines_are_shuffled_once_unless_a_meeting_dominates(cluster, awkward_dir, hot_rows, one_meeting_dominates):
+    rows = hot_rows if one_meeting_dominates else hot_rows.where("key > 0")
+    texts = dict.fromkeys(["att_status", "att_user_role", "att_job_date"], F.col("att_user_key").cast("string"))
+    star = derive_star(cluster, awkward_dir)
+    raw = star.raw.replacing(raw_attendance=rows.toDF("att_user_key", "att_event_key").withColumns(texts))
+
+    plan = plan_of(Star(raw, star.as_of)["fact_cg_attendance"])
 
-    assert re.search(r"Exchange hashpartitioning\(event_key\S*, member_key.*\n.*WindowGroupLimit .*Partial", plan)
+    reduced_first = re.search(r"hashpartitioning\(event_key\S*, member_key.*\n.*WindowGroupLimit .*Partial", plan)
+    shuffles_for_meetings = 3
+    assert bool(reduced_first) == one_meeting_dominates
+    assert plan.count("Exchange") - shuffles_for_meetings == (2 if one_meeting_dominates else 1)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(hot_rows):
