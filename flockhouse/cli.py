@@ -111,6 +111,12 @@ def report(spark: SparkSession, options: Namespace) -> None:
         _show(rows)
 
 
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Show the first rows of a Spark SQL query over the star and the raw tables."""
+    _star(spark, options).create_views()
+    _show(spark.sql(options.query))
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Publish the star's tables to a relational database."""
     star = open_warehouse(spark, options.warehouse)
@@ -165,6 +171,9 @@ def build_parser() -> ArgumentParser:
     added.add_argument("name", choices=REPORTS, metavar="name", help=f"one of: {', '.join(REPORTS)}")
     added.add_argument("--store-in", metavar="FOLDER", help="publish the report there instead of showing it")
 
+    added = _add_star_options(command(sql, "warehouse"))
+    added.add_argument("query", help="names tables as they are declared, such as dim_member or raw_users")
+
     added = _add_database_options(command(export, "warehouse", "url"))
     added.add_argument("--table", action="append", choices=STAR_TABLES, help="may be repeated (default: all)")
 

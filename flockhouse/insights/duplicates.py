@@ -121,11 +121,16 @@ def _surname_typo(born: DataFrame) -> DataFrame:
 
 
 def _shared_group(people: DataFrame, memberships: DataFrame) -> DataFrame:
-    """For someone without a birthdate: their only namesake of the same gender and generation in one of their groups."""
+    """For someone without a birthdate: a namesake of the same gender and generation in one of their groups.
+
+    A name that is known under two birthdates is too common for this, and could tie two people together.
+    """
+    birth_key = F.col("birth_key")
+    is_rare = F.bool_or(birth_key.isNull()) & F.min(birth_key).eqNullSafe(F.max(birth_key))
+    namesakes = _link(people, SHARED_GROUP, ["first", "last", "gender", "is_child"], is_rare)
     joinings = memberships.select(F.col("member_user_key").alias("member_key"), "member_grp_key").dropna().distinct()
-    key = ["member_grp_key", "first", "last", "gender", "is_child"]
-    is_convincing = F.bool_or(F.col("birth_key").isNull()) & F.min("birth_key").eqNullSafe(F.max("birth_key"))
-    return _link(people.join(joinings, "member_key"), SHARED_GROUP, key, is_convincing)
+    in_groups = namesakes.withColumnRenamed("lowest", "name_id").join(joinings, "member_key")
+    return _link(in_groups, SHARED_GROUP, ["name_id", "member_grp_key"], is_convincing=F.lit(True))
 
 
 def _link(people: DataFrame, rule: str, key: list[Column | str], is_convincing: Column) -> DataFrame:

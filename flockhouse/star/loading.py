@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from flockhouse.operators.loads import append_new, rejects_name, replace_all
+from flockhouse.operators.loads import append_new, key_span, rejects_name, replace_all
 from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table
 from flockhouse.schema.star import DIM_CELL_GROUP, DIM_MEMBER, FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DISCIPLESHIP
@@ -52,7 +52,8 @@ def load_attendance_from_mark(draft: Draft, star: Star) -> None:
     lines = star.raw["raw_attendance"].where(since_mark)
 
     def store_rows() -> None:
-        append_new(draft, fact, fact_cg_attendance(by_meeting(lines), star.meetings))
+        among = key_span(lines, "att_event_key", "event_key") if fact.name in draft else None
+        append_new(draft, fact, fact_cg_attendance(by_meeting(lines), star.meetings), among)
 
     def store_rejects() -> None:
         earlier = [draft.read(rejects, ~since_mark)] if rejects in draft else []

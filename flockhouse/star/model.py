@@ -13,6 +13,8 @@ from flockhouse.conventions import DEFAULT_AS_OF, DEFAULT_CONVENTIONS, Conventio
 from flockhouse.functions.dates import key_of, year_and_week
 from flockhouse.operators.loads import MONTH_PARTITION, STORAGE_COLUMNS, months_between
 from flockhouse.operators.skew import splittable_join
+from flockhouse.schema.raw import RAW_TABLES
+from flockhouse.schema.star import STAR_TABLES
 from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import Release, TableStore
 from flockhouse.star import dimensions, facts, meetings
@@ -86,6 +88,12 @@ class Star:
         """Every joining of a cell group."""
         return dimensions.cell_group_joinings(self.raw["raw_group_membership"], self["dim_cell_group"])
 
+    def create_views(self) -> None:
+        """Make the star's tables and the raw tables available to `spark.sql` under their own names."""
+        for layer, names in ((self, STAR_TABLES), (self.raw, RAW_TABLES)):
+            for name in names:
+                layer[name].createOrReplaceTempView(name)
+
     def provenance(self) -> dict:
         """What a release must note for `open_warehouse` to restore this star."""
         return {
