@@ -34,7 +34,9 @@ INSIGHTS = (
     sketches.approx_attendance_quantiles,
     households.checkin_family_circles,
     lapse_risk.lost_sheep_risk,
+    lapse_risk.lost_sheep_call_list,
     forecast.celebration_forecast,
+    forecast.celebration_outlook,
     duplicates.match_duplicate_people,
 )
 AUDITS = (*VALIDATIONS, check_raw_constraints, check_star_constraints, rejects_by_reason)

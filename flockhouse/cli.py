@@ -23,6 +23,7 @@ from flockhouse.plans.landing import checked_extracts, land_raw_layer, landing_a
 from flockhouse.plans.late_submissions import merge_late_submissions
 from flockhouse.plans.refresh import Mode, RefreshRefused, install_warehouse, refresh_warehouse
 from flockhouse.plans.summaries import table_summary
+from flockhouse.quality.parity import diff_reports
 from flockhouse.quality.validation import VALIDATIONS
 from flockhouse.schema.star import STAR_TABLES
 from flockhouse.session import build_session
@@ -102,13 +103,13 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of one report, or store all of it."""
-    rows = REPORTS[options.name](_star(spark, options))
-    if options.store_in:
-        draft = TableStore(spark, options.store_in).draft()
-        draft.replace(options.name, rows)
-        draft.publish()
-    else:
-        _show(rows)
+    _deliver(REPORTS[options.name](_star(spark, options)), options.name, options)
+
+
+def compare(spark: SparkSession, options: Namespace) -> None:
+    """Show the first rows on which an old dashboard differs from its replacement, or store all of them."""
+    new = REPORTS[options.name](_star(spark, options))
+    _deliver(diff_reports(spark.read.parquet(options.old), new, options.key), f"{options.name}_differences", options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -167,9 +168,11 @@ def build_parser() -> ArgumentParser:
     added = _add_star_options(command(publish, "warehouse", "target"))
     added.add_argument("--pillar", action="append", choices=PILLARS, help="may be repeated (default: all)")
 
-    added = _add_star_options(command(report, "warehouse"))
-    added.add_argument("name", choices=REPORTS, metavar="name", help=f"one of: {', '.join(REPORTS)}")
-    added.add_argument("--store-in", metavar="FOLDER", help="publish the report there instead of showing it")
+    _add_report_options(command(report, "warehouse"))
+
+    added = _add_report_options(command(compare, "warehouse"))
+    added.add_argument("old", help="the old dashboard's rows as Parquet, with the report's columns")
+    added.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
 
     added = _add_star_options(command(sql, "warehouse"))
     added.add_argument("query", help="names tables as they are declared, such as dim_member or raw_users")
@@ -246,5 +249,20 @@ def _database(spark: SparkSession, url: str, options: Namespace) -> Database:
     return Database(spark, url, properties, options.schema, options.connections)
 
 
+def _add_report_options(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("name", choices=REPORTS, metavar="name", help=f"one of: {', '.join(REPORTS)}")
+    parser.add_argument("--store-in", metavar="FOLDER", help="publish the rows there instead of showing them")
+    return _add_star_options(parser)
+
+
+def _deliver(rows: DataFrame, name: str, options: Namespace) -> None:
+    if options.store_in:
+        draft = TableStore(rows.sparkSession, options.store_in).draft()
+        draft.replace(name, rows)
+        draft.publish()
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)

@@ -5,6 +5,7 @@ how the whole church moved from those weeks to each coming week in earlier years
 noisy for that.
 """
 
+from calendar import MONDAY
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -32,10 +33,10 @@ def celebration_forecast(star: Star, first_week: date | None = None) -> DataFram
 
     Args:
         first_week: The Monday of the first week. By default the forecast covers the last eight complete weeks, so
-            that it can be checked. Pass next Monday to look ahead.
+            that it can be checked.
     """
-    first_week = first_week or _monday_of(star.as_of + timedelta(days=1)) - timedelta(weeks=HORIZON_WEEKS)
-    if first_week != _monday_of(first_week):
+    first_week = first_week or _first_open_week(star) - timedelta(weeks=HORIZON_WEEKS)
+    if first_week.weekday() != MONDAY:
         raise ValueError(f"Weeks start on Monday, but {first_week} is a {first_week:%A}.")
     week = F.col("week")
     weekly = cut_lineage(
@@ -60,6 +61,11 @@ def celebration_forecast(star: Star, first_week: date | None = None) -> DataFram
     )
 
 
+def celebration_outlook(star: Star) -> DataFrame:
+    """The forecast for the eight weeks that follow the last complete one, for planning rooms and volunteers."""
+    return celebration_forecast(star, _first_open_week(star)).drop("actual_checkins")
+
+
 def _seasonal_index(history: DataFrame) -> DataFrame:
     """The `index` of each coming `week`. A year counts only if it has check-ins in every week that is compared."""
     week = F.col("week")
@@ -80,5 +86,7 @@ def _seasonal_index(history: DataFrame) -> DataFrame:
     )
 
 
-def _monday_of(day: date) -> date:
-    return day - timedelta(days=day.weekday())
+def _first_open_week(star: Star) -> date:
+    """The Monday of the first week that is not over at the end of the reporting date."""
+    tomorrow = star.as_of + timedelta(days=1)
+    return tomorrow - timedelta(days=tomorrow.weekday())

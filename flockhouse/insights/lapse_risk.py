@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockhouse.functions.congregations import congregation_label
 from flockhouse.functions.dates import add_months, key_date, key_of
 from flockhouse.insights import activity
 from flockhouse.reports.membership import LOST_SHEEP_MONTHS
@@ -29,8 +30,7 @@ def lost_sheep_risk(star: Star, cutoff: date | None = None) -> DataFrame:
     nothing dated after the cut-off. `lapsed` is what really happened, or null if those months are not over yet.
 
     Args:
-        cutoff: By default six months before the star's reporting date, so that the scores can be checked. Pass the
-            reporting date itself for today's call list.
+        cutoff: By default six months before the star's reporting date, so that the scores can be checked.
     """
     cutoff = cutoff or add_months(star.as_of, -LOST_SHEEP_MONTHS)
     cutoffs = [cutoff, *(add_months(cutoff, -lag) for lag in TRAINING_LAGS)]
@@ -45,6 +45,16 @@ def lost_sheep_risk(star: Star, cutoff: date | None = None) -> DataFrame:
     )
 
 
+def lost_sheep_call_list(star: Star) -> DataFrame:
+    """Today's attenders with their name and congregation, those most likely to lapse first."""
+    return (
+        lost_sheep_risk(star, cutoff=star.as_of)
+        .join(star["dim_member"], "member_key", "left")
+        .select("member_key", "full_name", congregation_label(), "risk")
+        .orderBy(F.desc("risk"), "member_key")
+    )
+
+
 def _examples(star: Star, cutoffs: Sequence[date]) -> DataFrame:
     """One row per cut-off and person who was attending then: their recent history, and whether they lapsed."""
     windows = [

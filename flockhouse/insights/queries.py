@@ -54,11 +54,21 @@ def lost_sheep_risk(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_
     return lapse_risk.lost_sheep_risk(derive_star(spark, raw_dir, as_of))
 
 
+def lost_sheep_call_list(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Today's attenders by their risk of lapsing, for leaders to call from the top."""
+    return lapse_risk.lost_sheep_call_list(derive_star(spark, raw_dir, as_of))
+
+
 def celebration_forecast(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each congregation's check-ins in the last eight weeks, beside a forecast made before them."""
     return forecast.celebration_forecast(derive_star(spark, raw_dir, as_of))
 
 
+def celebration_outlook(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each congregation's expected check-ins in the coming eight weeks."""
+    return forecast.celebration_outlook(derive_star(spark, raw_dir, as_of))
+
+
 def match_duplicate_people(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The registrations that belong to one person, with the evidence."""
     return duplicates.match_duplicate_people(derive_star(spark, raw_dir, as_of))

@@ -1,5 +1,7 @@
 """How each table of the star is brought up to date."""
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from flockhouse.operators.loads import append_new, key_span, rejects_name, replace_all
@@ -15,6 +17,8 @@ from flockhouse.star.model import Star
 REPLACED_WHOLE = (DIM_MEMBER, DIM_CELL_GROUP, FACT_DISCIPLESHIP)
 
 HIGH_WATER_MARK = "att_job_date"
+# A day's registers are synced on the next.
+SYNC_LAG = timedelta(days=1)
 
 
 def publish_table(star: Star, table: Table, target: TableStore) -> Release:
@@ -60,7 +64,9 @@ def load_attendance_from_mark(draft: Draft, star: Star) -> None:
         draft.replace(rejects, stack([rejected_lines(lines, star.meetings), *earlier]))
 
     def latest_sync() -> str | None:
-        return lines.agg(F.max(synced)).first()[0]
+        # One mistyped date must not carry the mark past the syncs still to come.
+        is_believable = synced <= (star.as_of + SYNC_LAG).isoformat()
+        return lines.where(is_believable).agg(F.max(synced)).first()[0]
 
     *_, new_mark = in_parallel(star.spark, store_rows, store_rejects, latest_sync)
     if new_mark is not None:

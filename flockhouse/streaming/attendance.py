@@ -27,7 +27,7 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
 
     A line replaces the stored one only if it ranks higher, so the result does not depend on the order of the
     deliveries or on their repetition. The stored table is the only state. Meetings and groups are read once, when
-    the job starts.
+    the job starts, and lines of any other meeting are left out; so start it anew after each landing of meetings.
     """
     meetings = cell_group_meetings(events, dim_cell_group(groups)).select("event_key", "cg_key", "date_key")
     meetings = cut_lineage(meetings)

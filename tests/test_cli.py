@@ -33,6 +33,10 @@ def test_a_night_from_extracts_to_dashboards(spark, tmp_path, capsys):
     assert main(["sql", warehouse, "SELECT day_name FROM fact_cg_attendance JOIN dim_date USING (date_key)"]) == 0
     assert "Tuesday" in capsys.readouterr().out
 
+    old = published.read("cg_health").inputFiles()[0]
+    assert main(["compare", warehouse, "cg_health", old, "--key", "congregation_label", "year", "month"]) == 0
+    assert "changed" in capsys.readouterr().out
+
 
 def test_the_jobs_that_update_single_tables(tmp_path, store, capsys):
     newcomer = record("Person", 2, first_name="Bo", last_name="Ng", status="active")

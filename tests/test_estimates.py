@@ -89,7 +89,15 @@ def test_risk_ranks_lapses_well_without_seeing_the_future(spark, sample_dir):
     assert values(lost_sheep_risk(blind), "member_key", "risk") == values(scores, "member_key", "risk")
 
 
-def test_todays_call_list_has_no_outcomes_and_needs_no_history(make_star):
+def test_the_call_list_of_an_earlier_day_holds_the_checked_scores_highest_first(spark, sample_dir):
+    checked = values(queries.lost_sheep_risk(spark, sample_dir), "member_key", "risk")
+
+    calls = queries.lost_sheep_call_list(spark, sample_dir, as_of=date(2025, 9, 15)).collect()
+
+    assert [(row.member_key, row.risk) for row in calls] == sorted(checked, key=lambda score: -score[1])
+
+
+def test_todays_scores_have_no_outcomes_and_need_no_history(make_star):
     lines = [line(1, 1, "1"), line(1, 2, "0")]
     star = make_star(groups=[group(1)], events=[meeting(1, start="2026-03-01")], attendance=lines)
 
@@ -119,6 +127,13 @@ def test_the_forecast_does_not_see_the_future(spark, sample_dir):
     assert values(celebration_forecast(blind), *columns) == values(celebration_forecast(star), *columns)
 
 
+@pytest.mark.parametrize("as_of", [date(2026, 1, 18), date(2026, 1, 24)])
+def test_the_outlook_of_an_earlier_day_is_the_checked_forecast(spark, sample_dir, as_of):
+    checked = queries.celebration_forecast(spark, sample_dir).drop("actual_checkins")
+
+    assert values(queries.celebration_outlook(spark, sample_dir, as_of)) == values(checked)
+
+
 def test_the_forecast_expects_a_festival_that_came_in_earlier_years(make_star):
     counts = {week: 400 if week % 52 == 2 else 100 for week in range(-120, 0)}
     days = [FIRST_FORECAST_WEEK + timedelta(weeks=week) for week, count in counts.items() for _ in range(count)]

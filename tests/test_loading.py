@@ -36,6 +36,16 @@ def test_attendance_is_read_from_the_mark_on_and_never_doubled(make_star, store)
         assert release.mark(FACT_CG_ATTENDANCE.name, HIGH_WATER_MARK) == "2024-01-06"
 
 
+def test_a_mistyped_sync_date_does_not_block_later_loads(make_star, store):
+    mistyped = [line(1, 1, synced="2024-01-03"), line(1, 2, synced="2062-01-03"), line(1, 3, synced="unknown")]
+    publish_table(make_star(**ONE_MEETING, attendance=mistyped), FACT_CG_ATTENDANCE, store)
+
+    later = make_star(**ONE_MEETING, attendance=[*mistyped, line(1, 4, synced="2024-01-04")])
+    release = publish_table(later, FACT_CG_ATTENDANCE, store)
+
+    assert values(release.read(FACT_CG_ATTENDANCE.name), "member_key") == [1, 2, 3, 4]
+
+
 def test_a_load_that_stops_before_publishing_moves_no_mark_and_can_be_repeated(make_star, store):
     publish_table(make_star(**ONE_MEETING, attendance=FIRST_NIGHT), FACT_CG_ATTENDANCE, store)
     second_night = make_star(**ONE_MEETING, attendance=SECOND_NIGHT)
