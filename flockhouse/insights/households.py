@@ -1,4 +1,4 @@
-"""Circles of family and friends, so that follow-up can reach a whole household."""
+"""Households, which the source does not record, inferred from who stands at the kiosk for whom."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

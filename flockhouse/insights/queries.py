@@ -12,22 +12,22 @@ from flockhouse.star.model import derive_star
 
 
 def member_engagement_profile(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """One row per person that sums up their involvement and flags who needs follow-up."""
+    """What should a pastor know about someone before getting in touch?"""
     return engagement.member_engagement_profile(derive_star(spark, raw_dir, as_of))
 
 
 def decision_followup_funnel(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """How many of each year's deciders went on to start the course, finish it and serve."""
+    """At which step between a decision and serving are people lost?"""
     return engagement.decision_followup_funnel(derive_star(spark, raw_dir, as_of))
 
 
 def cg_hierarchy_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Yearly cell-group attendance at every level from subzone to church."""
+    """Which district, zone or subzone lies behind a change in the church's attendance?"""
     return hierarchy.cg_hierarchy_rollup(derive_star(spark, raw_dir))
 
 
 def cg_oversight_chain(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each cell group's line of accountability, and where it runs in a circle."""
+    """Whom does each group answer to in the end, and which groups answer to nobody?"""
     return hierarchy.cg_oversight_chain(derive_star(spark, raw_dir))
 
 
@@ -40,12 +40,12 @@ def approx_unique_attendees(
 
 
 def approx_attendance_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Estimated quartiles of personal attendance rates per congregation and year."""
+    """Does a typical person come to most meetings, or only to a few?"""
     return sketches.approx_attendance_quantiles(derive_star(spark, raw_dir))
 
 
 def checkin_family_circles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Circles of family and friends, from who checks whom in."""
+    """Who belongs together, judging by who checks whom in?"""
     return households.checkin_family_circles(derive_star(spark, raw_dir))
 
 

@@ -8,22 +8,22 @@ from flockhouse.star.model import derive_star
 
 
 def validate_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Row counts of raw tables beside those of the star tables made from them."""
+    """Did any table lose or gain rows on its way into the star?"""
     return validation.validate_row_counts(derive_star(spark, raw_dir))
 
 
 def validate_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The fact rows whose date, person or group is missing from its dimension."""
+    """How many facts would drop out of a join to their dimensions?"""
     return validation.validate_orphans(derive_star(spark, raw_dir))
 
 
 def validate_congregation_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """How active people spread over the congregations, and how many have none."""
+    """Does the split into congregations look believable?"""
     return validation.validate_congregation_distribution(derive_star(spark, raw_dir))
 
 
 def validate_attendance_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw register lines against the attendance fact, with the difference explained."""
+    """Can every register line that is not in the attendance fact be explained?"""
     return validation.validate_attendance_reconciliation(derive_star(spark, raw_dir))
 
 

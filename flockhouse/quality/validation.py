@@ -46,7 +46,7 @@ def validate_row_counts(star: Star) -> DataFrame:
 
 
 def validate_orphans(star: Star) -> DataFrame:
-    """The fact rows whose date, person or group is missing from its dimension. A null person is no orphan."""
+    """Per checked key, the rows that point to nothing. A row that names no person points nowhere and is fine."""
     links = [(fact, field) for fact, keys in CHECKED_KEYS.items() for field in fact.pick(*keys)]
     return count_orphans(star, links).select(
         F.concat("table_name", F.lit(": missing "), "column_name").alias("check_name"),

@@ -1,5 +1,7 @@
 """One-call reports straight from a raw layer, for when no warehouse has been built.
 
+The docstrings here give the question that a report answers; the report's own says how it is counted.
+
 Each derives just the part of the star that it needs and publishes nothing. With a warehouse at hand it is cheaper
 to call the report itself: `cell_groups.cg_health(open_warehouse(spark, root))`.
 """
@@ -15,250 +17,250 @@ from flockhouse.star.second_feed import with_second_feed
 
 
 def cg_size_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The number and size of cell groups per congregation and year."""
+    """How many groups does each congregation run, and how many places do they hold?"""
     return membership.cg_size_by_year(derive_star(spark, raw_dir))
 
 
 def cg_observed_size_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The cell groups that really met per congregation and year, and the people who came to them."""
+    """Going by who really came, are a congregation's cell groups growing from year to year?"""
     return membership.cg_observed_size_by_year(derive_star(spark, raw_dir))
 
 
 def staff_demographics(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Active pastors and elders by office, gender, age band and congregation."""
+    """Who makes up the staff, and where will successors be needed?"""
     return membership.staff_demographics(derive_star(spark, raw_dir, as_of))
 
 
 def pastor_demographics(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Active people in any pastoral office by office, gender, age band and congregation."""
+    """Who are the pastors, counting special offices such as youth pastor?"""
     return membership.pastor_demographics(derive_star(spark, raw_dir, as_of))
 
 
 def cg_leader_demographics(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Active cell-group leaders and assistants by gender, age band and congregation."""
+    """Do those who lead cell groups come from every generation and congregation?"""
     return membership.cg_leader_demographics(derive_star(spark, raw_dir, as_of))
 
 
 def membership_ratio(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each congregation's shares of church members and cell members."""
+    """How many of a congregation's people have joined the church, and how many only a cell group?"""
     return membership.membership_ratio(derive_star(spark, raw_dir))
 
 
 def lost_sheep_pct(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The share of each congregation who are church members away from cell groups for six months."""
+    """How many church members have dropped out of cell-group life?"""
     return membership.lost_sheep_pct(derive_star(spark, raw_dir, as_of))
 
 
 def cg_weekly_attendance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Church-wide cell-group attendance and its rate per week."""
+    """Is cell-group attendance rising or falling from week to week?"""
     return cell_groups.cg_weekly_attendance(derive_star(spark, raw_dir))
 
 
 def cg_health(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each congregation's monthly attendance rate, visitors and leader visits."""
+    """Month by month, which congregations' groups are well attended, visited and led?"""
     return cell_groups.cg_health(derive_star(spark, raw_dir))
 
 
 def cg_health_with_submission(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each congregation's monthly attendance beside its rate of submitted registers."""
+    """Is a weak month really weak, or were its registers just not handed in?"""
     return cell_groups.cg_health_with_submission(derive_star(spark, raw_dir))
 
 
 def cg_health_with_second_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """`cg_health` including the attendance that only the second feed records."""
+    """How healthy are the groups once the second feed's attendance is counted too?"""
     return cell_groups.cg_health(with_second_feed(derive_star(spark, raw_dir)))
 
 
 def cg_weekly_by_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The people present at cell groups per zone and week."""
+    """How many people did each zone gather in a given week?"""
     return cell_groups.cg_weekly_by_zone(derive_star(spark, raw_dir))
 
 
 def cg_avg_by_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each zone's mean weekly attendance beside the mean over all zones."""
+    """Which zones gather more people in a typical week than the others?"""
     return cell_groups.cg_avg_by_zone(derive_star(spark, raw_dir))
 
 
 def cg_churchwide_avg_by_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every zone with the mean over all zones, as the established dashboard shows it."""
+    """What does the established dashboard show as a zone's average? For comparing at the cut-over."""
     return cell_groups.cg_churchwide_avg_by_zone(derive_star(spark, raw_dir))
 
 
 def cg_weekly_rate_by_group(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each cell group's weekly attendance rate."""
+    """Which groups see a large share of their people stay away?"""
     return cell_groups.cg_weekly_rate_by_group(derive_star(spark, raw_dir))
 
 
 def cg_attendance_vs_roster(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The people present at each group each week against its recorded size."""
+    """Which groups have outgrown their recorded size, or fall far short of it?"""
     return cell_groups.cg_attendance_vs_roster(derive_star(spark, raw_dir))
 
 
 def pastor_attendance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """How often pastors led each cell group, per week."""
+    """Where and when did pastors lead a cell group themselves?"""
     return cell_groups.pastor_attendance(derive_star(spark, raw_dir))
 
 
 def zone_leader_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """How often zone leaders visited each cell group, per week."""
+    """Are zone leaders getting around to the groups?"""
     return cell_groups.zone_leader_visits(derive_star(spark, raw_dir))
 
 
 def visitor_visitation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each cell group's visits by people who are not yet members."""
+    """Which groups draw people from outside the church?"""
     return cell_groups.visitor_visitation(derive_star(spark, raw_dir))
 
 
 def cg_submission_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The weekly share of each congregation's meetings whose register was submitted."""
+    """How reliably do each congregation's leaders hand in their registers?"""
     return cell_groups.cg_submission_rate(derive_star(spark, raw_dir))
 
 
 def cg_non_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The meetings whose register is still missing."""
+    """Which registers does the office still have to chase?"""
     return cell_groups.cg_non_submissions(derive_star(spark, raw_dir))
 
 
 def cg_active_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The cell-group meetings held and cancelled each week."""
+    """How many meetings went ahead in a week, and how many were called off?"""
     return cell_groups.cg_active_sessions(derive_star(spark, raw_dir))
 
 
 def cg_scheduled_pct(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """How fully each congregation's groups scheduled weekly meetings in each year."""
+    """Do a congregation's groups plan a meeting for every week?"""
     return cell_groups.cg_scheduled_pct(derive_star(spark, raw_dir))
 
 
 def decisions_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Faith decisions church-wide per month."""
+    """How many people are coming to faith, month by month?"""
     return evangelism.decisions_monthly(derive_star(spark, raw_dir))
 
 
 def decisions_by_congregation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Faith decisions per congregation and month."""
+    """In which congregations are people coming to faith?"""
     return evangelism.decisions_by_congregation(derive_star(spark, raw_dir))
 
 
 def decisions_by_form(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Faith decisions per year and form."""
+    """Do decisions come in on paper or online?"""
     return evangelism.decisions_by_form(derive_star(spark, raw_dir))
 
 
 def youth_campus_decisions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Faith decisions from the youth and campus programmes, per congregation and month."""
+    """What fruit does the work among young people and students bear?"""
     return evangelism.youth_campus_decisions(derive_star(spark, raw_dir))
 
 
 def baptisms_by_congregation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Active baptized people per congregation."""
+    """How many of a congregation's present people are baptized?"""
     return evangelism.baptisms_by_congregation(derive_star(spark, raw_dir))
 
 
 def discipleship_by_start_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Discipleship enrolments by starting month and current status."""
+    """What has become of each month's intake of the discipleship course?"""
     return evangelism.discipleship_by_start_month(derive_star(spark, raw_dir))
 
 
 def discipleship_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Discipleship enrolments by status."""
+    """How many enrolments are finished, and how many still under way?"""
     return evangelism.discipleship_status(derive_star(spark, raw_dir))
 
 
 def discipleship_completions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Completed discipleship courses by the month of completion."""
+    """When do people finish the discipleship course?"""
     return evangelism.discipleship_completions(derive_star(spark, raw_dir))
 
 
 def serving_active_pct(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The share of each congregation that has served in the last three months."""
+    """How much of a congregation has lately taken a shift?"""
     return serving.serving_active_pct(derive_star(spark, raw_dir, as_of))
 
 
 def serving_roster_pct(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The share of each congregation's active people who are on a serving team."""
+    """How much of a congregation has signed up to serve?"""
     return serving.serving_roster_pct(derive_star(spark, raw_dir))
 
 
 def serving_tiers(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The month's volunteers by how often they serve."""
+    """How many volunteers are carrying too much this month?"""
     return serving.serving_tiers(derive_star(spark, raw_dir, as_of))
 
 
 def serving_tiers_roster(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Everyone on a serving team by the month's shifts, including those with none."""
+    """How many team members are overloaded this month, and how many could help out?"""
     return serving.serving_tiers_roster(derive_star(spark, raw_dir, as_of))
 
 
 def serving_by_team(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Shifts and different volunteers per ministry, team and month."""
+    """On how many shoulders does each team's work rest?"""
     return serving.serving_by_team(derive_star(spark, raw_dir))
 
 
 def serving_by_team_with_second_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """`serving_by_team` including the shifts that only the second feed records."""
+    """How busy is each team once the second feed's shifts are counted too?"""
     return serving.serving_by_team(with_second_feed(derive_star(spark, raw_dir)))
 
 
 def celebration_by_kind(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Weekly check-ins per congregation, split into regulars, guests and volunteers."""
+    """Who fills a congregation's services: its regulars, guests or the people on duty?"""
     return celebration.celebration_by_kind(derive_star(spark, raw_dir))
 
 
 def celebration_by_congregation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Monthly check-ins and different attendees per congregation."""
+    """How many different people do a congregation's services reach in a month?"""
     return celebration.celebration_by_congregation(derive_star(spark, raw_dir))
 
 
 def celebration_wow(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each week's check-ins and their change from the week before."""
+    """Were the services fuller or emptier than a week earlier?"""
     return celebration.celebration_wow(derive_star(spark, raw_dir))
 
 
 def youth_attendance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Monthly check-ins and different attendees at each youth service."""
+    """Which youth services reach how many young people?"""
     return celebration.youth_attendance(derive_star(spark, raw_dir))
 
 
 def celebration_inperson_livestream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Check-ins, headcount and livestream viewers per service and day."""
+    """How large was a service's audience at the kiosk, in the room and online?"""
     return celebration.celebration_inperson_livestream(derive_star(spark, raw_dir))
 
 
 def assimilation_rate(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The share of each year's newcomers who finished the course and joined a cell group."""
+    """Do guests go on to become part of the church?"""
     return celebration.assimilation_rate(derive_star(spark, raw_dir, as_of))
 
 
 def training_engagement(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Each congregation's people at a class in the past year, against all cell-group members."""
+    """How many people have been to a class within the last year?"""
     return training.training_engagement(derive_star(spark, raw_dir, as_of))
 
 
 def leadership_track_completion(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The people who attended each leadership-track course."""
+    """How many future leaders has each course trained?"""
     return training.leadership_track_completion(derive_star(spark, raw_dir))
 
 
 def specialized_track_participation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The people enrolled in each specialized programme."""
+    """Which specialized programmes are in demand?"""
     return training.specialized_track_participation(derive_star(spark, raw_dir))
 
 
 def mcpp1_completion(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each congregation's people at the first mission course, against all cell-group members."""
+    """How far has the first mission course spread through the church?"""
     return mission.mcpp1_completion(derive_star(spark, raw_dir))
 
 
 def mcpp2_completion(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Each congregation's people at the second mission course, against all cell-group members."""
+    """How far has the second mission course spread through the church?"""
     return mission.mcpp2_completion(derive_star(spark, raw_dir))
 
 
 def course_completion_by_congregation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The share of each congregation's own active people who attended each mission course."""
+    """Allowing for their size, which congregations lead in mission training?"""
     return mission.course_completion_by_congregation(derive_star(spark, raw_dir))
 
 
 def mission_trip_participation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The people on each mission trip or initiative, per congregation."""
+    """Which congregations send people on which missions?"""
     return mission.mission_trip_participation(derive_star(spark, raw_dir))

@@ -14,7 +14,7 @@ def current_teams(responses: DataFrame) -> DataFrame:
 
 
 def serving_with_team(shifts: DataFrame, teams: DataFrame) -> DataFrame:
-    """The shift fact with each team's current name and ministry, so that a renamed team keeps its history.
+    """Shifts labelled as their team is called today, so that a renamed or moved team keeps its history.
 
     Where the team or one of the two values is unknown, the value written on the shift stands.
     """
