@@ -19,7 +19,9 @@ from flockhouse.operators.graphs import connected_components
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.skew import splittable_join
 from flockhouse.operators.tables import stack
-from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACTS
+from flockhouse.schema.model import Table
+from flockhouse.schema.raw import USERS
+from flockhouse.schema.star import DIM_MEMBER, FACT_CG_ATTENDANCE
 from flockhouse.session import cut_lineage
 from flockhouse.star.model import Star
 
@@ -58,22 +60,31 @@ def match_duplicate_people(star: Star) -> DataFrame:
 
 
 def without_duplicates(star: Star) -> Star:
-    """The star with each person under one `member_key`, so that any report counts them once."""
+    """The star with every pointer to a person leading to one `member_key`, so that reports count them once."""
     matches = cut_lineage(match_duplicate_people(star).select("member_key", "person_key"))
 
-    def by_person(rows: DataFrame) -> DataFrame:
-        person = F.coalesce("person_key", "member_key")
-        return rows.join(matches, "member_key", "left").withColumn("member_key", person).select(*rows.columns)
+    def by_person(rows: DataFrame, column: str) -> DataFrame:
+        matched = rows.join(matches.toDF(column, "person_key"), column, "left")
+        return matched.withColumn(column, F.coalesce("person_key", column)).select(*rows.columns)
 
-    merits = {
+    def merge(table: Table, rows: DataFrame) -> DataFrame:
+        if table == DIM_MEMBER:
+            registrations = by_person(rows.withColumns(_merits()), "member_key")
+            return best_per_key(registrations, table.key, _BEST_REGISTRATION).select(*rows.columns)
+        for field in table.fields:
+            if field.points_to in (USERS, DIM_MEMBER):
+                rows = by_person(rows, field.name)
+        return best_per_key(rows, table.key, _BEST_ATTENDANCE) if table == FACT_CG_ATTENDANCE else rows
+
+    return star.mapped(merge)
+
+
+def _merits() -> dict[str, Column]:
+    return {
         "is_active": F.col("user_status") == codes.ACTIVE,
         "has_congregation": F.col("congregation_key").isNotNull(),
         "registration": F.col("member_key"),
     }
-    members = best_per_key(by_person(star["dim_member"].withColumns(merits)), ["member_key"], _BEST_REGISTRATION)
-    facts = {fact.name: by_person(star[fact.name]) for fact in FACTS if "member_key" in fact.columns}
-    attendance = best_per_key(facts.pop(FACT_CG_ATTENDANCE.name), FACT_CG_ATTENDANCE.key, _BEST_ATTENDANCE)
-    return star.replacing(dim_member=members.drop(*merits), fact_cg_attendance=attendance, **facts)
 
 
 def _comparable(users: DataFrame, as_of: date) -> DataFrame:

@@ -8,6 +8,8 @@ from flockhouse.schema.model import Table
 from flockhouse.schema.raw import RAW_TABLES
 from flockhouse.sources.store import TableStore
 
+TableChange = Callable[[Table, DataFrame], DataFrame]
+
 
 def extract_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
@@ -50,6 +52,10 @@ class RawLayer:
             self._opened.setdefault(name, self._scan(RAW_TABLES[name]))
         return self._opened[name]
 
+    def mapped(self, change: TableChange) -> "RawLayer":
+        """The same layer with `change` applied to each table."""
+        return RawLayer(self.spark, lambda table: change(table, self[table.name]), self.location, self.release_no)
+
     def replacing(self, **tables: DataFrame) -> "RawLayer":
         """The same layer with other rows in some tables, such as one night's register lines."""
 

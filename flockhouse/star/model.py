@@ -15,7 +15,7 @@ from flockhouse.operators.loads import MONTH_PARTITION, STORAGE_COLUMNS, months_
 from flockhouse.operators.skew import splittable_join
 from flockhouse.schema.raw import RAW_TABLES
 from flockhouse.schema.star import STAR_TABLES
-from flockhouse.sources.raw import RawLayer
+from flockhouse.sources.raw import RawLayer, TableChange
 from flockhouse.sources.store import Release, TableStore
 from flockhouse.star import dimensions, facts, meetings
 
@@ -38,7 +38,7 @@ class Star:
         self.raw = raw
         self.as_of = as_of
         self.conventions = conventions
-        self.stored = stored
+        self._source = stored.scan if stored else self.build
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -57,18 +57,20 @@ class Star:
         return _BUILDS[name](self)
 
     def replacing(self, **tables: DataFrame) -> "Star":
-        """The same star with other rows in some tables, such as a fact merged with a second feed."""
-        star = Star(self.raw, self.as_of, self.conventions, self.stored)
-        star._opened = self._opened | tables
-        return star
+        """The same star with other rows in some tables."""
+        return self._view(self.raw, lambda name: tables[name] if name in tables else self._open(name))
+
+    def mapped(self, change: TableChange) -> "Star":
+        """The star with `change` applied to each of its tables and each raw table, as they come to be used."""
+        return self._view(self.raw.mapped(change), lambda name: change(STAR_TABLES[name], self._open(name)))
 
     def focused_on(self, wanted: DataFrame, key: Literal["member_key", "event_key"]) -> "Star":
         """A star whose attendance need only be complete for the people or the meetings in `wanted`.
 
         If the fact is still to be derived, all other register lines are dropped before the costly step of settling
-        their repeats. A stored fact is used as it is, so the caller must still make its own selection.
+        their repeats. Any other is used as it is, so the caller must still make its own selection.
         """
-        if self.stored or "fact_cg_attendance" in self._opened:
+        if self._source != self.build or "fact_cg_attendance" in self._opened:
             return self
         column = {"member_key": "att_user_key", "event_key": "att_event_key"}[key]
         lines = splittable_join(self.raw["raw_attendance"], wanted.select(key).toDF(column), column, "left_semi")
@@ -103,9 +105,14 @@ class Star:
             "conventions": asdict(self.conventions),
         }
 
+    def _view(self, raw: RawLayer, source: Callable[[str], DataFrame]) -> "Star":
+        star = Star(raw, self.as_of, self.conventions)
+        star._source = source
+        return star
+
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened.setdefault(name, self.stored.scan(name) if self.stored else self.build(name))
+            self._opened.setdefault(name, self._source(name))
         return self._opened[name]
 
 

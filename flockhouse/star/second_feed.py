@@ -125,7 +125,12 @@ def publish_merged(table: Table, merged: Screened, target: TableStore) -> Releas
 
 def with_second_feed(star: Star) -> Star:
     """The star with the feed merged into its attendance and shifts, for any report to run on."""
-    return star.replacing(
-        fact_cg_attendance=merged_attendance(star).accepted,
-        fact_serving=merged_shifts(star).accepted.withColumnRenamed("source_id", "serving_key"),
-    )
+
+    def merge(table: Table, rows: DataFrame) -> DataFrame:
+        if table == FACT_CG_ATTENDANCE:
+            return merged_attendance(star).accepted
+        if table == FACT_SERVING:
+            return merged_shifts(star).accepted.withColumnRenamed("source_id", "serving_key")
+        return rows
+
+    return star.mapped(merge)

@@ -4,6 +4,7 @@ import random
 
 from flockhouse.insights import duplicates, queries
 from flockhouse.reports.celebration import celebration_by_congregation
+from flockhouse.reports.serving import serving_roster_pct
 from tests.support import checkin, group, joining, line, meeting, person, values
 
 
@@ -85,6 +86,7 @@ def test_reports_count_a_twice_registered_person_once(spark, make_star):
         attendance=[line(1, 1, "0"), line(1, 2, "1")],
         checkin_events=[{"ce_name": "English"}],
         checkin_attendance=[checkin(1), checkin(2), checkin(None)],
+        serving_teams_membership=[{"stm_user_key": 2}],
     )
 
     merged = duplicates.without_duplicates(star)
@@ -92,4 +94,5 @@ def test_reports_count_a_twice_registered_person_once(spark, make_star):
 
     assert values(merged["fact_cg_attendance"], "member_key", "attended") == [(1, 1)]
     assert values(celebration_by_congregation(merged), "total_checkins", "unique_attendees") == [(3, 1)]
+    assert values(serving_roster_pct(merged)) == [("EN - English", 1, 1, 100.0)]
     assert values(ratio) == [("EN - English", 1, 0, 0, 1, 100.0, 0.0)]
