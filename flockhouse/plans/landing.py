@@ -3,12 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flockhouse.functions.logic import first_match
-from flockhouse.functions.measures import sums
 from flockhouse.operators.loads import replace_all
-from flockhouse.operators.tables import stack
+from flockhouse.operators.tables import seed_table
 from flockhouse.schema.model import Table
 from flockhouse.schema.raw import RAW_TABLES
 from flockhouse.session import in_parallel, temporary_setting
@@ -16,6 +13,7 @@ from flockhouse.sources.raw import RawLayer, extract_path, scan_extract
 from flockhouse.sources.store import Release, TableStore
 
 ACCOUNT = "landing_account"
+_ACCOUNT_SCHEMA = "table_name string, column_count int, row_count bigint, distinct_rows bigint, null_cells bigint"
 
 
 class LandingError(ValueError):
@@ -43,47 +41,33 @@ def land_raw_layer(source: RawLayer, target: TableStore) -> Release:
     Raises:
         LandingError: A required column holds a null, or a primary key is repeated.
     """
-    draft, tables = target.draft(), RAW_TABLES.values()
+    spark, draft = target.spark, target.draft()
 
-    def copy(table: Table) -> None:
+    def land(table: Table) -> tuple:
         replace_all(draft, table, source[table.name])
+        return _check_and_measure(draft.read(table.name), table)
 
     # Spark's default encoding would not tell other readers which timestamps have a zone.
-    with temporary_setting(target.spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        in_parallel(target.spark, *(partial(copy, table) for table in tables))
-    draft.replace(ACCOUNT, stack(_measure(draft.read(table.name), table) for table in tables))
-    problems = [row.problem for row in draft.read(ACCOUNT).where(F.col("problem").isNotNull()).collect()]
-    if problems:
-        raise LandingError(" ".join(sorted(problems)))
+    with temporary_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        account = in_parallel(spark, *(partial(land, table) for table in RAW_TABLES.values()))
+    draft.replace(ACCOUNT, seed_table(spark, account, _ACCOUNT_SCHEMA))
     return draft.publish()
 
 
 def landing_account(landed: Release) -> DataFrame:
     """Per landed table: its columns, rows, distinct rows and null cells, as measured on the stored copy."""
-    return landed.read(ACCOUNT).drop("problem")
+    return landed.read(ACCOUNT)
 
 
-def _measure(rows: DataFrame, table: Table) -> DataFrame:
-    """One row of the account, with the `problem` that bars the table, if any.
+def _check_and_measure(rows: DataFrame, table: Table) -> tuple:
+    """The table's row of the account. Rows with different primary keys differ, so only such a key is shuffled."""
+    row_count, *filled = rows.selectExpr("count(*)", *(f"count({name})" for name in table.columns)).first()
+    nulls = {name: row_count - count for name, count in zip(table.columns, filled, strict=True)}
+    for name in table.required_columns:
+        if nulls[name]:
+            raise LandingError(f"{table.name}.{name} holds a null in {nulls[name]} of {row_count} rows.")
 
-    Rows with different primary keys differ, so only the key is shuffled where a table has one.
-    """
-    identity = table.key if table.has_primary_key else table.columns
-    null_cells = sum(F.col(name).isNull().cast("int") for name in table.columns)
-    required = list(enumerate(table.required_columns))
-    first_gap = first_match((F.col(name).isNull(), position) for position, name in required)
-    problems = [(F.min("gap") == position, f"{table.name}.{name} holds a null.") for position, name in required]
-    if table.has_primary_key:
-        problems.append((F.max("row_count") > 1, f"{table.name} repeats a value of {', '.join(table.key)}."))
-    return (
-        rows.groupBy(*identity)
-        .agg(F.count("*").alias("row_count"), F.sum(null_cells).alias("null_cells"), F.min(first_gap).alias("gap"))
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(len(table.fields)).alias("column_count"),
-            *sums("row_count"),
-            F.count("*").alias("distinct_rows"),
-            *sums("null_cells"),
-            first_match(problems).alias("problem"),
-        )
-    )
+    distinct_rows = rows.select(*table.key if table.has_primary_key else table.columns).distinct().count()
+    if table.has_primary_key and distinct_rows < row_count:
+        raise LandingError(f"{table.name} repeats a value of {', '.join(table.key)}.")
+    return table.name, len(table.fields), row_count, distinct_rows, sum(nulls.values())

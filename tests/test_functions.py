@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from flockhouse.functions import dates
 from flockhouse.functions.measures import percentage
 from flockhouse.functions.text import fold_name, has_any_word, mentions_any, parse_integer
-from tests.support import utc
+from flockhouse.operators.tables import seed_table
+from tests.support import utc, values
 
 
 @pytest.fixture
@@ -50,6 +51,12 @@ def test_adding_months_stops_at_the_end_of_a_shorter_month():
     assert dates.add_months(date(2025, 12, 31), 2) == date(2026, 2, 28)
 
 
+def test_seed_rows_may_mix_small_and_large_numbers_and_nulls(spark):
+    rows = [(None, 1), ("a", 2**40)]
+
+    assert values(seed_table(spark, rows, "name string, row_count bigint")) == rows
+
+
 def test_percentages_round_like_exact_arithmetic(spark):
     pairs = spark.range(200 * 400).select((F.col("id") % 200 - 50).alias("part"), F.expr("id div 200").alias("whole"))
 
