@@ -22,12 +22,12 @@ def partition_if_even(rows: DataFrame, key: str) -> DataFrame:
     return keyed.repartition(key) if is_even else keyed
 
 
-def splittable_join(rows: DataFrame, per_key: DataFrame, key: str, how: str) -> DataFrame:
+def splittable_join(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str) -> DataFrame:
     """Join `rows` to a table with one row per key, in a shape that lets Spark split a hot key over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and no later step
     relies on the join's partitioning. It would leave a join alone that follows an aggregation by the same key, or
     precedes one. Swapping the key for a copy hides both connections from the planner.
     """
-    copy = F.greatest(key, key)
-    return rows.join(per_key.withColumn(key, copy), key, how).withColumn(key, copy)
+    copies = {name: F.greatest(name, name) for name in ([key] if isinstance(key, str) else key)}
+    return rows.join(per_key.withColumns(copies), key, how).withColumns(copies)
