@@ -31,9 +31,12 @@ def version() -> Column:
 
 
 def joined_to_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each row of `docs` as the struct `row`, beside its `text` and the one row that `findings` may have for it."""
+    """Each row of `docs` as the struct `row`, beside its `text` and the one row that `findings` may have for it.
+
+    Findings grow with the corpus and expand a lot when read, so they are never broadcast. Nor are the texts sorted.
+    """
     wrapped = docs.select(F.struct("*").alias("row"), "doc_id", version())
-    return wrapped.join(findings, DOCUMENT, "left").withColumn("text", F.col("row.text"))
+    return wrapped.join(findings.hint("shuffle_hash"), DOCUMENT, "left").withColumn("text", F.col("row.text"))
 
 
 def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
