@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from flockhouse.session import scratch_folder, temporary_setting
 
 # What tells documents apart even where an id was used twice. See `version`.
 DOCUMENT = ["doc_id", "version"]
-# A hash table of this many ids takes about 40 MB.
-MOST_BROADCAST_IDS = 1_000_000
+# A hash table of this many 64-bit keys takes about 50 MB.
+MOST_BROADCAST_KEYS = 1_000_000
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -41,14 +42,15 @@ def joined_to_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns in the struct `row`, where `added` replaces those of the same name and follows the others."""
-    columns = {name.lower(): F.col("row").getField(name).alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(columns | {name: column.alias(name) for name, column in added.items()}).values())
+    # In two steps, or a lambda in `added` would take a name to mean the unwrapped column that has it too.
+    both = rows.select("row", F.struct(*(column.alias(name) for name, column in added.items())).alias("added"))
+    fields = {name.lower(): (part.name, name) for part in both.schema for name in part.dataType.names}
+    return both.select(*(F.col(part)[name].alias(name) for part, name in fields.values()))
 
 
-def by_id(docs: DataFrame, stored_ids: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join on `doc_id`. If a count shows that the ids are few, the texts are not shuffled for it."""
-    ids = stored_ids.select("doc_id")
-    return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids, "doc_id", how)
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of keys for broadcast if a count shows it small, which spares the texts a shuffle."""
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -67,8 +69,8 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
 
 
 @contextmanager
@@ -85,3 +87,9 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system on which Spark itself would find `location`, and the path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flockhouse.llm.arrays import run_offsets, slices
-from flockhouse.llm.tables import whole_text
+from flockhouse.llm.tables import hadoop_path, whole_text
 from flockhouse.session import scratch_folder
 
 # Work arrays are some tens of times the size of the text they are made from.
@@ -34,8 +34,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark, 'library')}.zip")
-    stream = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(path, False)
+    file_system, path = hadoop_path(spark, f"{scratch_folder(spark, 'library')}.zip")
+    stream = file_system.create(path, False)
     try:
         stream.write(content.getvalue())
     finally:
