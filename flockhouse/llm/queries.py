@@ -1,29 +1,123 @@
-"""Each corpus operator with its production settings, as a function of a session and the folder that holds the tables."""
+"""Each corpus operator with its production settings, as a function of a session and the folder of the tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockhouse.llm import line_dedup, packing, token_files
+from flockhouse.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    secret_scan,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
+from flockhouse.llm.minhash import Similarity
 from flockhouse.llm.tables import read_table
 from flockhouse.session import scratch_folder
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a tenth of its characters edited, and where."""
+    docs = read_table(spark, folder, "documents")
+    found = decontamination.find_items(docs, read_table(spark, folder, "benchmark"))
+    matches = F.sort_array(F.collect_set(F.struct("item_id", "distance", "start", "end")))
+    rows = docs.select("doc_id").join(found.groupBy("doc_id").agg(matches.alias("matches")), "doc_id", "left")
+    return rows.select(
+        "doc_id",
+        F.col("matches").isNotNull().alias("contaminated"),
+        F.coalesce(F.array_size("matches"), F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("matches", F.array()).alias("matches"),
+    )
+
+
 def winnowed_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its runs of three or more lines that occurred earlier in the corpus."""
-    return line_dedup.delete_repeated_runs(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return line_dedup.delete_repeated_runs(_texts(spark, folder))
+
+
+def multi_index_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest inner products."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def trigram_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of each document's secrets, with counts and a digest of those that the base rules find."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secret_scan.find_secrets(_texts(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near-duplicates, where a link needs 80% of the word pairs in common."""
+    return near_dedup.near_duplicate_groups(_texts(spark, folder), Similarity(shingle_words=2))
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return packing.pack(_with_checksum(packing.cut_into_pieces(read_table(spark, folder, "documents"))))
+    return packing.pack(_with_checksum(packing.cut_into_pieces(_texts(spark, folder))))
+
+
+def viterbi_language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and language spans, from a model that never saw the `held_out` quarter."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
+    model = language_id.train_languages(docs.where(~F.col("held_out")))
+    return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
 def flat_token_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the corpus as token files, and report from them each document's start, length and checksum."""
     target = target or scratch_folder(spark, "tokens")
-    token_files.write_token_files(read_table(spark, folder, "documents"), target)
+    token_files.write_token_files(_texts(spark, folder), target)
     return _with_checksum(token_files.read_token_files(spark, target))
 
 
+def string_kernel_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the `held_out` third."""
+    docs, held_out = _texts(spark, folder), _fold(3) == 1
+    model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's bytes lie in 200-byte strings that occur twice, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return suffix_dedup.remove_repeats(_texts(spark, folder)).select(
+        "doc_id",
+        (F.length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
