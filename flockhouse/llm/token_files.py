@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flockhouse.llm.arrays import binaries, flat_bytes, run_offsets
-from flockhouse.llm.tables import shuffle_partitions, stored
-from flockhouse.llm.tokens import END_ID, ID_TYPE, token_ids, tokenizer_definition
-from flockhouse.llm.workers import ship_library
+from flockhouse.llm.tables import shuffle_partitions, stored, whole_text
+from flockhouse.llm.tokens import END_ID, ID_TYPE, Encoder, tokenizer_definition
+from flockhouse.llm.workers import ArrayFunction, ship_library, text_function
 from flockhouse.sources.files import Folder
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("end", "<u8"), ("has_id", "?")], align=True)
@@ -42,16 +42,13 @@ def write_token_files(
     row is written: null ids come first, and rows that share an id are ordered by text. The folder must not hold a
     manifest yet, and PyArrow must reach it from every executor. `shards` defaults to the shuffle partitions.
     """
-    spark = docs.sparkSession
-    root = Folder(spark, folder).root
-    largest_id = max(end_id, *Tokenizer.from_str(tokenizer_definition(tokenizer_path)).get_vocab().values())
-    ordered = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = ordered.repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
-    encoded = ordered.sortWithinPartitions("doc_id", "text").select(
-        "doc_id", token_ids(spark, tokenizer_path, end_id).alias("ids")
-    )
-    written = encoded.mapInArrow(
-        partial(_write_shard, root, 2 if largest_id < 1 << 16 else 4),
+    spark, definition = docs.sparkSession, tokenizer_definition(tokenizer_path)
+    root, encode = Folder(spark, folder).root, text_function(spark, partial(Encoder, definition, end_id))
+    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    in_ranges = texts.repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
+    written = in_ranges.sortWithinPartitions("doc_id", "text").mapInArrow(
+        partial(_write_shard, root, encode, 2 if largest_id < 1 << 16 else 4),
         "shard long, name string, id_bytes long, n_documents long, n_tokens long",
     )
     up_to_shard = Window.orderBy("shard")
@@ -91,7 +88,9 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
-def _write_shard(root: str, id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    root: str, encode: ArrayFunction, id_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     batches = filter(len, batches)
     if (first := next(batches, None)) is None:
         return
@@ -104,7 +103,7 @@ def _write_shard(root: str, id_bytes: int, batches: Iterator[pa.RecordBatch]) ->
         file_system.open_output_stream(f"{path}/{name}.idx") as index_file,
     ):
         for batch in chain([first], batches):
-            ids, offsets = flat_bytes(batch["ids"])
+            ids, offsets = flat_bytes(encode(batch["text"]))
             index = np.zeros(len(batch), INDEX_ENTRY)
             index["doc_id"] = batch["doc_id"].fill_null(0)
             index["end"] = n_tokens + offsets[1:] // ID_TYPE.itemsize

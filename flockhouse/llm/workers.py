@@ -44,8 +44,8 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def per_text(spark: SparkSession, prepare: Callable[[], ArrayFunction], result_type: str) -> Column:
-    """A column computed from `text`, a slice of whole texts at a time, by the function that `prepare` returns.
+def text_function(spark: SparkSession, prepare: Callable[[], ArrayFunction]) -> ArrayFunction:
+    """For use in tasks: applies the function that `prepare` returns to texts, a slice of whole texts at a time.
 
     A worker keeps its latest function from task to task, so models load once and what they remember carries over.
     """
@@ -56,8 +56,13 @@ def per_text(spark: SparkSession, prepare: Callable[[], ArrayFunction], result_t
         function = _prepared(key, prepare)
         return pa.concat_arrays([function(part.cast(pa.string())) for part in slices(texts, SLICE_BYTES)])
 
+    return compute
+
+
+def per_text(spark: SparkSession, prepare: Callable[[], ArrayFunction], result_type: str) -> Column:
+    """A column that a `text_function` computes from `text`."""
     # The result is deterministic, but the mark keeps Spark from computing it again for each use.
-    return F.arrow_udf(compute, result_type).asNondeterministic()(whole_text())
+    return F.arrow_udf(text_function(spark, prepare), result_type).asNondeterministic()(whole_text())
 
 
 def _prepared(key: str, prepare: Callable[[], ArrayFunction]) -> ArrayFunction:
