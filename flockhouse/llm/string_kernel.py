@@ -6,7 +6,7 @@ word then has a number of features that is linear in its length, and they can be
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,29 +20,38 @@ MOST_GAPS = 2
 DECAY = 0.5
 FEATURE_BITS = 22
 FEATURES = 1 << FEATURE_BITS
-BYTES_PER_STEP = 1 << 15
+BYTES_PER_STEP = 1 << 14
 
 # Which letters, counted from its first, each kind of subsequence takes.
 SHAPES = [(0, *rest) for length in LENGTHS for rest in combinations(range(1, length + MOST_GAPS), length - 1)]
 
 
 class Spelling:
-    """Words between boundary marks, laid out so that the subsequences from all positions are hashed at once."""
+    """Words between boundary marks, laid out so that the subsequences from all positions are hashed at once.
+
+    Attributes:
+        words, room: For each position, its word and the characters from there to the word's end.
+    """
 
     def __init__(self, words: pa.Array):
         codes, self.offsets = code_points(pc.binary_join_element_wise("^", words, "$", ""))
         self.words = owners(self.offsets)
-        self._room = self.offsets[1:][self.words] - np.arange(len(codes))
-        padded = np.pad(codes, (0, max(LENGTHS) + MOST_GAPS)).astype(np.uint64)
-        self._as_letter = [(scrambled(padded * 8 + np.uint64(n)) % FEATURES).astype(np.intp) for n in range(max(LENGTHS))]
+        self.room = self.offsets[1:][self.words] - np.arange(len(codes))
+        hashes = scrambled(np.pad(codes, (0, max(LENGTHS) + MOST_GAPS)).astype(np.uint64)).view(np.int64)
+        # A letter contributes other bits of its hash in each place of a subsequence.
+        self._by_place = [(hashes >> (10 * place)) & (FEATURES - 1) for place in range(max(LENGTHS))]
+        self._features = {(): np.zeros(len(codes), np.int64)}
+
+    def features(self, shape: tuple[int, ...]) -> np.ndarray:
+        """The subsequence of this shape that starts at each position, even if it runs past the end of the word."""
+        if shape not in self._features:
+            last_letters = self._by_place[len(shape) - 1][shape[-1] : shape[-1] + len(self.room)]
+            self._features[shape] = self.features(shape[:-1]) ^ last_letters
+        return self._features[shape]
 
     def subsequences(self, shapes: list[tuple[int, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For each shape: the feature that starts at each position, whether it ends within the word, and its gaps."""
-        for shape in shapes:
-            features = self._as_letter[0][: len(self._room)].copy()
-            for hashes, offset in zip(self._as_letter[1:], shape[1:]):
-                features ^= hashes[offset : offset + len(features)]
-            yield features, self._room > shape[-1], shape[-1] + 1 - len(shape)
+        """For each shape: its `features`, which of them end within their word, and its number of gaps."""
+        return ((self.features(shape), self.room > shape[-1], shape[-1] + 1 - len(shape)) for shape in shapes)
 
 
 class Features(NamedTuple):
@@ -77,7 +86,7 @@ class Landmarks:
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel between each word (row) and each landmark."""
-        return np.vstack([self._kernel(part) for part in slices(words, BYTES_PER_STEP // 16)])
+        return np.vstack([self._kernel(part) for part in slices(words, BYTES_PER_STEP // 8)])
 
     def coordinates(self, words: pa.Array) -> np.ndarray:
         return self.kernel(words) @ self._whitening
@@ -117,10 +126,11 @@ def responses(weights: np.ndarray, words: pa.Array, floor: float) -> np.ndarray:
 def _upper_bounds(weights: np.ndarray, words: pa.Array) -> np.ndarray:
     spelling = Spelling(words)
     products, squares = np.zeros((2, len(spelling.words)), np.float32)
-    for features, fits, gaps in spelling.subsequences(SHAPES):
-        values = fits * np.float32(DECAY**gaps)
-        products += weights.take(features) * values
-        squares += values * values
+    for length, gaps in product(LENGTHS, range(MOST_GAPS + 1)):
+        shapes = [shape for shape in SHAPES if (len(shape), shape[-1] + 1) == (length, length + gaps)]
+        values = (spelling.room >= length + gaps) * np.float32(DECAY**gaps)
+        products += values * sum(weights.take(spelling.features(shape)) for shape in shapes)
+        squares += values * values * len(shapes)
     products, squares = (np.add.reduceat(each, spelling.offsets[:-1], dtype=float) for each in (products, squares))
     return products / np.sqrt(np.maximum(squares, 1))
 

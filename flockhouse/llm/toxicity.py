@@ -23,7 +23,7 @@ THRESHOLD = 0.7
 # The margin of a word that resembles no landmark, and the one below which words are not told apart.
 BIAS, CLEAN_MARGIN = -1.25, -1.0
 COST = 30.0
-PASSES = 5
+PASSES = 4
 NEGATIVES_PER_PASS = 800
 SENTENCES_PER_DOCUMENT = 8
 
@@ -136,9 +136,10 @@ def fit_sentences(sentences: pa.Array, is_toxic: np.ndarray, landmarks: int) ->
         witnesses, counts = _commonest_first(suspects.filter((_ranks(suspicion, bags) == 0) & (suspicion > 0)))
         if not len(witnesses):
             break
-        margins = _margins(weights, clean)
-        worst = np.argsort(-margins, kind="stable")[:NEGATIVES_PER_PASS]
-        hard = np.union1d(hard, worst[margins[worst] > CLEAN_MARGIN])
+        if weights.any():
+            margins = _margins(weights, clean)
+            worst = np.argsort(-margins, kind="stable")[:NEGATIVES_PER_PASS]
+            hard = np.union1d(hard, worst[margins[worst] > CLEAN_MARGIN])
         positives = witnesses[: landmarks // 2]
         closeness = Landmarks(positives).kernel(clean.take(hard)).max(axis=1)
         closest = hard[np.argsort(-closeness, kind="stable")[: landmarks - len(positives)]]
