@@ -57,7 +57,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a compact table, by default a new one in the shared folder."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "step")
-    with releasing_shuffles(spark):
+    # A Python worker holds several copies of the batch that it is given and of its result.
+    with releasing_shuffles(spark), temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
