@@ -68,11 +68,16 @@ def shred(responses: DataFrame, attributes: Mapping[str, Reader] = ATTRIBUTES) -
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses that have no data array, such as error bodies, each with its `reject_reason`."""
-    reason = F.when(F.col("envelope.is_json"), "no data array").otherwise("not JSON")
+    reason = F.when(F.col("is_json"), "no data array").otherwise("not JSON")
     unreadable = _with_records(responses, ATTRIBUTES).where(F.col("records").isNull())
     return unreadable.select("pj_no", "pj_datetime", "pj_json", reason.alias("reject_reason"))
 
 
+def with_record_count(responses: DataFrame) -> DataFrame:
+    """Add `record_count`: the length of the response's data array, or null if it has none."""
+    return _with_records(responses, ()).select(*responses.columns, F.array_size("records").alias("record_count"))
+
+
 def records_of(responses: DataFrame, record_types: Sequence[str]) -> DataFrame:
     """The rows of `shred` that have one of the types. Responses that cannot hold one are not parsed."""
     # JSON may spell any letter of a type's name as a \u escape.
@@ -92,11 +97,27 @@ def _record_shape(attributes: Iterable[str]) -> str:
 
 
 def _with_records(responses: DataFrame, attributes: Iterable[str]) -> DataFrame:
-    """Add `records`: the response's data array, or null if it has none."""
-    shape = f"struct<body: struct<data: array<{_record_shape(attributes)}>>, is_json: boolean>"
-    # Spark's parsers stop at the end of the first value. They reach the flag after the body only if the whole
-    # body is JSON. The second parser is for bodies that repeat a member, which the first one refuses.
-    text = F.concat(F.lit('{"body":'), "pj_json", F.lit(',"is_json":true}'))
-    envelope = F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", shape), F.from_json(text, shape, _STRICT_JSON))
-    records = F.when(F.col("envelope.is_json"), F.col("envelope.body.data"))
-    return with_costly_column(responses, "envelope", envelope).withColumn("records", records)
+    """Add whether the body `is_json`, and `records`: its data array, or null if it has none.
+
+    Spark's parsers stop at the end of the first value and ignore the rest. The body is therefore parsed as the start
+    of an array that goes on with the body's own hash. That comes second only if the body is exactly one value.
+    """
+    shape, parsed, seal = _record_shape(attributes), F.col("parsed"), F.xxhash64("pj_json").cast("string")
+    sealed = F.concat(F.lit("["), "pj_json", F.lit(","), seal, F.lit("]"))
+    # The variant parser refuses an object that repeats a member, so such bodies take a slower way.
+    second = F.when(parsed.isNull(), F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1))
+    is_json = second.otherwise(F.try_variant_get(parsed, "$[1]", "string")) == seal
+    records = F.when(parsed.isNull(), _records_one_by_one(shape))
+    records = records.otherwise(F.try_variant_get(parsed, "$[0].data", f"array<{shape}>"))
+    judged = with_costly_column(responses, "parsed", F.try_parse_json(sealed)).withColumn("is_json", is_json)
+    return with_costly_column(judged, "records", F.when(F.col("is_json"), records))
+
+
+def _records_one_by_one(shape: str) -> Column:
+    def record(element: Column, index: Column) -> Column:
+        # An element that is a string comes without its quotes, and could pass for an object.
+        paths = (F.format_string(f"$.data[%d].{member}", index) for member in ("type", "id", "attributes"))
+        member = F.coalesce(*(F.call_function("get_json_object", F.col("pj_json"), path) for path in paths))
+        return F.when(member.isNotNull(), F.from_json(element, shape, _STRICT_JSON))
+
+    return F.transform(F.from_json("pj_json", "data array<string>", _STRICT_JSON)["data"], record)
