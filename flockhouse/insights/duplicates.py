@@ -101,6 +101,7 @@ def _comparable(users: DataFrame, as_of: date) -> DataFrame:
         fold_name("user_nickname").alias("nickname"),
         fold_name("user_gender").alias("gender"),
         F.col("user_child").alias("is_child"),
+        leading_date_key("user_created_at").alias("registered"),
     ).where(F.col("first") != "")
 
 
@@ -134,14 +135,17 @@ def _surname_typo(born: DataFrame) -> DataFrame:
 def _shared_group(people: DataFrame, memberships: DataFrame) -> DataFrame:
     """For someone without a birthdate: a namesake of the same gender and generation in one of their groups.
 
-    A name that is known under two birthdates is too common for this, and could tie two people together.
+    A name that is known under two birthdates is too common for this, and could tie two people together. Namesakes
+    who were registered on the same day are taken for members of one household.
     """
     birth_key = F.col("birth_key")
     is_rare = F.bool_or(birth_key.isNull()) & F.min(birth_key).eqNullSafe(F.max(birth_key))
     namesakes = _link(people, SHARED_GROUP, ["first", "last", "gender", "is_child"], is_rare)
     joinings = memberships.select(F.col("member_user_key").alias("member_key"), "member_grp_key").dropna().distinct()
     in_groups = namesakes.withColumnRenamed("lowest", "name_id").join(joinings, "member_key")
-    return _link(in_groups, SHARED_GROUP, ["name_id", "member_grp_key"], is_convincing=F.lit(True))
+    dated = in_groups.join(people.select("member_key", "registered"), "member_key")
+    came_separately = F.count_distinct("registered") == F.count("registered")
+    return _link(dated, SHARED_GROUP, ["name_id", "member_grp_key"], came_separately)
 
 
 def _link(people: DataFrame, rule: str, key: list[Column | str], is_convincing: Column) -> DataFrame:

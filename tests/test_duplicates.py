@@ -68,6 +68,17 @@ def test_planted_duplicates_are_found_among_the_sample_people(spark, sample_dir,
     assert len(new_matches) >= 0.98 * len(copies)
 
 
+def test_planted_copies_without_a_birthdate_match_unless_they_came_with_the_household(make_star):
+    originals = [registration(n, f"Name{n}", "Tan", "1980-01-01", created_at="2022-05-01T09:00:00Z") for n in range(40)]
+    days = ["2022-05-01T09:05:00Z", "2024-02-02T10:00:00Z"]
+    copies = [registration(100 + n, f"NAME{n}", "Tan", None, created_at=days[n % 2]) for n in range(40)]
+    joinings = [joining(user["user_id"], user["user_id"] % 10) for user in originals + copies]
+
+    found = duplicates.match_duplicate_people(make_star(users=originals + copies, group_membership=joinings))
+
+    assert values(found.where("member_key >= 100"), "person_key") == list(range(1, 40, 2))
+
+
 def test_a_crowd_of_identical_registrations_forms_one_person(make_star):
     star = make_star(users=[registration(number, "Test", "User", "2000-01-01") for number in range(5000)])
 
