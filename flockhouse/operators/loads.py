@@ -7,13 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.functions.dates import key_of, key_year, key_year_month
+from flockhouse.operators.slices import digest, slice_of, within
 from flockhouse.operators.tables import conform
 from flockhouse.schema.model import Table
+from flockhouse.session import cut_lineage
 from flockhouse.sources.store import Draft, Partitioning, Release
 
 YEAR_PARTITION = "date_year"
 MONTH_PARTITION = "date_month"
-STORAGE_COLUMNS = (YEAR_PARTITION, MONTH_PARTITION, "load_no")
+SYNC_PARTITION = "sync_month"
+STORAGE_COLUMNS = (YEAR_PARTITION, MONTH_PARTITION, SYNC_PARTITION, "load_no")
+NO_MONTH = "other"
+_INDEXED_MARK = "months_indexed_before_release"
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -33,6 +38,11 @@ def changes_name(table: Table) -> str:
     return f"{table.name}_changes"
 
 
+def months_name(table: Table) -> str:
+    """The table that says in which months `table` has rows of each slice of its first key column."""
+    return f"{table.name}_months"
+
+
 def create_if_missing(draft: Draft, table: Table) -> None:
     draft.create_if_missing(table.name, table.schema, _partitioning(table))
 
@@ -41,16 +51,42 @@ def replace_all(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.replace(table.name, conform(rows, table.schema), _partitioning(table))
 
 
-def append_new(draft: Draft, table: Table, rows: DataFrame, among: Column | None = None) -> None:
+def append_new(draft: Draft, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
     """Add the rows whose key is not stored yet. Stored rows never change, so repeating a load adds nothing.
 
     Args:
         rows: At most one row per key.
-        among: A filter that every stored row with one of the keys passes, such as `key_span`.
+        among: For a small delivery, the stored rows that could have one of its keys, such as `stored_near` gives.
     """
-    if table.name in draft:
-        rows = rows.join(draft.read(table.name, among), list(table.key), "left_anti")
-    _append(draft, table, rows)
+    if among is not None:
+        _append(draft, table, rows.join(among, list(table.key), "left_anti"))
+    else:
+        _append(draft, table, not_stored(draft, table, rows))
+
+
+def not_stored(release: Release, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose key a table lacks, where it has most of them. Only slices whose keys differ are shuffled."""
+    if table.name not in release:
+        return rows
+    stored, key = release.read(table.name), table.key[0]
+    offered, held = (side.groupBy(slice_of(key)).agg(digest(*table.key)) for side in (rows, stored))
+    changed = cut_lineage(offered.join(held, ["slice", "digest"], "left_anti"))
+    return within(rows, key, changed).join(within(stored, key, changed), list(table.key), "left_anti")
+
+
+def stored_near(draft: Draft, table: Table, slices: DataFrame) -> DataFrame:
+    """The `scan_files` of a dated table's rows whose first key column lies in one of the `slices`.
+
+    Only months that hold such a row are read. They come from a small index of what is stored, which this brings up
+    to date, and not from the source, where a date may have changed since its row was loaded.
+    """
+    create_if_missing(draft, table)
+    key, index, indexed = table.key[0], months_name(table), draft.mark(table.name, _INDEXED_MARK)
+    places = draft.scan(table.name, written_since=int(indexed or 0)).select(slice_of(key), MONTH_PARTITION)
+    draft.replace(index, (places.union(draft.read(index)) if indexed else places).distinct())
+    draft.set_mark(table.name, _INDEXED_MARK, str(draft.number))
+    months = draft.read(index).join(slices, "slice", "left_semi").agg(F.collect_set(MONTH_PARTITION)).first()[0]
+    return within(draft.scan_files(table.name).where(F.col(MONTH_PARTITION).isin(months)), key, slices)
 
 
 def differs(incoming: Column, stored: Column) -> Column:
@@ -58,18 +94,20 @@ def differs(incoming: Column, stored: Column) -> Column:
 
 
 def upsert(
-    draft: Draft, table: Table, rows: DataFrame, replaces: ReplacementRule = differs, among: Column | None = None
+    draft: Draft, table: Table, rows: DataFrame, replaces: ReplacementRule = differs, among: DataFrame | None = None
 ) -> None:
     """Add rows with new keys, and overwrite the stored rows that `replaces` gives up. Nothing is deleted.
 
-    Of a dated table only the months that hold an overwritten row are written again. `rows` and `among` are as
-    in `append_new`.
+    Only the files that hold an overwritten row are written again. `rows` and `among` are as in `append_new`.
     """
     create_if_missing(draft, table)
-    draft.replace(changes_name(table), _changes(table, rows, draft.read(table.name, among), replaces))
+    stored = draft.scan_files(table.name) if among is None else among
+    draft.replace(changes_name(table), _changes(table, rows, stored, replaces))
     changes = draft.read(changes_name(table))
-    unaffected = _withdraw_overwritten(draft, table, changes.where(F.col("action") == UPDATED))
-    _append(draft, table, unaffected.unionByName(changes.select(*table.columns)))
+    changed_rows, files = changes.agg(F.count("*"), F.collect_set("file")).first()
+    if changed_rows:
+        neighbours = draft.leave_out_files(table.name, files).join(changes, list(table.key), "left_anti")
+        _append(draft, table, neighbours.select(*table.columns).union(changes.select(*table.columns)))
 
 
 def read_with_action(release: Release, table: Table) -> DataFrame:
@@ -84,6 +122,12 @@ def months_between(first: date, last: date) -> Column:
     return F.col(MONTH_PARTITION).between(key_of(first) // 100, key_of(last) // 100)
 
 
+def sync_month(synced: str) -> Column:
+    """The yyyy-MM that a sync date starts with. All missing and malformed dates share one other value."""
+    month = F.substring(synced, 1, 7)
+    return F.when(month.rlike(r"^20\d\d-[01]\d"), month).otherwise(NO_MONTH)
+
+
 def key_span(rows: DataFrame, source_column: str, stored_column: str) -> Column:
     """A filter for stored ids between the lowest and highest in `rows`.
 
@@ -94,38 +138,24 @@ def key_span(rows: DataFrame, source_column: str, stored_column: str) -> Column:
 
 
 def _changes(table: Table, rows: DataFrame, stored: DataFrame, replaces: ReplacementRule) -> DataFrame:
-    """The incoming rows that take effect, with their `action` and the `previous` row that they overwrite."""
-
-    def packed(side: DataFrame, name: str) -> DataFrame:
-        return side.select(*table.key, F.struct(*table.columns).alias(name))
-
-    is_new = F.col("previous").isNull()
+    """The incoming rows that take effect, with their `action`, and the `previous` row and `file` that they replace."""
+    whole, is_new = F.struct(*table.columns), F.col("previous").isNull()
     return (
-        packed(rows, "incoming")
-        .join(packed(stored, "previous"), list(table.key), "left")
+        rows.select(*table.key, whole.alias("incoming"))
+        .join(stored.select(*table.key, whole.alias("previous"), "stored_in"), list(table.key), "left")
         .where(is_new | replaces(F.col("incoming"), F.col("previous")))
-        .select("incoming.*", F.when(is_new, INSERTED).otherwise(UPDATED).alias("action"), "previous")
+        .select("incoming.*", F.when(is_new, INSERTED).otherwise(UPDATED).alias("action"), "previous", "stored_in")
+        .withColumnRenamed("stored_in", "file")
     )
 
 
-def _withdraw_overwritten(draft: Draft, table: Table, updates: DataFrame) -> DataFrame:
-    """Take the folders that hold an overwritten row out of the draft, and return their other rows."""
-    if table.dated_by:
-        months = updates.agg(F.collect_set(key_year_month(f"previous.{table.dated_by}"))).first()[0]
-        withdrawn = draft.read(table.name, F.col(MONTH_PARTITION).isin(months))
-        if months:
-            draft.leave_out_partitions(table.name, months)
-    else:
-        withdrawn = draft.read(table.name)
-        draft.leave_out(table.name)
-    return withdrawn.join(updates, list(table.key), "left_anti")
-
-
 def _append(draft: Draft, table: Table, rows: DataFrame) -> None:
     draft.append(table.name, conform(rows, table.schema), _partitioning(table))
 
 
 def _partitioning(table: Table) -> Partitioning:
+    if table.synced_by:
+        return {SYNC_PARTITION: sync_month(table.synced_by)}
     if table.dated_by is None:
         return {}
     return {YEAR_PARTITION: key_year(table.dated_by), MONTH_PARTITION: key_year_month(table.dated_by)}

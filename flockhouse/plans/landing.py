@@ -8,7 +8,7 @@ from flockhouse.operators.loads import replace_all
 from flockhouse.operators.tables import seed_table
 from flockhouse.schema.model import Table
 from flockhouse.schema.raw import RAW_TABLES
-from flockhouse.session import in_parallel, temporary_setting
+from flockhouse.session import in_parallel, moved_to, session_with
 from flockhouse.sources.raw import RawLayer, extract_path, scan_extract
 from flockhouse.sources.store import Release, TableStore
 
@@ -42,14 +42,14 @@ def land_raw_layer(source: RawLayer, target: TableStore) -> Release:
         LandingError: A required column holds a null, or a primary key is repeated.
     """
     spark, draft = target.spark, target.draft()
+    # Spark's default encoding would not tell other readers which timestamps have a zone.
+    writing = session_with(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
     def land(table: Table) -> tuple:
-        replace_all(draft, table, source[table.name])
+        replace_all(draft, table, moved_to(writing, source[table.name]))
         return _check_and_measure(draft.read(table.name), table)
 
-    # Spark's default encoding would not tell other readers which timestamps have a zone.
-    with temporary_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        account = in_parallel(spark, *(partial(land, table) for table in RAW_TABLES.values()))
+    account = in_parallel(spark, *(partial(land, table) for table in RAW_TABLES.values()))
     draft.replace(ACCOUNT, seed_table(spark, account, _ACCOUNT_SCHEMA))
     return draft.publish()
 

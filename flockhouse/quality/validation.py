@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from flockhouse import codes
 from flockhouse.functions.congregations import congregation_label
-from flockhouse.functions.measures import total
+from flockhouse.functions.measures import sums, total
 from flockhouse.operators.orphans import count_orphans
 from flockhouse.operators.rejects import is_faultless
+from flockhouse.operators.slices import slice_of
 from flockhouse.operators.tables import count_rows
 from flockhouse.reports.common import active_people
 from flockhouse.schema import star as tables
-from flockhouse.star.meetings import by_meeting, line_faults
+from flockhouse.session import cut_lineage
+from flockhouse.sources.store import Draft
+from flockhouse.star.attendance_loads import LEDGER, changed_slices, lines_and_meetings
+from flockhouse.star.meetings import line_faults
 from flockhouse.star.model import Star
 
+RAW_LINES = "raw CG attendance records"
+ACCOUNTS = "attendance_accounts"
+
 CHECKED_KEYS = {
     tables.FACT_CG_ATTENDANCE: ("date_key", "member_key", "cg_key"),
     tables.FACT_DECISIONS: ("member_key",),
@@ -60,29 +67,56 @@ def validate_congregation_distribution(star: Star) -> DataFrame:
     return counts.orderBy(F.desc("member_count"), F.asc_nulls_last("congregation_label"))
 
 
-def validate_attendance_reconciliation(star: Star) -> DataFrame:
+def validate_attendance_reconciliation(star: Star, accounts: DataFrame | None = None) -> DataFrame:
     """Account for every raw line of a cell-group register: it is in the fact, rejected, or superseded.
 
     The last two are counted from the raw layer alone, so the four figures add up only if the fact is complete.
+
+    Args:
+        accounts: The `line_accounts` of the whole raw layer, if they are at hand.
     """
-    is_usable = is_faultless(line_faults())
-    pairs = (
-        by_meeting(star.raw["raw_attendance"])
-        .groupBy(F.col("att_event_key").alias("event_key"), "att_user_key")
-        .agg(F.count("*").alias("lines"), F.count_if(is_usable).alias("usable"))
-        .withColumn("repeats", F.greatest(F.col("usable") - 1, F.lit(0)))
-        .join(star.meetings, "event_key")
-    )
-    is_dated = F.col("date_key").isNotNull()
-    raw_side = pairs.agg(
-        total("lines").alias("raw CG attendance records"),
-        total(F.col("lines") - F.when(is_dated, F.col("usable")).otherwise(0)).alias("rejected"),
-        total(F.when(is_dated, F.col("repeats"))).alias("superseded"),
-    )
+    if accounts is None:
+        accounts = line_accounts(star.raw["raw_attendance"], star.meetings)
+    raw_side = accounts.agg(total("lines").alias(RAW_LINES), *sums("rejected", "superseded"))
     fact_side = count_rows({"fact_cg_attendance": star["fact_cg_attendance"]}, "source")
     return raw_side.unpivot([], None, "source", "row_count").unionByName(fact_side)
 
 
+def line_accounts(lines: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Per `slice` of the meetings, their raw `lines`, and how many of those are `rejected` or `superseded`."""
+    is_usable, is_dated = is_faultless(line_faults()), F.col("date_key").isNotNull()
+    return (
+        lines.groupBy(F.col("att_event_key").alias("event_key"), "att_user_key")
+        .agg(F.count("*").alias("lines"), F.count_if(is_usable).alias("usable"))
+        .join(meetings, "event_key")
+        .groupBy(slice_of("event_key"))
+        .agg(
+            *sums("lines"),
+            total(F.col("lines") - F.when(is_dated, F.col("usable")).otherwise(0)).alias("rejected"),
+            total(F.when(is_dated, F.greatest(F.col("usable") - 1, F.lit(0)))).alias("superseded"),
+        )
+    )
+
+
+def update_accounts(draft: Draft, star: Star) -> DataFrame:
+    """Store and return the `line_accounts`, counting again only the slices that the draft's ledger shows changed."""
+    digests = draft.read(LEDGER).select("slice", "digest")
+    if ACCOUNTS in draft:
+        changed = cut_lineage(changed_slices(draft.read(LEDGER), draft.read(ACCOUNTS)))
+        still_right = draft.read(ACCOUNTS).join(changed, "slice", "left_anti").drop("digest")
+        accounts = line_accounts(*lines_and_meetings(star, changed)).unionByName(still_right)
+    else:
+        accounts = line_accounts(star.raw["raw_attendance"], star.meetings)
+    draft.replace(ACCOUNTS, digests.join(accounts, "slice", "left"))
+    return draft.read(ACCOUNTS)
+
+
+def unexplained_lines(reconciliation: DataFrame) -> int:
+    """The raw lines beyond those accounted for. It is negative if the fact has rows that the source has dropped."""
+    counts = dict(reconciliation.select("source", "row_count").collect())
+    return counts.pop(RAW_LINES) - sum(counts.values())
+
+
 VALIDATIONS = (
     validate_row_counts,
     validate_orphans,

@@ -32,6 +32,7 @@ class Table:
     Attributes:
         key: The columns that should identify a row.
         dated_by: The yyyyMMdd column by whose month a large table is partitioned when stored.
+        synced_by: The text column with a sync date, by whose month a large raw table is partitioned when landed.
         fixed_size: Whether the table is generated, and so stays small however much the source grows.
     """
 
@@ -39,6 +40,7 @@ class Table:
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     dated_by: str | None = None
+    synced_by: str | None = None
     fixed_size: bool = False
 
     @property

@@ -94,6 +94,7 @@ EVENTS = Table(
 ATTENDANCE = Table(
     "raw_attendance",
     key=("att_event_key", "att_user_key"),
+    synced_by="att_job_date",
     fields=(
         identifier("att_event_key", points_to=EVENTS),
         identifier("att_group_key", points_to=GROUPS),

@@ -59,9 +59,26 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def session_with(spark: SparkSession, name: str, value: str) -> SparkSession:
+    """A copy of the session in which one setting differs. Jobs on the original never see the change."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(name, value)
+    return copy
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application."""
+    view = f"moving_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting that Spark offers for the whole session only, and put it back afterwards."""
+    """Change a setting for a while. Concurrent jobs see it too, so it must be one that changes no result."""
     previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:

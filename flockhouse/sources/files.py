@@ -25,6 +25,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._path(path)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def bytes_in(self, path: str) -> int:
+        return self._file_system.getContentSummary(self._path(path)).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob, without fetching the others."""
         matches = self._file_system.globStatus(self._path(pattern))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flockhouse.operators.loads import STORAGE_COLUMNS, SYNC_PARTITION, sync_month
 from flockhouse.schema.model import Table
 from flockhouse.schema.raw import RAW_TABLES
 from flockhouse.sources.store import TableStore
@@ -45,12 +46,17 @@ class RawLayer:
         landed = store.latest() if release_no is None else store.release(release_no)
         if landed.number == 0:
             return cls(spark, lambda table: scan_extract(spark, store.root, table), store.root)
-        return cls(spark, lambda table: landed.read(table.name), store.root, landed.number)
+        return cls(spark, lambda table: landed.scan(table.name), store.root, landed.number)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened.setdefault(name, self._scan(RAW_TABLES[name]))
-        return self._opened[name]
+        return self._open(name).drop(*STORAGE_COLUMNS)
+
+    def by_sync_month(self, name: str) -> DataFrame:
+        """A synced table with its `sync_month`. Once landed, a filter on that column skips whole folders."""
+        rows = self._open(name).drop("load_no")
+        if SYNC_PARTITION in rows.columns:
+            return rows
+        return rows.withColumn(SYNC_PARTITION, sync_month(RAW_TABLES[name].synced_by))
 
     def mapped(self, change: TableChange) -> "RawLayer":
         """The same layer with `change` applied to each table."""
@@ -60,6 +66,11 @@ class RawLayer:
         """The same layer with other rows in some tables, such as one night's register lines."""
 
         def scan(table: Table) -> DataFrame:
-            return tables[table.name] if table.name in tables else self[table.name]
+            return tables[table.name] if table.name in tables else self._open(table.name)
 
         return RawLayer(self.spark, scan, self.location, self.release_no)
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened.setdefault(name, self._scan(RAW_TABLES[name]))
+        return self._opened[name]

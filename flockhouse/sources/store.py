@@ -13,8 +13,10 @@ A store expects one writer at a time.
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from flockhouse.session import scratch_folder
 from flockhouse.sources.files import Folder
 
 RELEASES = "_releases"
+# Beyond this many loads, the smaller half of a table's loads are rewritten as one.
+MOST_LOADS = 12
 _LOAD_FOLDER = re.compile(r"load=(\d+)-[0-9a-f]{32}")
 
 Partitioning = Mapping[str, Column]
@@ -40,7 +44,7 @@ class StoredTable:
 
     Attributes:
         schema: The columns as written, partition columns included, in Spark's JSON form.
-        folders: Where the rows are, relative to the table's own folder.
+        folders: The folders, or single files, that hold the rows, relative to the table's own folder.
         marks: How far the table's loads have read their sources.
     """
 
@@ -122,18 +126,28 @@ class Release:
         rows = self.scan(name) if where is None else self.scan(name).where(where)
         return rows.drop("load_no", *self.tables[name].partition_columns)
 
-    def scan(self, name: str) -> DataFrame:
-        """A table's rows with its partition columns and `load_no`, the number of the release that wrote the row."""
+    def scan(self, name: str, written_since: int = 0) -> DataFrame:
+        """A table's rows with its partition columns and `load_no`, the number of the release that added the row.
+
+        Args:
+            written_since: Skip the folders that releases before this one wrote.
+        """
+        return self.scan_files(name, written_since).drop("stored_in")
+
+    def scan_files(self, name: str, written_since: int = 0) -> DataFrame:
+        """The rows of `scan`, each with the file that it is `stored_in`."""
         if name not in self:
             raise KeyError(f"Release {self.number} of {self.store.root} has no table {name}.")
         spark, entry, base = self.store.spark, self.tables[name], f"{self.store.root}/{name}"
-        schema = StructType.fromJson(entry.schema).add("load", "string")
-        if entry.folders:
-            paths = [f"{base}/{folder}" for folder in entry.folders]
-            rows = spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        else:
-            rows = empty_table(spark, schema)
-        return rows.withColumn("load_no", F.substring_index("load", "-", 1).cast("int")).drop("load")
+        # Only the files of combined loads have `load_no` as a column of their own.
+        schema = StructType.fromJson(entry.schema).add("load_no", "integer")
+        paths = [f"{base}/{path}" for path in entry.folders if int(_LOAD_FOLDER.match(path)[1]) >= written_since]
+        if not paths:
+            return empty_table(spark, schema.add("stored_in", "string"))
+        rows = spark.read.schema(schema.add("load", "string")).option("basePath", base).parquet(*paths)
+        load_no = F.coalesce("load_no", F.substring_index("load", "-", 1).cast("int"))
+        file = F.substring_index("_metadata.file_path", "/", -len(entry.partition_columns) - 2)
+        return rows.withColumns({"load_no": load_no, "stored_in": file}).drop("load")
 
     def mark(self, name: str, mark: str) -> str | None:
         return self.tables[name].marks.get(mark) if name in self else None
@@ -149,14 +163,17 @@ class Draft(Release):
             self.tables[name] = StoredTable(_plain_schema(shape), list(partitioning), folders=[])
 
     def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table, creating it if need be. However often that happens, it keeps a few loads only."""
         written = self._write(name, rows, partitioning or {})
         if name in self:
             earlier = self.tables[name]
             if (earlier.schema, earlier.partition_columns) != (written.schema, written.partition_columns):
                 raise ValueError(f"The new rows do not have the columns of the stored table {name}.")
+            if Release(self.store, self.number, {name: written}, {}).read(name).isEmpty():
+                return
             written = replace(earlier, folders=earlier.folders + written.folders)
         self.tables[name] = written
+        self._combine_small_loads(name)
 
     def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
@@ -167,12 +184,19 @@ class Draft(Release):
         for name in names:
             self.tables.pop(name, None)
 
-    def leave_out_partitions(self, name: str, values: Collection[object]) -> None:
-        """Take out of this release the rows with one of `values` in the table's last partition column."""
-        entry = self.tables[name]
-        unwanted = tuple(f"/{entry.partition_columns[-1]}={value}" for value in values)
-        leaves = [leaf for folder in entry.folders for leaf in self._leaf_folders(name, folder)]
-        self.tables[name] = replace(entry, folders=[leaf for leaf in leaves if not leaf.endswith(unwanted)])
+    def leave_out_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """Take some of a table's files or folders out of this release, and return the `scan` of their rows."""
+        entry, unwanted = self.tables[name], set(files)
+        parents = {str(parent) for path in unwanted for parent in PurePosixPath(path).parents}
+
+        def remains_of(path: str) -> list[str]:
+            if path not in parents:
+                return [] if path in unwanted else [path]
+            children = self.store.folder.names_in(f"{name}/{path}")
+            return [part for child in children for part in remains_of(f"{path}/{child}")]
+
+        self.tables[name] = replace(entry, folders=[part for path in entry.folders for part in remains_of(path)])
+        return Release(self.store, self.number, {name: replace(entry, folders=sorted(unwanted))}, {}).scan(name)
 
     def set_mark(self, name: str, mark: str, value: str) -> None:
         """Record a load's progress. It is published with the table's rows, so it can never run ahead of them."""
@@ -195,11 +219,22 @@ class Draft(Release):
         rows.write.partitionBy(*partitioning).parquet(f"{self.store.root}/{name}/{folder}")
         return StoredTable(_plain_schema(rows), list(partitioning), [folder])
 
-    def _leaf_folders(self, name: str, folder: str) -> list[str]:
-        if folder.count("/") == len(self.tables[name].partition_columns):
-            return [folder]
-        children = self.store.folder.names_in(f"{name}/{folder}")
-        return [leaf for child in children for leaf in self._leaf_folders(name, f"{folder}/{child}")]
+    def _combine_small_loads(self, name: str) -> None:
+        loads = defaultdict(list)
+        for path in self.tables[name].folders:
+            loads[path.partition("/")[0]].append(path)
+        if len(loads) <= MOST_LOADS:
+            return
+
+        def size(paths: list[str]) -> int:
+            return sum(self.store.folder.bytes_in(f"{name}/{path}") for path in paths)
+
+        smaller = sorted(loads.values(), key=size)[: len(loads) // 2 + 1]
+        rows = self.leave_out_files(name, [path for paths in smaller for path in paths])
+        rest = self.tables[name]
+        partitioning = {column: F.col(column) for column in rest.partition_columns}
+        combined = self._write(name, rows if partitioning else rows.hint("rebalance"), partitioning)
+        self.tables[name] = replace(rest, folders=rest.folders + combined.folders)
 
 
 def _release_file(number: int) -> str:

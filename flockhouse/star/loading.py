@@ -1,24 +1,22 @@
 """How each table of the star is brought up to date."""
 
-from datetime import timedelta
-
-from pyspark.sql import functions as F
-
-from flockhouse.operators.loads import append_new, key_span, rejects_name, replace_all
-from flockhouse.operators.tables import stack
+from flockhouse.operators.loads import append_new, months_name, rejects_name, replace_all
 from flockhouse.schema.model import Table
 from flockhouse.schema.star import DIM_CELL_GROUP, DIM_MEMBER, FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DISCIPLESHIP
 from flockhouse.session import in_parallel
 from flockhouse.sources.store import Draft, Release, TableStore
-from flockhouse.star.meetings import by_meeting, fact_cg_attendance, rejected_lines, rejected_meetings
+from flockhouse.star.attendance_loads import LEDGER, load_changed_attendance
+from flockhouse.star.meetings import rejected_meetings
 from flockhouse.star.model import Star
 
 # The source edits and removes rows of these tables, so adding new keys would not keep them right.
 REPLACED_WHOLE = (DIM_MEMBER, DIM_CELL_GROUP, FACT_DISCIPLESHIP)
 
-HIGH_WATER_MARK = "att_job_date"
-# A day's registers are synced on the next.
-SYNC_LAG = timedelta(days=1)
+
+def outputs_of(table: Table) -> list[str]:
+    """The table's name, and then those of all tables that loading it may write besides."""
+    bookkeeping = [LEDGER, months_name(table)] if table == FACT_CG_ATTENDANCE else []
+    return [table.name, rejects_name(table), *bookkeeping]
 
 
 def publish_table(star: Star, table: Table, target: TableStore) -> Release:
@@ -33,7 +31,7 @@ def load_table(draft: Draft, star: Star, table: Table) -> None:
     if table in REPLACED_WHOLE:
         replace_all(draft, table, star.build(table.name))
     elif table == FACT_CG_ATTENDANCE:
-        load_attendance_from_mark(draft, star)
+        load_changed_attendance(draft, star)
     elif table == FACT_CG_SUBMISSION:
         in_parallel(
             star.spark,
@@ -42,32 +40,3 @@ def load_table(draft: Draft, star: Star, table: Table) -> None:
         )
     else:
         append_new(draft, table, star.build(table.name))
-
-
-def load_attendance_from_mark(draft: Draft, star: Star) -> None:
-    """Add the pairs of person and meeting that were synced since the last load, then move the mark.
-
-    The day of the mark is read again, because that sync may have been under way, and so are lines without a
-    sync date. Stored rows never change: a later correction waits for a full refresh or the attendance stream.
-    """
-    fact, rejects = FACT_CG_ATTENDANCE, rejects_name(FACT_CG_ATTENDANCE)
-    mark, synced = draft.mark(fact.name, HIGH_WATER_MARK), F.col("att_job_date")
-    since_mark = F.lit(True) if mark is None else (synced >= mark) | synced.isNull()
-    lines = star.raw["raw_attendance"].where(since_mark)
-
-    def store_rows() -> None:
-        among = key_span(lines, "att_event_key", "event_key") if fact.name in draft else None
-        append_new(draft, fact, fact_cg_attendance(by_meeting(lines), star.meetings), among)
-
-    def store_rejects() -> None:
-        earlier = [draft.read(rejects, ~since_mark)] if rejects in draft else []
-        draft.replace(rejects, stack([rejected_lines(lines, star.meetings), *earlier]))
-
-    def latest_sync() -> str | None:
-        # One mistyped date must not carry the mark past the syncs still to come.
-        is_believable = synced <= (star.as_of + SYNC_LAG).isoformat()
-        return lines.where(is_believable).agg(F.max(synced)).first()[0]
-
-    *_, new_mark = in_parallel(star.spark, store_rows, store_rejects, latest_sync)
-    if new_mark is not None:
-        draft.set_mark(fact.name, HIGH_WATER_MARK, new_mark)

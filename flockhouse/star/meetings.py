@@ -10,7 +10,7 @@ from flockhouse.functions.dates import leading_date_key
 from flockhouse.functions.text import parse_integer
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.rejects import Fault, is_faultless, missing, screen
-from flockhouse.operators.skew import partition_if_even, splittable_join
+from flockhouse.operators.skew import splittable_join
 from flockhouse.operators.tables import stack, with_costly_column
 from flockhouse.schema.raw import EVENTS
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION
@@ -48,16 +48,11 @@ def line_faults() -> list[Fault]:
     return [*missing("att_user_key"), (parse_integer(F.col("att_status")).isNull(), "att_status is not an integer")]
 
 
-def by_meeting(lines: DataFrame) -> DataFrame:
-    """Prepare lines so that `winning_lines` shuffles and sorts them only once, unless one meeting dominates."""
-    return partition_if_even(lines, "att_event_key")
-
-
 def winning_lines(lines: DataFrame, meetings: DataFrame) -> DataFrame:
     """The attendance fact plus `job_date`, the sync date of the line that counts.
 
-    Repeats are settled before the join. Unless the lines come partitioned by meeting, that step shuffles by person
-    and meeting, which spreads even the largest register and leaves the join one row per person for any meeting.
+    Repeats are settled before the join. That step shuffles by person and meeting, which spreads even the largest
+    register and leaves the join one row per person for any meeting.
     """
     usable = lines.where(is_faultless(line_faults())).select(
         F.col("att_event_key").alias("event_key"),

@@ -25,8 +25,13 @@ class Star:
 
     Tables come from `stored` if it is given. Otherwise each is a plan over the raw layer, so a report
     computes only the tables and columns that it uses.
+
+    Attributes:
+        participation: Who took part in classes and initiatives, once it has been worked out for several reports.
     """
 
+    participation: DataFrame | None = None
+
     def __init__(
         self,
         raw: RawLayer,
@@ -123,9 +128,7 @@ _BUILDS: dict[str, Callable[[Star], DataFrame]] = {
         star.raw["raw_users"], star.raw["raw_group_membership"], star.raw["raw_groups"], star.as_of, star.conventions
     ),
     "dim_cell_group": lambda star: dimensions.dim_cell_group(star.raw["raw_groups"]),
-    "fact_cg_attendance": lambda star: meetings.fact_cg_attendance(
-        meetings.by_meeting(star.raw["raw_attendance"]), star.meetings
-    ),
+    "fact_cg_attendance": lambda star: meetings.fact_cg_attendance(star.raw["raw_attendance"], star.meetings),
     "fact_cg_submission": lambda star: meetings.fact_cg_submission(star.meetings),
     "fact_decisions": lambda star: facts.fact_decisions(star.raw["raw_new_decisions"], star["dim_member"]),
     "fact_discipleship": lambda star: facts.fact_discipleship(star.raw["raw_discipleship_completion"]),

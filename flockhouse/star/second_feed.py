@@ -3,6 +3,8 @@
 The feed arrives as API records, and more than half of it repeats the main tables. The main tables always win.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,12 @@ MERGED_SHIFTS = Table(
     ),
 )
 
+# The two facts as a star holds them once the feed is merged in. The feed numbers its shifts on its own.
+FACTS_WITH_FEED = {
+    FACT_CG_ATTENDANCE.name: replace(FACT_CG_ATTENDANCE, fields=MERGED_ATTENDANCE.fields),
+    FACT_SERVING.name: replace(FACT_SERVING, key=("serving_key", "source"), fields=(*FACT_SERVING.fields, _SOURCE)),
+}
+
 
 def feed_attendance(responses: DataFrame, submissions: DataFrame) -> Screened:
     """The feed's latest usable line per person and meeting, in the columns of the attendance fact."""
@@ -123,14 +131,22 @@ def publish_merged(table: Table, merged: Screened, target: TableStore) -> Releas
     return draft.publish()
 
 
+def merged_fact(star: Star, name: str) -> Screened:
+    """One of the `FACTS_WITH_FEED`, and the feed's records that it cannot take."""
+    rows, rejected = merged_attendance(star) if name == FACT_CG_ATTENDANCE.name else merged_shifts(star)
+    return Screened(rows.withColumnRenamed("source_id", "serving_key"), rejected)
+
+
+def declaration(table: Table, rows: DataFrame) -> Table:
+    """The declaration that some rows of a star's table follow: its own, or the one with the feed merged in."""
+    return FACTS_WITH_FEED.get(table.name, table) if _SOURCE.name in rows.columns else table
+
+
 def with_second_feed(star: Star) -> Star:
-    """The star with the feed merged into its attendance and shifts, for any report to run on."""
+    """The star with the feed merged into its attendance and shifts, unless it has been, for any report to run on."""
 
     def merge(table: Table, rows: DataFrame) -> DataFrame:
-        if table == FACT_CG_ATTENDANCE:
-            return merged_attendance(star).accepted
-        if table == FACT_SERVING:
-            return merged_shifts(star).accepted.withColumnRenamed("source_id", "serving_key")
-        return rows
+        lacks_feed = table.name in FACTS_WITH_FEED and _SOURCE.name not in rows.columns
+        return merged_fact(star, table.name).accepted if lacks_feed else rows
 
     return star.mapped(merge)

@@ -1,9 +1,12 @@
 """Register lines and their corrections as they are synced."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flockhouse.operators.loads import key_span, rejects_name, upsert
+from flockhouse.operators.loads import rejects_name, stored_near, upsert
+from flockhouse.operators.slices import slices_in, within
+from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table, text
 from flockhouse.schema.raw import ATTENDANCE
 from flockhouse.schema.star import FACT_CG_ATTENDANCE
@@ -20,25 +23,46 @@ LIVE_ATTENDANCE = Table(
     dated_by="date_key",
     fields=(*FACT_CG_ATTENDANCE.fields, text("job_date", 50)),
 )
+# The lines whose meeting, or its group, is not known yet.
+WAITING = f"{LIVE_ATTENDANCE.name}_waiting"
+_REJECTS = rejects_name(LIVE_ATTENDANCE)
 
 
 def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, target: TableStore) -> StreamingQuery:
-    """Upsert landed register lines into the live attendance fact, and append the rejected ones to its rejects.
+    """Upsert landed register lines into the live attendance fact, and keep each distinct rejected line once.
 
-    A line replaces the stored one only if it ranks higher, so the result does not depend on the order of the
-    deliveries or on their repetition. The stored table is the only state. Meetings and groups are read once, when
-    the job starts, and lines of any other meeting are left out; so start it anew after each landing of meetings.
+    A line replaces the stored one only if it ranks higher, so neither table depends on the order of the deliveries or
+    on their repetition. The stored tables are the only state. Meetings and groups are read when the job starts. A line
+    that lands before its meeting waits in the store, and every start tries the waiting and rejected lines again.
     """
     meetings = cell_group_meetings(events, dim_cell_group(groups)).select("event_key", "cg_key", "date_key")
-    meetings = cut_lineage(meetings)
+    known = events.join(groups, F.col("event_group_key") == F.col("grp_id"), "left_semi").select("event_id")
+    meetings, known = cut_lineage(meetings), cut_lineage(known.toDF("att_event_key"))
 
     def load(draft: Draft, lines: DataFrame) -> None:
-        in_delivery = key_span(lines, "att_event_key", "event_key")
-        nearby = meetings.where(in_delivery)
+        lines = lines.where(F.col("att_event_key").isNotNull())
+        slices = slices_in(lines, "att_event_key")
+        nearby = within(meetings, "event_key", slices)
+
+        def store_winners() -> None:
+            stored = stored_near(draft, LIVE_ATTENDANCE, slices)
+            upsert(draft, LIVE_ATTENDANCE, winning_lines(lines, nearby), LINE_PREFERENCE.prefers, stored)
+
+        def set_aside(name: str, rows: DataFrame) -> None:
+            stored = within(draft.read(name), "att_event_key", slices) if name in draft else rows.limit(0)
+            draft.append(name, rows.distinct().subtract(stored))
+
+        early = lines.join(within(known, "att_event_key", slices), "att_event_key", "left_anti")
         in_parallel(
             target.spark,
-            lambda: upsert(draft, LIVE_ATTENDANCE, winning_lines(lines, nearby), LINE_PREFERENCE.prefers, in_delivery),
-            lambda: draft.append(rejects_name(LIVE_ATTENDANCE), rejected_lines(lines, nearby)),
+            store_winners,
+            lambda: set_aside(_REJECTS, rejected_lines(lines, nearby)),
+            lambda: set_aside(WAITING, early),
         )
 
+    draft = target.draft()
+    if put_aside := [draft.read(name).select(*ATTENDANCE.columns) for name in (WAITING, _REJECTS) if name in draft]:
+        draft.leave_out(WAITING, _REJECTS)
+        load(draft, stack(put_aside))
+        draft.publish()
     return keep_current(LIVE_ATTENDANCE, landing.read(target.spark, ATTENDANCE), load, landing, target)

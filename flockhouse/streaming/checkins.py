@@ -15,7 +15,7 @@ from flockhouse.reports.celebration import counts_by_kind
 from flockhouse.schema.model import Field, Table, integer
 from flockhouse.schema.raw import CHECKIN_ATTENDANCE, CHECKIN_EVENTS
 from flockhouse.schema.star import FACT_CELEBRATION_ATTENDANCE
-from flockhouse.session import cut_lineage, temporary_setting
+from flockhouse.session import cut_lineage, session_with
 from flockhouse.sources.store import Draft, TableStore
 from flockhouse.star.facts import fact_celebration_attendance
 from flockhouse.streaming.deliveries import Landing, keep_current
@@ -47,7 +47,7 @@ def stream_checkin_fact(
 
     def load(draft: Draft, checkins: DataFrame) -> None:
         rows = fact_celebration_attendance(checkins, services, conventions).dropDuplicates(list(fact.key))
-        append_new(draft, fact, rows, among=key_span(checkins, "ca_id", "checkin_key"))
+        append_new(draft, fact, rows, among=draft.read(fact.name, key_span(checkins, "ca_id", "checkin_key")))
 
     return keep_current(fact, landing.read(target.spark, CHECKIN_ATTENDANCE), load, landing, target)
 
@@ -59,14 +59,16 @@ def stream_weekly_checkins(
 
     The state holds four counts per service and week of the calendar, however many check-ins there are.
     """
+    session = session_with(target.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
     running_counts = (
-        landing.read(target.spark, CHECKIN_ATTENDANCE)
+        landing.read(session, CHECKIN_ATTENDANCE)
         .select(
             F.col("ca_ce_key").alias("ce_id"),
             F.col("ca_kind").alias("kind"),
             date_key(local_date("ca_created_at", conventions.time_zone)).alias("date_key"),
         )
-        .where(F.col("ce_id").isNotNull() & key_year().between(conventions.first_year, conventions.last_year))
+        .where(key_year().between(conventions.first_year, conventions.last_year))
+        .join(services, "ce_id", "left_semi")
         .groupBy("ce_id", *year_and_week(conventions.iso_week_years))
         .agg(*counts_by_kind())
     )
@@ -76,5 +78,4 @@ def stream_weekly_checkins(
         # Written out first, because a join may stop reading early and leave the aggregation's state unsaved.
         upsert(draft, WEEKLY_CHECKINS, names.join(cut_lineage(changed_weeks), "ce_id"))
 
-    with temporary_setting(target.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return keep_current(WEEKLY_CHECKINS, running_counts, load, landing, target)
+    return keep_current(WEEKLY_CHECKINS, running_counts, load, landing, target)

@@ -27,6 +27,15 @@ def test_an_unreadable_value_costs_only_its_own_column(make_raw):
     ]
 
 
+def test_a_repeated_member_costs_no_record_even_beside_elements_that_are_no_objects(make_raw):
+    elements = r'1,{"type":"Team","id":"4","x":1,"x":2},"{\"id\":\"5\"}",null,{"id":"6","attributes":[]}'
+    responses = make_raw(api_json=[{"pj_json": f'{{"meta":1,"meta":2,"data":[{elements}]}}'}])["raw_api_json"]
+
+    records = api_records.shred(responses)
+
+    assert values(records, "record_index", "record_id") == [(0, None), (1, 4), (2, None), (3, None), (4, 6)]
+
+
 def test_a_caller_can_declare_other_attributes(make_raw):
     responses = make_raw(api_json=[response(record("Room", 1, seats=40))])["raw_api_json"]
 
@@ -45,6 +54,9 @@ def test_responses_without_a_data_array_are_set_aside(make_raw, store):
         '"too slow"': "no data array",
         '{"data":[{"type":"Team"}]} and more': "not JSON",
         '{"data":[{"type":"Team"}],"me': "not JSON",
+        '{"data":[{"type":"Team"}]},"x":1': "not JSON",
+        '{"data":[{"type":"Team"}]},1]': "not JSON",
+        '{"a":1,"a":2,"data":[{"type":"Team"}]},1': "not JSON",
         "{'data':[{}]}": "not JSON",
         "": "not JSON",
     }
@@ -102,3 +114,15 @@ def test_each_persons_latest_complete_record_is_applied_once(make_raw, store):
         ("Ed", "record_id is missing"),
     ]
     assert values(read_with_action(second, api_sync.PEOPLE), "action") == ["unchanged"] * 4
+
+
+def test_only_new_responses_are_applied_and_an_old_record_among_them_changes_nothing(make_raw, store):
+    def sent(first_name, at):
+        return response(record("Person", 1, first_name=first_name, last_name="x", status="active"), at=at)
+
+    first = api_sync.apply_person_records(make_raw(api_json=[sent("Ann", "2026-03-02")])["raw_api_json"], store)
+    later = make_raw(api_json=[sent("Not read again", "2026-03-03"), sent("Stale", "2026-03-01")])
+
+    second = api_sync.apply_person_records(later["raw_api_json"], store)
+
+    assert second.tables[api_sync.PEOPLE.name] == first.tables[api_sync.PEOPLE.name]

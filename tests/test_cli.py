@@ -40,7 +40,8 @@ def test_a_night_from_extracts_to_dashboards(spark, tmp_path, capsys):
 
 def test_the_jobs_that_update_single_tables(tmp_path, store, capsys):
     newcomer = record("Person", 2, first_name="Bo", last_name="Ng", status="active")
-    raw = write_raw(tmp_path, users=[person(1)], groups=[group(1)], events=[meeting(1)], api_json=[response(newcomer)])
+    sent = response(newcomer, record("Person", 1, first_name="Renamed", last_name="Ng", status="active"))
+    raw = write_raw(tmp_path, users=[person(1)], groups=[group(1)], events=[meeting(1)], api_json=[sent])
 
     for command in (["install"], ["merge-late", raw], ["sync", raw], ["unused", "--keep", "1"]):
         assert main([*command, store.root]) == 0

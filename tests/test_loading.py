@@ -5,7 +5,8 @@ from datetime import date
 from flockhouse.operators.loads import rejects_name
 from flockhouse.plans.late_submissions import merge_late_submissions
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DECISIONS, FACT_DISCIPLESHIP
-from flockhouse.star.loading import HIGH_WATER_MARK, load_table, publish_table
+from flockhouse.star.attendance_loads import HIGH_WATER_MARK, load_attendance_from_mark
+from flockhouse.star.loading import publish_table
 from tests.support import group, joining, line, meeting, person, values
 
 ONE_MEETING = {"groups": [group(1)], "events": [meeting(1)]}
@@ -23,12 +24,18 @@ SECOND_NIGHT = [
 ]
 
 
+def publish_from_mark(star, store):
+    draft = store.draft()
+    load_attendance_from_mark(draft, star)
+    return draft.publish()
+
+
 def test_attendance_is_read_from_the_mark_on_and_never_doubled(make_star, store):
-    publish_table(make_star(**ONE_MEETING, attendance=FIRST_NIGHT), FACT_CG_ATTENDANCE, store)
+    publish_from_mark(make_star(**ONE_MEETING, attendance=FIRST_NIGHT), store)
     assert store.latest().mark(FACT_CG_ATTENDANCE.name, HIGH_WATER_MARK) == "2024-01-05"
 
     for _ in range(2):
-        release = publish_table(make_star(**ONE_MEETING, attendance=SECOND_NIGHT), FACT_CG_ATTENDANCE, store)
+        release = publish_from_mark(make_star(**ONE_MEETING, attendance=SECOND_NIGHT), store)
 
         stored = release.scan(FACT_CG_ATTENDANCE.name)
         assert values(stored, "member_key", "attended", "load_no") == [(1, 1, 1), (5, 1, 2), (6, 1, 2)]
@@ -47,16 +54,26 @@ def test_a_mistyped_sync_date_does_not_block_later_loads(make_star, store):
 
 
 def test_a_load_that_stops_before_publishing_moves_no_mark_and_can_be_repeated(make_star, store):
-    publish_table(make_star(**ONE_MEETING, attendance=FIRST_NIGHT), FACT_CG_ATTENDANCE, store)
+    publish_from_mark(make_star(**ONE_MEETING, attendance=FIRST_NIGHT), store)
     second_night = make_star(**ONE_MEETING, attendance=SECOND_NIGHT)
 
-    load_table(store.draft(), second_night, FACT_CG_ATTENDANCE)
+    load_attendance_from_mark(store.draft(), second_night)
     assert store.latest().mark(FACT_CG_ATTENDANCE.name, HIGH_WATER_MARK) == "2024-01-05"
 
-    release = publish_table(second_night, FACT_CG_ATTENDANCE, store)
+    release = publish_from_mark(second_night, store)
     assert values(release.read(FACT_CG_ATTENDANCE.name), "member_key") == [1, 5, 6]
 
 
+def test_a_meeting_that_moves_to_another_month_keeps_one_row_per_person(make_star, store):
+    publish_table(make_star(**ONE_MEETING, attendance=[line(1, 1)]), FACT_CG_ATTENDANCE, store)
+    lines = [line(1, 1), line(1, 1, synced="2024-06-02"), line(1, 2, synced="2024-06-02")]
+
+    moved = make_star(groups=[group(1)], events=[meeting(1, start="2024-06-01")], attendance=lines)
+    release = publish_table(moved, FACT_CG_ATTENDANCE, store)
+
+    assert values(release.read(FACT_CG_ATTENDANCE.name), "member_key", "date_key") == [(1, 20240102), (2, 20240601)]
+
+
 def test_a_form_keeps_the_congregation_that_its_person_had_when_it_was_loaded(make_star, store):
     church = {"users": [person(1)], "groups": [group(1, "EN"), group(2, "BM")]}
     form, late_form = {"nd_user_key": 1}, {"nd_user_key": 1, "nd_submitted_at": date(2020, 1, 1)}

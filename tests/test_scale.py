@@ -6,12 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from flockhouse.catalog import REPORTS
+from flockhouse.conventions import DEFAULT_AS_OF
+from flockhouse.operators.loads import stored_near
 from flockhouse.operators.skew import splittable_join
+from flockhouse.plans.landing import land_raw_layer
 from flockhouse.reports import cell_groups, serving
-from flockhouse.schema.star import FACT_SERVING
+from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING
+from flockhouse.session import cut_lineage
+from flockhouse.sources.store import TableStore
+from flockhouse.star.attendance_loads import LEDGER, changed_slices, ledger, lines_and_meetings, lines_since
 from flockhouse.star.loading import publish_table
 from flockhouse.star.model import Star, derive_star
-from tests.support import shift
+from tests.support import group, line, meeting, shift
 
 
 def plan_of(rows):
@@ -27,6 +33,7 @@ def cluster(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.maxMetadataStringLength": "1000",
     }
@@ -50,19 +57,26 @@ def test_no_report_pairs_all_rows_calls_python_or_needs_a_broadcast(cluster, awk
     assert not re.findall(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
-@pytest.mark.parametrize("one_meeting_dominates", [False, True])
-def test_lines_are_shuffled_once_unless_a_meeting_dominates(cluster, awkward_dir, hot_rows, one_meeting_dominates):
-    rows = hot_rows if one_meeting_dominates else hot_rows.where("key > 0")
-    texts = dict.fromkeys(["att_status", "att_user_role", "att_job_date"], F.col("att_user_key").cast("string"))
+def test_a_meeting_with_a_third_of_all_lines_is_spread_and_then_split(cluster, awkward_dir, hot_rows):
+    texts = {"att_status": F.lit("1"), "att_user_role": F.lit("member"), "att_job_date": F.lit("2024-01-03")}
     star = derive_star(cluster, awkward_dir)
-    raw = star.raw.replacing(raw_attendance=rows.toDF("att_user_key", "att_event_key").withColumns(texts))
+    raw = star.raw.replacing(raw_attendance=hot_rows.toDF("att_user_key", "att_event_key").withColumns(texts))
+    fact = Star(raw, star.as_of)["fact_cg_attendance"]
 
-    plan = plan_of(Star(raw, star.as_of)["fact_cg_attendance"])
+    assert fact.collect()
+    assert re.search(r"hashpartitioning\(event_key\S*, member_key.*\n.*WindowGroupLimit .*Partial", plan_of(fact))
+    assert "skew=true" in plan_of(fact)
 
-    reduced_first = re.search(r"hashpartitioning\(event_key\S*, member_key.*\n.*WindowGroupLimit .*Partial", plan)
-    shuffles_for_meetings = 3
-    assert bool(reduced_first) == one_meeting_dominates
-    assert plan.count("Exchange") - shuffles_for_meetings == (2 if one_meeting_dominates else 1)
+
+def test_building_a_report_starts_no_job(spark, awkward_dir):
+    context = spark.sparkContext
+    context.setJobGroup("planning", "building a report")
+
+    cell_groups.cg_health(derive_star(spark, awkward_dir))
+
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(hot_rows):
@@ -99,3 +113,22 @@ def test_a_report_on_one_month_skips_the_other_partitions(make_star, store):
     stored = Star(star.raw, star.as_of, stored=publish_table(star, FACT_SERVING, store))
 
     assert re.search(r"PartitionFilters: [^]]*date_month#\d+ >= 202603", plan_of(serving.serving_tiers(stored)))
+
+
+def test_a_nights_attendance_load_reads_only_its_own_months_of_source_and_target(cluster, make_raw, tmp_path):
+    raw_store, store = (TableStore(cluster, str(tmp_path / name)) for name in ("raw", "warehouse"))
+    church = {"groups": [group(1)], "events": [meeting(1), meeting(1_000, start="2024-05-01")]}
+    lines = [line(1, 1), line(1_000, 1, synced="2024-05-02"), line(1_000, 2, synced="2024-06-01")]
+    publish_table(Star(make_raw(**church, attendance=lines[:2]), DEFAULT_AS_OF), FACT_CG_ATTENDANCE, store)
+    land_raw_layer(make_raw(**church, attendance=lines), raw_store)
+    star, draft = derive_star(cluster, raw_store.root), store.draft()
+
+    changed = cut_lineage(changed_slices(ledger(star), draft.read(LEDGER)))
+
+    def partition_filters(rows):
+        return " ".join(re.findall(r"PartitionFilters: \[[^]]+]", plan_of(rows)))
+
+    taken, _ = lines_and_meetings(star, changed)
+    assert re.search(r"sync_month#\d+ IN \(2024-0[56],2024-0[56]\)", partition_filters(taken))
+    assert re.search(r"sync_month#\d+ >= 2024-05", partition_filters(lines_since(star, "2024-05-02")))
+    assert re.search(r"date_month#\d+ = 202405", partition_filters(stored_near(draft, FACT_CG_ATTENDANCE, changed)))

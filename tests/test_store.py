@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from flockhouse.operators.loads import append_new, key_span, read_with_action, replace_all, upsert
 from flockhouse.operators.tables import seed_table
 from flockhouse.schema.model import Table, identifier, integer, text
-from flockhouse.sources.store import StaleDraftError, TableStore
+from flockhouse.sources.store import MOST_LOADS, StaleDraftError, TableStore
 from tests.support import values
 
 FIELDS = (identifier("id", required=True), integer("date_key", required=True), text("note", 10))
@@ -122,6 +122,28 @@ def test_an_upsert_rewrites_only_the_months_with_an_overwritten_row(store):
     assert values(release.scan("notes"), "id", "load_no") == [(1, 2), (2, 2), (3, 1), (4, 2)]
 
 
+@pytest.mark.parametrize("table", [DATED, UNDATED])
+def test_an_upsert_rewrites_only_the_file_of_a_corrected_row_and_none_without_a_change(store, table):
+    publish(store, upsert, table, (1, 20240101, "a"))
+    before = publish(store, upsert, table, (2, 20240102, "b"))
+
+    idle = publish(store, upsert, table, (1, 20240101, "a"), (2, 20240102, "b"))
+    corrected = publish(store, upsert, table, (2, 20240102, "c"))
+
+    assert idle.tables["notes"] == before.tables["notes"]
+    assert values(corrected.scan("notes"), "id", "note", "load_no") == [(1, "a", 1), (2, "c", 4)]
+
+
+def test_fifty_small_loads_leave_few_folders_and_every_row_its_load_number(spark, store):
+    for number in range(1, 51):
+        draft = store.draft()
+        draft.append("notes", spark.range(number, number + (number % 10 > 0), 1, 1), {"parity": F.col("id") % 2})
+        assert len(draft.publish().tables["notes"].folders) <= MOST_LOADS
+
+    assert values(store.latest().scan("notes"), "id", "load_no") == [(n, n) for n in range(1, 51) if n % 10]
+    assert store.release(50).tables == store.release(49).tables
+
+
 def test_a_key_span_covers_the_delivery_and_nothing_if_it_is_empty(spark):
     stored = spark.range(10).toDF("stored")
 

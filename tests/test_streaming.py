@@ -13,10 +13,10 @@ from flockhouse.schema.star import FACT_CELEBRATION_ATTENDANCE
 from flockhouse.sources.store import Draft
 from flockhouse.star.meetings import rejected_lines
 from flockhouse.star.model import derive_star
-from flockhouse.streaming.attendance import LIVE_ATTENDANCE, stream_attendance
+from flockhouse.streaming.attendance import LIVE_ATTENDANCE, WAITING, stream_attendance
 from flockhouse.streaming.checkins import WEEKLY_CHECKINS, stream_checkin_fact, stream_weekly_checkins
 from flockhouse.streaming.deliveries import Landing
-from tests.support import assert_same_table, run_sql, write_rows
+from tests.support import assert_same_table, group, line, meeting, run_sql, values, write_rows
 
 
 @pytest.fixture
@@ -95,7 +95,24 @@ def test_the_best_line_wins_in_any_order_and_rejects_are_kept_once(star, awkward
 
     release, rejected = store.latest(), rejected_lines(star.raw["raw_attendance"], star.meetings)
     assert_same_table(release.read(LIVE_ATTENDANCE.name).toArrow(), run_sql(awkward_dir, sql_for("winning_lines")))
-    assert_same_table(release.read(rejects_name(LIVE_ATTENDANCE)).toArrow(), rejected.toArrow())
+    assert_same_table(release.read(rejects_name(LIVE_ATTENDANCE)).toArrow(), rejected.distinct().toArrow())
+
+
+def test_a_line_waits_for_its_meeting_and_a_repeated_delivery_changes_nothing(make_raw, landing, store):
+    lines = [line(1, 1), line(1, 2, "?"), line(2, 1), line(3, 1), line(4, 1)]
+
+    def run_with(*events):
+        raw = make_raw(groups=[group(1)], events=events)
+        stream_attendance(landing, raw["raw_events"], raw["raw_groups"], store).awaitTermination()
+        release = store.latest()
+        put_aside = (values(release[name], "att_event_key") for name in (rejects_name(LIVE_ATTENDANCE), WAITING))
+        return values(release[LIVE_ATTENDANCE.name], "event_key"), *put_aside
+
+    for _ in range(2):
+        land(landing, ATTENDANCE, lines)
+
+    assert run_with(meeting(1), meeting(3, start="TBC")) == ([1], [1, 3], [2, 4])
+    assert run_with(meeting(1), meeting(2), meeting(3)) == ([1, 2, 3], [1], [4])
 
 
 def test_the_table_is_readable_before_anything_lands(star, landing, store):
