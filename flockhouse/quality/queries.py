@@ -1,30 +1,46 @@
-"""One-call audits of a raw layer and of the star that it would produce. Nothing is published."""
+"""One-call audits of a raw layer and its star.
+
+The validations check the star that is stored in `warehouse` against the raw layer in `raw_dir`. Without a warehouse
+they check the star that this raw layer produces.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockhouse.quality import constraints, rejects, validation
-from flockhouse.session import cut_lineage
-from flockhouse.star.model import derive_star
+from flockhouse.conventions import DEFAULT_AS_OF
+from flockhouse.operators.loads import replace_all
+from flockhouse.quality import constraints, rejects, sync_runs, validation
+from flockhouse.schema.star import STAR_TABLES
+from flockhouse.session import cut_lineage, in_parallel
+from flockhouse.sources.store import TableStore
+from flockhouse.star.model import Star, derive_star
 
 
-def validate_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def validate_row_counts(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Did any table lose or gain rows on its way into the star?"""
-    return validation.validate_row_counts(derive_star(spark, raw_dir))
+    counted = ("fact_decisions", "fact_discipleship", "fact_celebration_attendance", "fact_serving")
+    return validation.validate_row_counts(_star(spark, raw_dir, warehouse, "dim_member", "dim_cell_group", *counted))
 
 
-def validate_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+def validate_orphans(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """How many facts would drop out of a join to their dimensions?"""
-    return validation.validate_orphans(derive_star(spark, raw_dir))
+    return validation.validate_orphans(_star(spark, raw_dir, warehouse))
 
 
-def validate_congregation_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+def validate_congregation_distribution(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Does the split into congregations look believable?"""
-    return validation.validate_congregation_distribution(derive_star(spark, raw_dir))
+    return validation.validate_congregation_distribution(_star(spark, raw_dir, warehouse))
 
 
-def validate_attendance_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+def validate_attendance_reconciliation(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Can every register line that is not in the attendance fact be explained?"""
-    return validation.validate_attendance_reconciliation(derive_star(spark, raw_dir))
+    return validation.validate_attendance_reconciliation(_star(spark, raw_dir, warehouse, "fact_cg_attendance"))
+
+
+def audit_sync_runs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which runs of the daily sync failed, repeated themselves or lost pages?"""
+    return sync_runs.audit_sync_runs(derive_star(spark, raw_dir))
 
 
 def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -43,3 +59,15 @@ def check_star_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rejects_by_reason(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The source rows that the cell-group facts reject, counted by reason."""
     return rejects.rejects_by_reason(derive_star(spark, raw_dir))
+
+
+def _star(spark: SparkSession, raw_dir: str, warehouse: str | None, *counted: str) -> Star:
+    """Without a warehouse, the `counted` tables are stored first. Spark would otherwise just count their sources."""
+    star = derive_star(spark, raw_dir)
+    if warehouse:
+        return Star(star.raw, DEFAULT_AS_OF, stored=TableStore(spark, warehouse).latest())
+    if not counted:
+        return star
+    draft = TableStore.at_or_scratch(spark).draft()
+    in_parallel(spark, *(partial(replace_all, draft, STAR_TABLES[name], star[name]) for name in counted))
+    return star.replacing(**{name: draft.read(name) for name in counted})

@@ -1,5 +1,6 @@
 import logging
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -7,10 +8,12 @@ from flockhouse.conventions import DEFAULT_AS_OF as AS_OF
 from flockhouse.conventions import Conventions
 from flockhouse.plans import summaries
 from flockhouse.plans.refresh import Mode, Progress, RefreshRefused, install_warehouse, refresh_warehouse
-from flockhouse.quality.validation import VALIDATIONS
+from flockhouse.quality.queries import validate_row_counts
+from flockhouse.quality.validation import VALIDATIONS, validate_attendance_reconciliation
+from flockhouse.reports.serving import serving_by_team
 from flockhouse.schema.star import DIMENSIONS, STAR_TABLES
 from flockhouse.star.model import Star, open_warehouse
-from tests.support import bag, checkin, group, joining, line, meeting, person, shift, values
+from tests.support import bag, checkin, group, joining, line, meeting, person, record, response, shift, values
 
 
 def church(size):
@@ -55,6 +58,18 @@ def test_a_refresh_publishes_the_star_with_its_validation_and_provenance(spark,
         refresh_warehouse(raw, store, AS_OF, Mode.INCREMENTAL)
 
 
+def test_the_row_counts_show_a_row_that_a_stored_fact_has_lost(spark, make_raw, store):
+    raw = make_raw(**church(2))
+    refresh_warehouse(raw, store, AS_OF, validations=())
+    draft = store.draft()
+    draft.replace("fact_serving", draft.read("fact_serving").limit(1))
+    draft.publish()
+
+    counts = dict(values(validate_row_counts(spark, raw.location, warehouse=store.root)))
+
+    assert (counts.pop("fact_serving"), set(counts.values())) == (1, {2})
+
+
 def test_an_incremental_refresh_replaces_three_tables_and_only_a_full_one_drops_facts(make_raw, store):
     refresh_warehouse(make_raw(**church(2)), store, AS_OF)
     grown = make_raw(**church(3))
@@ -71,6 +86,60 @@ def test_an_incremental_refresh_replaces_three_tables_and_only_a_full_one_drops_
     assert values(rebuilt, "rows_after") == [1] * 8 + [8, 4018]
 
 
+def test_a_second_night_catches_up_on_late_meetings_and_odd_sync_dates(make_raw, store, caplog):
+    late, corrected, of_late_group, untouched = 1_000, 2_000, 3_000, 4_000
+    events = [meeting(1), meeting(of_late_group, 2), meeting(untouched)]
+    lines = [line(event, 1) for event in (1, late, corrected, of_late_group, untouched, untouched)]
+    lines += [line(1, 2, synced="2062-01-03"), line(1, 3, synced="2024-02-01"), line(untouched, 2, "?")]
+    first = make_raw(groups=[group(1)], events=[*events, meeting(corrected, start="TBC")], attendance=lines)
+    second = make_raw(
+        groups=[group(1), group(2)],
+        events=[*events, meeting(corrected), meeting(late)],
+        attendance=[*lines, line(1, 4, synced=""), line(1, 5, synced="2014-02-02"), line(1, 6, "?", synced="")],
+    )
+    refresh = partial(refresh_warehouse, target=store, as_of=AS_OF, validations=[validate_attendance_reconciliation])
+    refresh(first)
+
+    with caplog.at_level(logging.WARNING, "flockhouse"):
+        release, rebuilt = refresh(second, mode=Mode.INCREMENTAL), Star(second, AS_OF)
+
+    assert values(release["fact_cg_attendance"]) == values(rebuilt["fact_cg_attendance"])
+    assert values(release["fact_cg_attendance_rejects"], "att_event_key", "att_user_key") == [(1, 6), (untouched, 2)]
+    assert dict(values(release["validate_attendance_reconciliation"])) == {
+        "raw CG attendance records": 12,
+        "fact_cg_attendance": 9,
+        "rejected": 2,
+        "superseded": 1,
+    }
+    assert not caplog.messages
+
+    refresh(make_raw(groups=[group(1)], events=events, attendance=lines[:1]), mode=Mode.INCREMENTAL)
+    assert "differ by -8 unexplained rows" in caplog.text
+
+
+def test_what_only_the_api_knows_is_stored_once_and_gives_way_to_the_main_tables(spark, make_raw, store):
+    newcomer = record("Person", 7, first_name="Bo", last_name="Ng", status="active")
+    feed_shift = record("FeedShift", 1, person_id=7, team_name="X ", service_date="2026-03-01")
+    responses = [response(newcomer, feed_shift, record("Person", 8)), response(newcomer, feed_shift)]
+    raw = make_raw(**church(1) | {"group_membership": [joining(7, 1)], "api_json": responses})
+
+    release = refresh_warehouse(raw, store, AS_OF, all_sources=True)
+
+    assert values(release["dim_member"], "member_key", "congregation_key") == [(1, None), (7, 1)]
+    assert values(release["fact_serving"], "serving_key", "source") == [(1, "primary"), (1, "supplementary")]
+    assert values(release["dim_member_record_rejects"], "reject_reason") == ["first_name is missing"]
+    added = release["validate_row_counts"].where("added_rows > 0")
+    assert values(added) == [("dim_member", 1, 1), ("fact_serving", 1, 1)]
+    assert not any("raw_api_json" in file for file in serving_by_team(open_warehouse(spark, store.root)).inputFiles())
+    with pytest.raises(ValueError, match="only be refreshed in full"):
+        refresh_warehouse(raw, store, AS_OF, Mode.INCREMENTAL)
+
+    caught_up = make_raw(users=[person(7)], serving_attendance=[shift(7)], api_json=responses)
+    release = refresh_warehouse(caught_up, store, AS_OF, all_sources=True, validations=())
+    assert values(release["dim_member"], "full_name") == ["Bo Ng"]
+    assert values(release["fact_serving"], "source") == ["primary"]
+
+
 def test_a_stopped_run_stays_hidden_and_is_resumed_where_it_stopped(make_raw, store):
     raw, installed, events = make_raw(**church(2)), install_warehouse(store), []
 
