@@ -67,6 +67,7 @@ COMPLETED = "Completed"
 
 # Texts that identify a programme in a group's name or tag, or on a decision form.
 LEADERSHIP_TRACKS = ("Level", "EQ")
+LEADERSHIP_LEVELS = (1, 2, 3)
 SPECIALIZED_PROGRAMMES = ("D&D", "Church Education", "Faith Formation")
 MISSION_COURSES = ("MCPP1", "MCPP2")
 MISSION_WORDS = ("mission",)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flockhouse.conventions import DEFAULT_AS_OF
-from flockhouse.insights import duplicates, engagement, forecast, hierarchy, households, lapse_risk, sketches
+from flockhouse.insights import duplicates, engagement, forecast, hierarchy, households, lapse_risk, sketches, streaks
 from flockhouse.reports.membership import membership_ratio
 from flockhouse.sources.store import TableStore
 from flockhouse.star.model import derive_star
@@ -21,6 +21,11 @@ def decision_followup_funnel(spark: SparkSession, raw_dir: str, as_of: date = DE
     return engagement.decision_followup_funnel(derive_star(spark, raw_dir, as_of))
 
 
+def cg_attendance_streaks(spark: SparkSession, raw_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Who comes faithfully, and who has been missing for several meetings in a row?"""
+    return streaks.cg_attendance_streaks(derive_star(spark, raw_dir, as_of))
+
+
 def cg_hierarchy_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Which district, zone or subzone lies behind a change in the church's attendance?"""
     return hierarchy.cg_hierarchy_rollup(derive_star(spark, raw_dir))

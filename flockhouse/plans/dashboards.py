@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flockhouse.operators.tables import stack
 from flockhouse.reports import celebration, cell_groups, evangelism, membership, mission, serving, training
+from flockhouse.reports.courses import with_participation
 from flockhouse.session import DEFAULT_WORKERS, in_parallel
 from flockhouse.sources.store import Release, TableStore
 from flockhouse.star.model import Star
@@ -65,6 +66,8 @@ def publish_dashboards(
     if unknown := set(pillars) - set(PILLARS):
         raise ValueError(f"Unknown pillars {sorted(unknown)}; choose from {list(PILLARS)}.")
     draft = target.draft()
+    if {"training", "mission"} & set(pillars):
+        star = with_participation(star)
 
     def store(report: Report) -> None:
         draft.replace(report.__name__, report(star))
@@ -74,6 +77,12 @@ def publish_dashboards(
     return draft.publish()
 
 
+def published_reports(published: Release) -> dict[str, DataFrame]:
+    """The dashboard reports that a release holds, by name."""
+    names = (report.__name__ for reports in PILLARS.values() for report in reports)
+    return {name: published.read(name) for name in names if name in published}
+
+
 def dashboard_summary(published: Release) -> DataFrame:
     """Each stored `report` with its `pillar` and `row_count`."""
     return stack(

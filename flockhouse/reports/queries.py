@@ -221,6 +221,11 @@ def youth_attendance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return celebration.youth_attendance(derive_star(spark, raw_dir))
 
 
+def headcount_wow(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Counting everyone in the room, did more or fewer people come than the week before?"""
+    return celebration.headcount_wow(derive_star(spark, raw_dir))
+
+
 def celebration_inperson_livestream(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How large was a service's audience at the kiosk, in the room and online?"""
     return celebration.celebration_inperson_livestream(derive_star(spark, raw_dir))
@@ -246,6 +251,16 @@ def specialized_track_participation(spark: SparkSession, raw_dir: str) -> DataFr
     return training.specialized_track_participation(derive_star(spark, raw_dir))
 
 
+def leadership_level_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many people reach each leadership level, and did they take the levels below?"""
+    return training.leadership_level_progression(derive_star(spark, raw_dir))
+
+
+def specialized_track_attendance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Do the people who enrol in a specialized track really come?"""
+    return training.specialized_track_attendance(derive_star(spark, raw_dir))
+
+
 def mcpp1_completion(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How far has the first mission course spread through the church?"""
     return mission.mcpp1_completion(derive_star(spark, raw_dir))

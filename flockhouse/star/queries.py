@@ -9,11 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flockhouse.conventions import DEFAULT_AS_OF
+from flockhouse.operators.loads import replace_all
 from flockhouse.schema import star as tables
 from flockhouse.schema.model import Table
 from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import TableStore
-from flockhouse.star import second_feed, teams
+from flockhouse.star import history, second_feed, teams
 from flockhouse.star.loading import publish_table
 from flockhouse.star.model import Star, derive_star
 
@@ -70,6 +71,13 @@ def merge_supplementary_shifts(spark: SparkSession, raw_dir: str, target: str |
     return second_feed.publish_merged(table, merged, TableStore.at_or_scratch(spark, target)).read(table.name)
 
 
+def member_congregation_history(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the history of each person's congregation, by which past activity can be credited to its own time."""
+    draft, table = TableStore.at_or_scratch(spark, target).draft(), history.CONGREGATION_HISTORY
+    replace_all(draft, table, history.congregation_history(derive_star(spark, raw_dir)))
+    return draft.publish().read(table.name)
+
+
 def serving_with_team(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The shift fact under each team's current name and ministry. Nothing is stored."""
     raw = RawLayer.open(spark, raw_dir)
