@@ -17,8 +17,8 @@ from flockhouse.conventions import DEFAULT_CONVENTIONS, Conventions
 from flockhouse.functions.dates import local_date
 from flockhouse.insights.duplicates import without_duplicates
 from flockhouse.plans import api_sync
-from flockhouse.plans.dashboards import PILLARS, dashboard_summary, publish_dashboards
-from flockhouse.plans.exchange import export_star
+from flockhouse.plans.dashboards import PILLARS, dashboard_summary, publish_dashboards, published_reports
+from flockhouse.plans.exchange import export_for_reporting, export_star
 from flockhouse.plans.landing import checked_extracts, land_raw_layer, landing_account
 from flockhouse.plans.late_submissions import merge_late_submissions
 from flockhouse.plans.refresh import Mode, RefreshRefused, install_warehouse, refresh_warehouse
@@ -73,6 +73,7 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
         TableStore(spark, options.warehouse),
         options.as_of or _today(spark, options.time_zone),
         options.mode,
+        all_sources=options.all_sources,
         strict=options.strict,
         run_id=options.run_id,
         conventions=_conventions(options),
@@ -103,13 +104,14 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of one report, or store all of it."""
-    _deliver(REPORTS[options.name](_star(spark, options)), options.name, options)
+    _store_or_show(REPORTS[options.name](_star(spark, options)), options.name, options)
 
 
 def compare(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows on which an old dashboard differs from its replacement, or store all of them."""
     new = REPORTS[options.name](_star(spark, options))
-    _deliver(diff_reports(spark.read.parquet(options.old), new, options.key), f"{options.name}_differences", options)
+    differences = diff_reports(spark.read.parquet(options.old), new, options.key)
+    _store_or_show(differences, f"{options.name}_differences", options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -119,11 +121,18 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
-    """Publish the star's tables to a relational database."""
+    """Copy star tables, with all their rows, to a relational database."""
     star = open_warehouse(spark, options.warehouse)
     export_star(star, _database(spark, options.url, options), options.table or STAR_TABLES)
 
 
+def deliver(spark: SparkSession, options: Namespace) -> None:
+    """Publish the dashboards, and send them and the star, under its declared rules, to the reporting database."""
+    star, target = open_warehouse(spark, options.warehouse), TableStore(spark, options.target)
+    reports = published_reports(publish_dashboards(star, target))
+    _show(export_for_reporting(star, reports, _database(spark, options.url, options), target))
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from files as they land."""
     raw, target = RawLayer.open(spark, options.raw), TableStore(spark, options.target)
@@ -159,6 +168,7 @@ def build_parser() -> ArgumentParser:
     added = _add_convention_options(command(refresh, "raw", "warehouse"))
     added.add_argument("--as-of", type=date.fromisoformat, help="the reporting date (default: today)")
     added.add_argument("--mode", type=Mode, choices=Mode, default=Mode.FULL)
+    added.add_argument("--all-sources", action="store_true", help="take in the synced people and the second feed")
     added.add_argument("--strict", action="store_true", help="publish nothing if any row is faulty")
     added.add_argument("--run-id", help="a name for the run; repeat it to resume after a stop")
 
@@ -180,6 +190,8 @@ def build_parser() -> ArgumentParser:
     added = _add_database_options(command(export, "warehouse", "url"))
     added.add_argument("--table", action="append", choices=STAR_TABLES, help="may be repeated (default: all)")
 
+    _add_database_options(command(deliver, "warehouse", "target", "url"))
+
     added = _add_convention_options(command(stream, "raw", "landing", "target"))
     added.add_argument("table", choices=("attendance", "checkins", "weekly-checkins"))
     added.add_argument("--max-files", type=int, help="the most files in one micro-batch")
@@ -255,7 +267,7 @@ def _add_report_options(parser: ArgumentParser) -> ArgumentParser:
     return _add_star_options(parser)
 
 
-def _deliver(rows: DataFrame, name: str, options: Namespace) -> None:
+def _store_or_show(rows: DataFrame, name: str, options: Namespace) -> None:
     if options.store_in:
         draft = TableStore(rows.sparkSession, options.store_in).draft()
         draft.replace(name, rows)

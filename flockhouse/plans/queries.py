@@ -3,6 +3,7 @@
 Each publishes to the store at `target`. Without a target it uses a new store in the session's shared folder.
 """
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from flockhouse.conventions import DEFAULT_AS_OF
 from flockhouse.operators.loads import read_with_action
 from flockhouse.plans import api_sync, dashboards, landing
+from flockhouse.plans.exchange import export_for_reporting
 from flockhouse.plans.refresh import STRICT_AUDIT, RefreshRefused, install_warehouse, refresh_warehouse
-from flockhouse.plans.summaries import table_summary
+from flockhouse.plans.summaries import feed_summary, table_summary
+from flockhouse.sources.database import Database
+from flockhouse.sources.embedded import embedded_database
 from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import TableStore
 from flockhouse.star.model import Star
@@ -32,6 +36,14 @@ def refresh_warehouse_full(
     return table_summary(refresh_warehouse(RawLayer.open(spark, raw_dir), store, as_of))
 
 
+def refresh_warehouse_all_sources(
+    spark: SparkSession, raw_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Rebuild the star with the synced people and the second feed in it, and count what they added to each table."""
+    store = TableStore.at_or_scratch(spark, target)
+    return feed_summary(refresh_warehouse(RawLayer.open(spark, raw_dir), store, as_of, all_sources=True))
+
+
 def refresh_warehouse_strict(
     spark: SparkSession, raw_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -55,11 +67,28 @@ def publish_dashboards(
     spark: SparkSession, raw_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store all dashboard reports and count their rows. The star that they share is built in scratch space."""
-    raw, store = RawLayer.open(spark, raw_dir), TableStore.at_or_scratch(spark, target)
-    star = Star(raw, as_of, stored=refresh_warehouse(raw, TableStore.at_or_scratch(spark), as_of, validations=()))
+    star, store = _stored_star(spark, raw_dir, as_of), TableStore.at_or_scratch(spark, target)
     return dashboards.dashboard_summary(dashboards.publish_dashboards(star, store))
 
 
+def export_reporting_database(
+    spark: SparkSession,
+    raw_dir: str,
+    database: Database | None = None,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Deliver the star, under its declared rules, and all dashboards to a database, and count what arrived there.
+
+    The dashboards and the rows that were held back are kept in `target`. Without a database, this is a trial run
+    against an embedded one.
+    """
+    star, store = _stored_star(spark, raw_dir, as_of), TableStore.at_or_scratch(spark, target)
+    reports = dashboards.published_reports(dashboards.publish_dashboards(star, store))
+    with nullcontext(database) if database else embedded_database(spark) as receiver:
+        return export_for_reporting(star, reports, receiver, store)
+
+
 def shred_api_json(spark: SparkSession, raw_dir: str, target: str | None = None) -> DataFrame:
     """Store the sync's responses as typed records, setting aside those without data."""
     responses = RawLayer.open(spark, raw_dir)["raw_api_json"]
@@ -71,3 +100,8 @@ def upsert_people_from_api(spark: SparkSession, raw_dir: str, target: str | None
     raw, store = RawLayer.open(spark, raw_dir), TableStore.at_or_scratch(spark, target)
     api_sync.seed_people(raw["raw_users"], store)
     return read_with_action(api_sync.apply_person_records(raw["raw_api_json"], store), api_sync.PEOPLE)
+
+
+def _stored_star(spark: SparkSession, raw_dir: str, as_of: date) -> Star:
+    raw = RawLayer.open(spark, raw_dir)
+    return Star(raw, as_of, stored=refresh_warehouse(raw, TableStore.at_or_scratch(spark), as_of, validations=()))
