@@ -30,9 +30,10 @@ from flockhouse.session import build_session
 from flockhouse.sources.database import Database
 from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import StaleDraftError, TableStore
-from flockhouse.star.model import Star, open_warehouse
+from flockhouse.star.attendance_loads import load_attendance_from_mark
+from flockhouse.star.model import Star, derive_star, open_warehouse
 from flockhouse.star.second_feed import with_second_feed
-from flockhouse.streaming.attendance import stream_attendance
+from flockhouse.streaming.attendance import stream_attendance, with_live_attendance
 from flockhouse.streaming.checkins import stream_checkin_fact, stream_weekly_checkins
 from flockhouse.streaming.deliveries import Landing
 
@@ -83,6 +84,13 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
         _show(release.read(check.__name__))
 
 
+def top_up(spark: SparkSession, options: Namespace) -> None:
+    """Add the register lines that were synced since the last load, without reading any older ones."""
+    draft = TableStore(spark, options.warehouse).draft()
+    load_attendance_from_mark(draft, derive_star(spark, options.raw))
+    draft.publish()
+
+
 def merge_late(spark: SparkSession, options: Namespace) -> None:
     """Update the meeting fact with registers that were submitted late."""
     merge_late_submissions(RawLayer.open(spark, options.raw), TableStore(spark, options.warehouse))
@@ -172,6 +180,7 @@ def build_parser() -> ArgumentParser:
     added.add_argument("--strict", action="store_true", help="publish nothing if any row is faulty")
     added.add_argument("--run-id", help="a name for the run; repeat it to resume after a stop")
 
+    command(top_up, "raw", "warehouse")
     command(merge_late, "raw", "warehouse")
     command(sync, "raw", "target")
 
@@ -237,6 +246,7 @@ def _today(spark: SparkSession, time_zone: str) -> date:
 
 
 def _add_star_options(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--live-attendance", metavar="FOLDER", help="use the attendance that a stream keeps there")
     parser.add_argument("--second-feed", action="store_true", help="include what only the second feed records")
     parser.add_argument("--merge-duplicates", action="store_true", help="count people registered twice once")
     return parser
@@ -244,6 +254,8 @@ def _add_star_options(parser: ArgumentParser) -> ArgumentParser:
 
 def _star(spark: SparkSession, options: Namespace) -> Star:
     star = open_warehouse(spark, options.warehouse)
+    if options.live_attendance:
+        star = with_live_attendance(star, TableStore(spark, options.live_attendance))
     if options.second_feed:
         star = with_second_feed(star)
     return without_duplicates(star) if options.merge_duplicates else star

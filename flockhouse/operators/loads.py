@@ -75,12 +75,14 @@ def not_stored(release: Release, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def stored_near(draft: Draft, table: Table, slices: DataFrame) -> DataFrame:
-    """The `scan_files` of a dated table's rows whose first key column lies in one of the `slices`.
+    """The `scan_files` of a table's rows whose first key column lies in one of the `slices`.
 
-    Only months that hold such a row are read. They come from a small index of what is stored, which this brings up
-    to date, and not from the source, where a date may have changed since its row was loaded.
+    Of a dated table, only months that hold such a row are read. They come from a small index of what is stored, which
+    this brings up to date, and not from the source, where a date may have changed since its row was loaded.
     """
     create_if_missing(draft, table)
+    if not table.dated_by:
+        return within(draft.scan_files(table.name), table.key[0], slices)
     key, index, indexed = table.key[0], months_name(table), draft.mark(table.name, _INDEXED_MARK)
     places = draft.scan(table.name, written_since=int(indexed or 0)).select(slice_of(key), MONTH_PARTITION)
     draft.replace(index, (places.union(draft.read(index)) if indexed else places).distinct())

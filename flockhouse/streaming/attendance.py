@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flockhouse.operators.loads import rejects_name, stored_near, upsert
-from flockhouse.operators.slices import slices_in, within
+from flockhouse.operators.loads import create_if_missing, rejects_name, stored_near, upsert
+from flockhouse.operators.slices import digest, slices_in, within
 from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table, text
 from flockhouse.schema.raw import ATTENDANCE
@@ -14,6 +14,7 @@ from flockhouse.session import cut_lineage, in_parallel
 from flockhouse.sources.store import Draft, TableStore
 from flockhouse.star.dimensions import dim_cell_group
 from flockhouse.star.meetings import LINE_PREFERENCE, cell_group_meetings, rejected_lines, winning_lines
+from flockhouse.star.model import Star
 from flockhouse.streaming.deliveries import Landing, keep_current
 
 # The attendance fact plus the sync date of the line that counts, which a later line has to beat.
@@ -26,6 +27,7 @@ LIVE_ATTENDANCE = Table(
 # The lines whose meeting, or its group, is not known yet.
 WAITING = f"{LIVE_ATTENDANCE.name}_waiting"
 _REJECTS = rejects_name(LIVE_ATTENDANCE)
+_MEETINGS_MARK = "meetings_digest"
 
 
 def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, target: TableStore) -> StreamingQuery:
@@ -33,7 +35,8 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
 
     A line replaces the stored one only if it ranks higher, so neither table depends on the order of the deliveries or
     on their repetition. The stored tables are the only state. Meetings and groups are read when the job starts. A line
-    that lands before its meeting waits in the store, and every start tries the waiting and rejected lines again.
+    that lands before its meeting waits in the store. Once the meetings have changed, a start tries the waiting and the
+    rejected lines again.
     """
     meetings = cell_group_meetings(events, dim_cell_group(groups)).select("event_key", "cg_key", "date_key")
     known = events.join(groups, F.col("event_group_key") == F.col("grp_id"), "left_semi").select("event_id")
@@ -61,8 +64,18 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
         )
 
     draft = target.draft()
-    if put_aside := [draft.read(name).select(*ATTENDANCE.columns) for name in (WAITING, _REJECTS) if name in draft]:
-        draft.leave_out(WAITING, _REJECTS)
-        load(draft, stack(put_aside))
+    everything = stack([meetings, known])
+    version = str(everything.agg(digest(*everything.columns)).first()[0])
+    if draft.mark(LIVE_ATTENDANCE.name, _MEETINGS_MARK) != version:
+        create_if_missing(draft, LIVE_ATTENDANCE)
+        if put_aside := [draft.read(name).select(*ATTENDANCE.columns) for name in (WAITING, _REJECTS) if name in draft]:
+            draft.leave_out(WAITING, _REJECTS)
+            load(draft, stack(put_aside))
+        draft.set_mark(LIVE_ATTENDANCE.name, _MEETINGS_MARK, version)
         draft.publish()
     return keep_current(LIVE_ATTENDANCE, landing.read(target.spark, ATTENDANCE), load, landing, target)
+
+
+def with_live_attendance(star: Star, live: TableStore) -> Star:
+    """The star with the stream's attendance, corrections included, in place of last night's."""
+    return star.replacing(fact_cg_attendance=live.latest().scan(LIVE_ATTENDANCE.name).drop("job_date"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType
 from flockhouse.conventions import DEFAULT_CONVENTIONS, Conventions
 from flockhouse.functions.dates import date_key, key_year, local_date, year_and_week
 from flockhouse.operators.loads import append_new, key_span, upsert
+from flockhouse.operators.slices import slices_in, within
 from flockhouse.reports.celebration import counts_by_kind
 from flockhouse.schema.model import Field, Table, integer
 from flockhouse.schema.raw import CHECKIN_ATTENDANCE, CHECKIN_EVENTS
@@ -47,7 +48,8 @@ def stream_checkin_fact(
 
     def load(draft: Draft, checkins: DataFrame) -> None:
         rows = fact_celebration_attendance(checkins, services, conventions).dropDuplicates(list(fact.key))
-        append_new(draft, fact, rows, among=draft.read(fact.name, key_span(checkins, "ca_id", "checkin_key")))
+        stored = draft.read(fact.name, key_span(checkins, "ca_id", "checkin_key"))
+        append_new(draft, fact, rows, among=within(stored, "checkin_key", slices_in(checkins, "ca_id")))
 
     return keep_current(fact, landing.read(target.spark, CHECKIN_ATTENDANCE), load, landing, target)
 

@@ -1,7 +1,7 @@
 import pytest
 
 from flockhouse.cli import main
-from flockhouse.schema.raw import CHECKIN_ATTENDANCE
+from flockhouse.schema.raw import ATTENDANCE, CHECKIN_ATTENDANCE
 from flockhouse.sources.store import TableStore
 from tests.support import checkin, group, line, meeting, person, record, response, values, write_raw, write_rows
 
@@ -37,16 +37,24 @@ def test_a_night_from_extracts_to_dashboards(spark, tmp_path, capsys):
     assert main(["compare", warehouse, "cg_health", old, "--key", "congregation_label", "year", "month"]) == 0
     assert "changed" in capsys.readouterr().out
 
+    landing, live = str(tmp_path / "landing"), str(tmp_path / "live")
+    write_rows(f"{landing}/1.parquet", ATTENDANCE, [line(1, 1, "1")])
+    assert main(["stream", raw, landing, live, "attendance"]) == 0
+    assert main(["report", warehouse, "cg_health", "--live-attendance", live]) == 0
+    assert "100.0" in capsys.readouterr().out
+
 
 def test_the_jobs_that_update_single_tables(tmp_path, store, capsys):
     newcomer = record("Person", 2, first_name="Bo", last_name="Ng", status="active")
     sent = response(newcomer, record("Person", 1, first_name="Renamed", last_name="Ng", status="active"))
-    raw = write_raw(tmp_path, users=[person(1)], groups=[group(1)], events=[meeting(1)], api_json=[sent])
+    registers = {"groups": [group(1)], "events": [meeting(1)], "attendance": [line(1, 1)]}
+    raw = write_raw(tmp_path, users=[person(1)], api_json=[sent], **registers)
 
-    for command in (["install"], ["merge-late", raw], ["sync", raw], ["unused", "--keep", "1"]):
+    for command in (["install"], ["top-up", raw], ["merge-late", raw], ["sync", raw], ["unused", "--keep", "1"]):
         assert main([*command, store.root]) == 0
 
     assert values(store.latest().read("fact_cg_submission"), "event_key") == [1]
+    assert values(store.latest().read("fact_cg_attendance"), "member_key") == [1]
     assert values(store.latest().read("people"), "user_id") == [1, 2]
     assert capsys.readouterr().out.startswith(f"{store.root}/people/load=")
 
