@@ -6,11 +6,14 @@ filter and are packed as the end id alone, and an empty table stays empty. For n
 follows its operator.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockhouse.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from flockhouse.llm.tables import read_table, stored, unwrapped
+from flockhouse.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble(run(build_session(), options.tables)).write.parquet(options.target)

@@ -10,8 +10,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from flockhouse.llm.arrays import binaries, flat_bytes, lists, offsets_of, ranges, run_offsets, scrambled
-from flockhouse.llm.arrays import slices, split_words, struct
+from flockhouse.llm.arrays import (
+    binaries,
+    flat_bytes,
+    lists,
+    offsets_of,
+    ranges,
+    run_offsets,
+    scrambled,
+    slices,
+    split_words,
+    struct,
+)
 from flockhouse.llm.workers import SLICE_BYTES, whole_groups
 
 # One bit of a 64-bit mask stands for each coordinate.

@@ -12,8 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockhouse.llm.suffix_index import MIN_BYTES, SuffixIndex, as_bytes, context_bytes, context_hash, place
-from flockhouse.llm.tables import DOCUMENT, Store, broadcast_if_few, joined_to_documents, stored, unwrapped
-from flockhouse.llm.tables import whole_text, working_folder, working_tables
+from flockhouse.llm.tables import (
+    DOCUMENT,
+    Store,
+    broadcast_if_few,
+    joined_to_documents,
+    stored,
+    unwrapped,
+    whole_text,
+    working_folder,
+    working_tables,
+)
 from flockhouse.operators.skew import splittable_join
 
 _RUN = ["first", "last", "anchor"]
@@ -137,6 +146,6 @@ def _maximal_spans(runs: DataFrame, min_bytes: int) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT).orderBy("first")
     end = F.col("last") + min_bytes
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = runs.withColumn("is_gap", F.col("first") > reached).withColumn("span", F.count_if("is_gap").over(in_order))
+    numbered = runs.withColumn("gap", F.col("first") > reached).withColumn("span", F.count_if("gap").over(in_order))
     spans = numbered.groupBy(*DOCUMENT, "span").agg(F.min("first").alias("start"), F.max(end).alias("end"))
     return spans.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))

@@ -20,8 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockhouse.llm.arrays import flat_bytes, lists, struct
-from flockhouse.llm.tables import DOCUMENT, releasing_shuffles, shuffle_partitions, stored, version, whole_text
-from flockhouse.llm.tables import working_tables
+from flockhouse.llm.tables import (
+    DOCUMENT,
+    releasing_shuffles,
+    shuffle_partitions,
+    stored,
+    version,
+    whole_text,
+    working_tables,
+)
 from flockhouse.llm.workers import per_text
 from flockhouse.operators.skew import splittable_join
 from flockhouse.session import temporary_setting
@@ -50,7 +57,7 @@ class SuffixIndex:
         if min_bytes < 8:
             raise ValueError("Anchors are chosen by eight bytes, so matches must have at least as many.")
         self._spark, self._folder = spark, Folder(spark, folder)
-        self._state = {"min_bytes": min_bytes, "buckets": buckets or shuffle_partitions(spark), "levels": [], "logs": []}
+        self._state = dict(min_bytes=min_bytes, buckets=buckets or shuffle_partitions(spark), levels=[], logs=[])
         if latest := self._folder.last_match("state-*.json"):
             self._state = self._folder.read_json(latest)
         self.min_bytes = self._state["min_bytes"]
@@ -86,7 +93,7 @@ class SuffixIndex:
         self._state = state
 
     def matches(self) -> DataFrame:
-        """The `SUFFIX` columns of every suffix that has the same first bytes (`core`) as another, some of them twice."""
+        """The `SUFFIX` columns of every suffix with the same first bytes (`core`) as another, some of them twice."""
         logs = [f"{self._folder.root}/{log}" for log in self._state["logs"]]
         return self._spark.read.schema(f"core binary, {_SUFFIX_FIELDS}").parquet(*logs)
 

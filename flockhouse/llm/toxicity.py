@@ -110,7 +110,7 @@ def fit_documents(texts: pa.Array, is_toxic: np.ndarray, landmarks: int) -> Toxi
 
 
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Sentences and their labels: all those of clean texts, and those of toxic texts that have the most telling words."""
+    """Sentences and their labels: all those of clean texts, and those of toxic texts with the most telling words."""
     split = pc.split_pattern_regex(texts, r"[.!?]+\s+|\n+")
     sentences, text_offsets = split.flatten(), split.offsets.to_numpy()
     words, offsets = _words_of(sentences)

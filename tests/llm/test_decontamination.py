@@ -23,8 +23,8 @@ def distances_by_table(pattern, text, free_start=True):
 def check_against_table(items, texts, percent):
     found = ItemMatcher(list(enumerate(items)), percent)(pa.array(texts, pa.string())).to_pylist()
     for text, matches in zip(texts, found, strict=True):
-        rows = [distances_by_table(item, text) for item in items]
-        close = [(n, row.min(), row.argmin()) for n, row in enumerate(rows) if row.min() <= len(items[n]) * percent // 100]
+        rows = enumerate(distances_by_table(item, text) for item in items)
+        close = [(n, row.min(), row.argmin()) for n, row in rows if row.min() <= len(items[n]) * percent // 100]
         assert [(match["item_id"], match["distance"], match["end"]) for match in matches] == close
         for match in matches:
             excerpt = text[match["start"] : match["end"]]
@@ -77,7 +77,8 @@ def test_a_large_benchmark_is_searched_in_passes_and_odd_rows_have_their_stated_
 
 def test_dropping_leaves_clean_rows_whole_and_takes_empty_tables(spark):
     item = prose(random.Random(2), 20)
-    docs, benchmark = with_clashing_columns(numbered(spark, [f"so {item}", *ODD_TEXTS])), benchmark_of(spark, [(1, item)])
+    docs = with_clashing_columns(numbered(spark, [f"so {item}", *ODD_TEXTS]))
+    benchmark = benchmark_of(spark, [(1, item)])
 
     assert drop_contaminated(docs, benchmark).orderBy("doc_id").collect() == docs.collect()[1:]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(ODD_TEXTS) + 1

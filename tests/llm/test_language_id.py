@@ -45,8 +45,9 @@ def test_unseen_mixed_text_is_split_where_its_language_changes(spark, model):
     parts = [(lang, prose(chance, n, ALPHABETS[lang][2:])) for lang, n in [("aa", 9), ("bb", 40), ("hi", 1), ("aa", 8)]]
     one_stray_word = f"{parts[0][1]} or {parts[3][1]}"
     very_long = " ".join([parts[1][1]] * 3_000)
+    mixed = "😀 ".join(part for _, part in parts)
 
-    found = by_id(identify_languages(numbered(spark, ["😀 ".join(p for _, p in parts), one_stray_word, very_long]), model))
+    found = by_id(identify_languages(numbered(spark, [mixed, one_stray_word, very_long]), model))
 
     assert [(span.lang, found[0].text[span.start : span.end]) for span in found[0].spans] == parts
     letters = [len(part.replace(" ", "")) for _, part in parts]

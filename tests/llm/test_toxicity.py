@@ -59,14 +59,14 @@ def test_the_kernel_and_its_folded_weights_equal_counting_subsequences():
     expected = [[kernel_by_enumeration(word, landmark) for landmark in landmarks] for word in words]
 
     assert space.kernel(pa.array(words)) == pytest.approx(np.array(expected))
-    for sign in (1, -1):
-        folded = responses(space.feature_weights(sign * direction), pa.array(words), floor=0.1)
-        assert folded == pytest.approx(np.maximum(space.coordinates(pa.array(words)) @ (sign * direction), 0.1), rel=1e-5)
+    for either in (direction, -direction):
+        folded = responses(space.feature_weights(either), pa.array(words), floor=0.1)
+        assert folded == pytest.approx(np.maximum(space.coordinates(pa.array(words)) @ either, 0.1), rel=1e-5)
 
 
 def test_unseen_sentences_are_told_apart_even_if_the_insult_is_disguised(spark, model):
     chance = random.Random(2)
-    disguises = [str.upper, " ".join, ".".join, lambda w: f"{w[:3]}x{w[3:]}", lambda w: w[:5] + w[4:], lambda w: f"*{w}!"]
+    disguises = [str.upper, " ".join, ".".join, lambda w: f"{w[:3]}x{w[3:]}", lambda w: w[:5] + w[4:], "*{}!".format]
     toxic = [sentence(chance, disguise(insult)) for insult in INSULTS for disguise in disguises]
     clean = [sentence(chance) for _ in range(300)]
     very_long = prose(chance, 60_000)
