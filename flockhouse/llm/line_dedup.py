@@ -31,7 +31,7 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = 3, gram: int = 2) -> Da
         raise ValueError("A fingerprint needs from 1 to min_run lines.")
     with working_tables(docs.sparkSession) as keep:
         fingerprints = keep(winnow(docs.where(F.col("doc_id").isNotNull()), min_run, gram))
-        shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+        shared = fingerprints.groupBy("fingerprint").agg(F.sum("positions").alias("positions")).where("positions > 1")
         runs = keep(_extend(splittable_join(fingerprints, shared, "fingerprint", "left_semi"), min_run))
         place = F.struct(*DOCUMENT, "first_line")
         firsts = runs.groupBy("run").agg(F.min(place).alias("first_place"))
@@ -45,7 +45,8 @@ def winnow(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     """The least gram hash in each window of `min_run` lines, once for all the windows in a row that select it.
 
     Equal runs select equal fingerprints, so none is missed. With each `fingerprint` come the hashed
-    `lines` of its windows, which is as far as a match must be extended before the next fingerprint takes over.
+    `lines` of its windows, which is as far as a match must be extended before the next fingerprint takes over, and
+    the number of `positions` at which it occurs in them.
     """
 
     def hashed(line: Column, number: Column) -> Column:
@@ -56,9 +57,13 @@ def winnow(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
         return ~F.get("minima", window).eqNullSafe(F.get("minima", window - 1))
 
     def selection(first_window: Column, position: Column) -> Column:
-        windows = F.get("changes", position + 1) - first_window
-        lines = F.slice("lines", first_window + 1, windows + min_run - 1)
-        return F.struct(F.get("minima", first_window).alias("fingerprint"), lines.alias("lines"))
+        fingerprint, size = F.get("minima", first_window), F.get("changes", position + 1) - first_window + min_run - 1
+        equal_grams = F.filter(F.slice("grams", first_window + 1, size - gram + 1), lambda each: each == fingerprint)
+        return F.struct(
+            fingerprint.alias("fingerprint"),
+            F.size(equal_grams).alias("positions"),
+            F.slice("lines", first_window + 1, size).alias("lines"),
+        )
 
     rows = docs.select("doc_id", version(), _once(F.array_compact(F.transform(_lines(), hashed))).alias("lines"))
     return (
