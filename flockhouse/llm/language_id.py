@@ -120,15 +120,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": pa.repeat(language, len(slots)), "slot": slots, "n": counts[slots]})
 
 
-def _word_scores(model: LanguageModel, words: _Words) -> np.ndarray:
-    """How far each language (row) is behind the best for each word. A script that none uses favours none."""
+def _word_scores(model: LanguageModel, words: _Words, penalty: int) -> np.ndarray:
+    """How far each language (row) is behind the best for each word. A script that none uses favours none.
+
+    Unless its script rules a language out, one word never outweighs a switch. It may be a name or a loanword.
+    """
     is_possible = model.uses[:, words.scripts]
     scores = np.full(is_possible.shape, -(1 << 60))
     for language in np.flatnonzero(is_possible.any(axis=1)):
         per_position = sum(model.gram_scores[language].take(grams) for grams in words.grams)
         totals = np.add.reduceat(per_position, words.first_grams, dtype=np.int64)
         np.copyto(scores[language], totals, where=is_possible[language])
-    return np.maximum(scores - scores.max(axis=0), _RULED_OUT).astype(np.int32)
+    return np.maximum(scores - scores.max(axis=0), np.where(is_possible, -max(penalty, 1), _RULED_OUT)).astype(np.int32)
 
 
 def _label(model: LanguageModel, penalty: int, words: _Words) -> pa.Array:
@@ -136,7 +139,7 @@ def _label(model: LanguageModel, penalty: int, words: _Words) -> pa.Array:
     firsts = lasts = labels = np.zeros(0, np.int64)
     if model.languages and len(words.starts):
         is_first = np.diff(words.texts, prepend=-1) > 0
-        firsts, lasts, labels = best_spans(_word_scores(model, words), is_first, penalty)
+        firsts, lasts, labels = best_spans(_word_scores(model, words, penalty), is_first, penalty)
     owners, sizes = words.texts[firsts], words.ends - words.starts
     span_offsets = np.searchsorted(owners, np.arange(n_texts + 1))
 
