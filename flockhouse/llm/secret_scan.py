@@ -33,10 +33,10 @@ BASE_RULES = (
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]{1,31}-----)?"),
-    Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("stripe", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
-    Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
+    Rule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s/:@]{1,64}:[^\s/:@]{3,128}@"),
 )
