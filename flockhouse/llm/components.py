@@ -20,35 +20,49 @@ LINKS_PER_TASK = 500_000
 def components(links: DataFrame, keep: Store, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each `doc_id` in the stored links (`a`, `b`), with the smallest id that it can reach as its `component`.
 
-    In each pass every task joins up its own share of the links, and every node then moves to the lowest-hashed node
-    that some task connected it with. That shrinks any graph by a constant share, and the small dense groups that
-    copies form at once. Ranges of links are dealt out evenly, so a hub is spread over many tasks.
+    In each pass the links are joined up in shares of bounded size, and every node then moves to the lowest-hashed node
+    that some share connected it with. That shrinks any graph by a constant part. A share is a stretch of the links as
+    they are stored, which takes no shuffle, keeps links that were found together in one place, and splits a hub.
     """
     ship_library(links.sparkSession)
     labels = None
     for seed in count():
-        tasks = max(1, -(-links.count() // links_per_task))
-        dealt = links.repartitionByRange(tasks, "a", "b")
-        stars = keep(dealt.mapInArrow(partial(_join_up, seed), "a long, b long, priority long"))
+        shares = links.coalesce(max(1, -(-links.count() // links_per_task)))
+        stars = keep(shares.mapInArrow(partial(_join_shares, seed, links_per_task), "a long, b long, priority long"))
         moves = keep(stars.groupBy("b").agg(F.min_by("a", "priority")).toDF("node", "label"))
         labels = moves if labels is None else keep(_moved(labels, "label", moves))
-        # If no node was seen by two tasks, each task had whole components.
+        # If no node was in two shares, each share had whole components.
         if stars.count() == moves.count():
             break
-        links = keep(_moved(_moved(stars, "a", moves), "b", moves).where("a != b").distinct())
+        links = keep(_moved(_moved(stars.drop("priority"), "a", moves), "b", moves).where("a != b").distinct())
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return keep(splittable_join(labels, smallest, "label", "inner").select(F.col("node").alias("doc_id"), "component"))
 
 
+def joined_further(groups: DataFrame, links: DataFrame, keep: Store) -> DataFrame:
+    """Earlier `components` after more stored links, whose ends are their component ids or nodes that had none."""
+    merges = components(links, keep)
+    return _moved(groups, "component", merges).union(merges.join(groups, "doc_id", "left_anti"))
+
+
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     joined = splittable_join(rows, moves.toDF(column, "target"), column, "left")
     return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 
-def _join_up(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links with one from the lowest-hashed node of each component (`a`) to each member (`b`)."""
-    if not (batches := list(batches)):
-        return
+def _join_shares(seed: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share = []
+    for part in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        if sum(map(len, share)) + len(part) > size:
+            yield _join_up(seed, share)
+            share = []
+        share.append(part)
+    if share:
+        yield _join_up(seed, share)
+
+
+def _join_up(seed: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Replace some links with one from the lowest-hashed node of each component (`a`) to each member (`b`)."""
     ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
     hashes = scrambled(scrambled(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
     priorities, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
@@ -59,4 +73,4 @@ def _join_up(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             roots = roots[roots]
         pairs = roots[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
-    yield pa.record_batch({"a": nodes[roots], "b": nodes, "priority": priorities[roots]})
+    return pa.record_batch({"a": nodes[roots], "b": nodes, "priority": priorities[roots]})

@@ -107,7 +107,7 @@ def entries_with_candidates(similarity: Similarity, batches: Iterator[pa.RecordB
 
 
 def confirmed_links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From entries with their texts, sorted by tile, just enough true links (`a`, `b`) to connect what is similar."""
+    """From entries with their texts, sorted by tile, just enough true links between their components (`a`, `b`)."""
     for entries in whole_groups(batches, "posting", "tile"):
         tiles = (entries[start:end] for start, end in pairwise(_tile_offsets(entries)))
         links = np.array([link for tile in tiles for link in _spanning_links(tile, similarity)], np.int64)
@@ -122,7 +122,7 @@ def _spanning_links(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tu
     sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
     vocabulary, members = np.unique(np.concatenate([shingles for shingles, _ in sets]), return_inverse=True)
     offsets, is_own = offsets_of(sizes), np.zeros(len(vocabulary), np.int32)
-    ids, groups = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
+    ids, groups = tile["component"].to_numpy(), tile["component"].to_numpy().copy()
     for row in np.flatnonzero(is_candidate.any(axis=1)):
         partners = np.flatnonzero(is_candidate[row] & (groups != groups[row]))
         if not len(partners):

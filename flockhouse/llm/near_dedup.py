@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.llm import minhash
-from flockhouse.llm.components import components
+from flockhouse.llm.components import components, joined_further
 from flockhouse.llm.minhash import COORDINATES, Similarity
 from flockhouse.llm.tables import DOCUMENT, Store, broadcast_if_few, stored, version, whole_text, working_tables
 from flockhouse.llm.workers import per_text
@@ -54,7 +54,7 @@ def near_duplicate_groups(
         if not long_lists.isEmpty():
             late_links = _links(_across_blocks(long_lists, groups, block_weight, keep), texts, similarity, keep)
             if not late_links.isEmpty():
-                groups = components(links.union(late_links), keep)
+                groups = joined_further(groups, late_links, keep)
 
         component = F.coalesce("component", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id"))
