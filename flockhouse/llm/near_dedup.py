@@ -47,10 +47,10 @@ def near_duplicate_groups(
         copies = usable.select("digest", F.col("doc_id").alias("b")).join(distinct, "digest")
         links = keep(copies.select(F.col("doc_id").alias("a"), "b").where("a != b"))
 
-        entries = _prefix_entries(distinct, similarity, keep)
-        links = links.union(_links(_within_blocks(entries, block_weight), texts, similarity, keep))
+        prefixes = _prefixes(distinct, similarity, keep)
+        links = links.union(_links(_within_blocks(_entries(prefixes), block_weight), texts, similarity, keep))
         groups = components(links, keep)
-        long_lists = entries.where(F.col("list_weight") > block_weight)
+        long_lists = _entries(prefixes, heavier_than=block_weight)
         if not long_lists.isEmpty():
             late_links = _links(_across_blocks(long_lists, groups, block_weight, keep), texts, similarity, keep)
             if not late_links.isEmpty():
@@ -73,8 +73,8 @@ def _weight() -> Column:
     return F.col("n_shingles") + DOCUMENT_WEIGHT
 
 
-def _prefix_entries(distinct: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
-    """One row per document and `posting` in its prefix, with the `list_weight` and a mask of the whole `prefix`.
+def _prefixes(distinct: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
+    """Per document, the shared `lists` among its rarest ones, and a mask of their coordinates as `prefix`.
 
     Postings that no other document has are the rarest. They use up places in the prefix, but need no entry.
     """
@@ -87,7 +87,13 @@ def _prefix_entries(distinct: DataFrame, similarity: Similarity, keep: Store) ->
     prefixes = per_document.where(places > 0).withColumn("lists", F.slice("lists", 1, places))
     mask = F.expr(f"aggregate(lists.posting, 0L, (mask, posting) -> mask | shiftleft(1L, posting & {COORDINATES - 1}))")
     described = prefixes.withColumn("prefix", mask).join(distinct.drop("digest", "postings"), DOCUMENT)
-    return keep(described).select("*", F.inline("lists")).drop("lists")
+    return keep(described)
+
+
+def _entries(prefixes: DataFrame, heavier_than: int = 0) -> DataFrame:
+    """One row per document and list in its prefix, with the list's `posting` and `list_weight`."""
+    lists = F.filter("lists", lambda each: each["list_weight"] > heavier_than) if heavier_than else F.col("lists")
+    return prefixes.select("*", F.inline(lists)).drop("lists")
 
 
 def _block(blocks: Column) -> Column:
