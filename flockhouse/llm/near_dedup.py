@@ -37,14 +37,10 @@ def near_duplicate_groups(
     A document is kept if it is that smallest one. Texts without words, null or not, are linked with nothing. Rows
     without an id are kept and have no component. Rows that share an id are in one component, whatever their texts.
     """
-    sketch = per_text(docs.sparkSession, lambda: partial(minhash.sketch, similarity), minhash.SKETCH_TYPE)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     with working_tables(docs.sparkSession) as keep:
-        sketches = keep(texts.select("doc_id", version(), sketch.alias("sketch")).select(*DOCUMENT, "sketch.*"))
-        usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        first = F.min(F.struct(*DOCUMENT, "n_shingles", "signature", "postings")).alias("first")
-        distinct = keep(usable.groupBy("digest").agg(first).select("digest", "first.*"))
-        copies = usable.select("digest", F.col("doc_id").alias("b")).join(distinct, "digest")
+        members, distinct = _collapse_equal_sets(texts, similarity, keep)
+        copies = members.select("digest", F.col("doc_id").alias("b")).join(distinct, "digest")
         links = keep(copies.select(F.col("doc_id").alias("a"), "b").where("a != b"))
 
         prefixes = _prefixes(distinct, similarity, keep)
@@ -58,7 +54,7 @@ def near_duplicate_groups(
 
         component = F.coalesce("component", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id"))
-        grouped = sketches.join(groups, "doc_id", "left")
+        grouped = members.join(groups, "doc_id", "left")
         return stored(grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")))
 
 
@@ -69,6 +65,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.join(broadcast_if_few(dropped), "doc_id", "left_anti").select("row.*")
 
 
+def _collapse_equal_sets(texts: DataFrame, similarity: Similarity, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """Every row's set size and `digest`, and the whole sketch of the first document with each non-empty set."""
+    sketch = per_text(texts.sparkSession, lambda: partial(minhash.sketch, similarity), minhash.SKETCH_TYPE)
+    with working_tables(texts.sparkSession) as briefly:
+        sketches = briefly(texts.select("doc_id", version(), sketch.alias("sketch")).select(*DOCUMENT, "sketch.*"))
+        usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        first = F.min(F.struct(*DOCUMENT, "n_shingles", "signature", "postings")).alias("first")
+        distinct = usable.groupBy("digest").agg(first).select("digest", "first.*")
+        return keep(sketches.select("doc_id", "n_shingles", "digest")), keep(distinct)
+
+
 def _weight() -> Column:
     return F.col("n_shingles") + DOCUMENT_WEIGHT
 
@@ -80,7 +87,7 @@ def _prefixes(distinct: DataFrame, similarity: Similarity, keep: Store) -> DataF
     """
     postings = distinct.select(*DOCUMENT, "n_shingles", F.explode("postings").alias("posting"))
     lists = postings.groupBy("posting").agg(F.count("*").alias("documents"), F.sum(_weight()).alias("list_weight"))
-    shared = splittable_join(postings, lists.where("documents > 1"), "posting", "inner")
+    shared = splittable_join(postings, keep(lists.where("documents > 1")), "posting", "inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("list_weight", "posting")))
     per_document = shared.groupBy(*DOCUMENT).agg(rarest_first.alias("lists"))
     places = F.size("lists") - similarity.min_collisions + 1
