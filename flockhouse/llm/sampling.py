@@ -5,18 +5,21 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MOST_STRATA = 1_000
 _DRAWS = 1 << 62
 
 
 def bounded_sample(rows: DataFrame, key: str, stratum: Column, most_keys: int) -> DataFrame:
-    """The rows of the `most_keys` keys with the lowest hashes in each non-null stratum. There must be few strata.
+    """The rows of the `most_keys` keys with the lowest hashes in each non-null stratum.
 
     The rows are not shuffled. Their counts say roughly where each stratum's cut-off lies, and only the hashes below
     twice that are gathered to find it.
     """
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
     draws = rows.select(stratum.alias("stratum"), draw.alias("draw")).dropna()
-    sizes = dict(draws.groupBy("stratum").count().collect())
+    sizes = dict(draws.groupBy("stratum").count().limit(MOST_STRATA + 1).collect())
+    if len(sizes) > MOST_STRATA:
+        raise ValueError(f"A model can tell at most {MOST_STRATA} classes apart.")
     if max(sizes.values(), default=0) <= most_keys:
         return rows.where(stratum.isNotNull())
     low = draws.where(F.col("draw") / _DRAWS < (2 * most_keys + 50) / lookup(sizes, F.col("stratum")))
