@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockhouse.llm.arrays import binaries, flat_bytes, offsets_of, owners, run_offsets, slices, split_words
+from flockhouse.llm.arrays import binaries, flat_bytes, offsets_of, owners, run_offsets, scrambled, slices, split_words
 from flockhouse.llm.sampling import bounded_sample
 from flockhouse.llm.string_kernel import FEATURES, Landmarks, Spelling, fit_svm, responses
 from flockhouse.llm.tables import unwrapped, whole_text
@@ -154,32 +154,53 @@ def fit_sentences(sentences: pa.Array, is_toxic: np.ndarray, landmarks: int) ->
 
 
 def _evidence(words: pa.Array, offsets: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """For each word, how strongly its most telling substring marks the bags that hold it as toxic, or else 0.
+    """For each word, how strongly it marks the bags that hold it as toxic: as a whole, or by its average substring.
 
-    The measure is the log-likelihood ratio between the toxic share of those bags and that of all bags.
+    The substrings speak for rare variants of an insult. Their square roots are averaged, which keeps out harmless
+    words that only start like one.
+    """
+    ratios, evidence = _likelihood_ratios(*_in_new_contexts(words, offsets), is_toxic), []
+    for part in slices(words, 1 << 17):
+        spelling = Spelling(part)
+        found = sum(np.sqrt([ratios[each] * fits, fits]) for each, fits, _ in spelling.subsequences(_SUBSTRINGS))
+        roots, substrings = np.add.reduceat(found, spelling.offsets[:-1], axis=1)
+        evidence.append(np.maximum((roots / np.maximum(substrings, 1)) ** 2, ratios[_whole_words(spelling)]))
+    return np.concatenate(evidence)
+
+
+def _in_new_contexts(words: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Each word only where it first has those two neighbours, so that copies of a toxic text do not taint all of it."""
+    numbers = words.dictionary_encode().indices.to_numpy().astype(np.uint32)
+    contexts = scrambled(numbers.astype(np.uint64) << 32 | np.roll(numbers, 1)) + np.roll(numbers, -1)
+    is_new = np.zeros(len(words), bool)
+    is_new[np.unique(contexts, return_index=True)[1]] = True
+    return words.filter(is_new), offsets_of(is_new)[offsets]
+
+
+def _likelihood_ratios(words: pa.Array, offsets: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """For each hashed word and substring, the log-likelihood ratio between the toxic share of its bags and of all.
+
+    It is 0 if most of its bags are clean. The first toxic bag does not count, as any rare word has one by chance.
     """
-    if not is_toxic.any():
-        return np.zeros(len(words))
     edges, bags = offsets[run_offsets(offsets[:-1] // 20_000)], owners(offsets)
     counts = np.zeros((2, FEATURES), np.int32)
     for start, end in zip(edges[:-1], edges[1:]):
-        spelling = Spelling(words[start:end])
-        rows = bags[start:end][spelling.words] * FEATURES
-        cells = np.sort(np.concatenate([(rows + f)[fits] for f, fits, _ in spelling.subsequences(_SUBSTRINGS)]))
+        spelling, rows = Spelling(words[start:end]), bags[start:end] * FEATURES
+        substrings = ((rows[spelling.words] + each)[fits] for each, fits, _ in spelling.subsequences(_SUBSTRINGS))
+        cells = np.sort(np.concatenate([rows + _whole_words(spelling), *substrings]))
         holders, features = np.divmod(cells[run_offsets(cells)[:-1]], FEATURES)
         np.add.at(counts.ravel(), is_toxic[holders] * FEATURES + features, np.int32(1))
     seen = np.flatnonzero(counts[1] > counts[0])
     clean, toxic = counts[:, seen]
-    share, usual = (toxic + 0.5) / (toxic + clean + 1), min(is_toxic.mean(), 0.5)
+    share, usual = (toxic + 0.5) / (toxic + clean + 1), min(is_toxic.sum() / max(len(is_toxic), 1), 0.5)
     ratios = np.zeros(FEATURES, np.float32)
-    ratios[seen] = toxic * np.log(share / usual) + clean * np.log((1 - share) / (1 - usual))
+    ratios[seen] = np.maximum((toxic - 1) * np.log(share / usual) + clean * np.log((1 - share) / (1 - usual)), 0)
+    return ratios
 
-    evidence = []
-    for part in slices(words, 1 << 17):
-        spelling = Spelling(part)
-        best = np.max([ratios[features] * fits for features, fits, _ in spelling.subsequences(_SUBSTRINGS)], axis=0)
-        evidence.append(np.maximum.reduceat(best, spelling.offsets[:-1]))
-    return np.concatenate(evidence)
+
+def _whole_words(spelling: Spelling) -> np.ndarray:
+    ((trigrams, fits, _),) = spelling.subsequences([(0, 1, 2)])
+    return np.add.reduceat(trigrams * fits, spelling.offsets[:-1]) % FEATURES
 
 
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

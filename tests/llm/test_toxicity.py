@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from flockhouse.llm.string_kernel import DECAY, LENGTHS, MOST_GAPS, Landmarks, responses
-from flockhouse.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
+from flockhouse.llm.toxicity import THRESHOLD, drop_toxic, label_sentences, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, with_clashing_columns
 
 INSULTS = ["blorfhead", "snargle", "quibwit", "drazzock"]
@@ -76,6 +76,18 @@ def test_unseen_sentences_are_told_apart_even_if_the_insult_is_disguised(spark,
     assert (scores >= THRESHOLD).tolist() == [True] * (len(toxic) + 1) + [False] * (len(clean) + 1)
 
 
+def test_only_the_insulting_sentences_of_toxic_texts_are_labelled_toxic_despite_copies_and_lookalikes():
+    chance = random.Random(3)
+    toxic = [f"{sentence(chance)} {sentence(chance, INSULTS[n % 4])} {sentence(chance)}" for n in range(80)]
+    toxic += [f"{toxic[0]} {number}" for number in range(60)] + [f"{toxic[1]} {sentence(chance, 'snarfomatic')}"]
+    texts = [sentence(chance) for _ in range(200)] + toxic
+
+    sentences, is_toxic = label_sentences(pa.array(texts), np.arange(len(texts)) >= 200)
+
+    assert is_toxic.sum() == len(toxic)
+    assert is_toxic.tolist() == [any(insult in each for insult in INSULTS) for each in sentences.to_pylist()]
+
+
 def test_odd_rows_are_scored_and_kept_whole(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "fine"), (3, "fine"), (3, "fine")]
     docs = with_clashing_columns(documents(spark, [*rows, (None, "you snargle"), (3, "you snargle")]))
