@@ -31,7 +31,7 @@ SCORE_UNIT = 64
 LEAST_SCRIPT_SHARE = 0.02
 
 _RULED_OUT = -(1 << 28)
-_VERDICT = "lang_pred string, score double, spans array<struct<lang: string, start: long, end: long>>"
+_LABELS = "lang_pred string, score double, spans array<struct<lang: string, start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -73,9 +73,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     penalty = round(switch_penalty * SCORE_UNIT)
-    verdict = per_text(docs.sparkSession, lambda: partial(label_texts, shared.value, penalty), _VERDICT)
-    rows = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
-    return unwrapped(rows, **{name: F.col("verdict")[name] for name in ("lang_pred", "score", "spans")})
+    labels = per_text(docs.sparkSession, lambda: partial(label_texts, shared.value, penalty), _LABELS)
+    rows = docs.select(F.struct("*").alias("row"), labels.alias("labels"))
+    return unwrapped(rows, **{name: F.col("labels")[name] for name in ("lang_pred", "score", "spans")})
 
 
 def label_texts(model: LanguageModel, penalty: int, texts: pa.Array) -> pa.Array:
