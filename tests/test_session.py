@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from flockhouse.session import cut_lineage, in_parallel, shared_folder, temporary_setting
+from flockhouse.session import cut_lineage, in_parallel, moved_to, session_with, shared_folder, temporary_setting
 
 
 def session_without_shared_folder(master):
@@ -40,6 +40,15 @@ def test_a_temporary_setting_leaves_no_trace(spark, name):
     assert spark.conf.getAll == before
 
 
+def test_rows_move_to_a_session_whose_setting_the_original_never_sees(spark):
+    name = "spark.sql.shuffle.partitions"
+
+    rows = moved_to(session_with(spark, name, "3"), spark.range(2))
+
+    assert (rows.count(), rows.sparkSession.conf.get(name), spark.conf.get(name)) == (2, "3", "8")
+    assert rows.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
 def test_parallel_actions_inherit_job_properties_and_return_in_order(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")
