@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flockhouse.catalog import REPORTS
 from flockhouse.conventions import DEFAULT_CONVENTIONS, Conventions
@@ -35,7 +36,7 @@ from flockhouse.star.model import Star, derive_star, open_warehouse
 from flockhouse.star.second_feed import with_second_feed
 from flockhouse.streaming.attendance import stream_attendance, with_live_attendance
 from flockhouse.streaming.checkins import stream_checkin_fact, stream_weekly_checkins
-from flockhouse.streaming.deliveries import Landing
+from flockhouse.streaming.deliveries import Landing, follow_landings
 
 log = logging.getLogger("flockhouse")
 
@@ -143,14 +144,15 @@ def deliver(spark: SparkSession, options: Namespace) -> None:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from files as they land."""
-    raw, target = RawLayer.open(spark, options.raw), TableStore(spark, options.target)
-    landing = Landing(options.landing, options.max_files, options.poll_every)
-    if options.table == "attendance":
-        job = stream_attendance(landing, raw["raw_events"], raw["raw_groups"], target)
-    else:
-        start = stream_checkin_fact if options.table == "checkins" else stream_weekly_checkins
-        job = start(landing, raw["raw_checkin_events"], target, _conventions(options))
-    job.awaitTermination()
+    landing, target = Landing(options.landing, options.max_files, options.poll_every), TableStore(spark, options.target)
+
+    def start(raw: RawLayer) -> StreamingQuery:
+        if options.table == "attendance":
+            return stream_attendance(landing, raw["raw_events"], raw["raw_groups"], target)
+        job = stream_checkin_fact if options.table == "checkins" else stream_weekly_checkins
+        return job(landing, raw["raw_checkin_events"], target, _conventions(options))
+
+    follow_landings(lambda: RawLayer.open(spark, options.raw), start)
 
 
 def unused(spark: SparkSession, options: Namespace) -> None:

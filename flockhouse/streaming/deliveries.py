@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flockhouse.operators.loads import create_if_missing
 from flockhouse.schema.model import Table
+from flockhouse.sources.raw import RawLayer
 from flockhouse.sources.store import Draft, TableStore
 
 LAST_BATCH_MARK = "last_micro_batch"
+SECONDS_BETWEEN_LOOKS = 60
 
 
 @dataclass(frozen=True)
@@ -69,3 +71,13 @@ def keep_current(
         .foreachBatch(publish)
         .start()
     )
+
+
+def follow_landings(open_raw: Callable[[], RawLayer], start: Callable[[RawLayer], StreamingQuery]) -> None:
+    """Run a job until it ends, starting it anew after each landing of the raw layer that it looks things up in."""
+    raw = open_raw()
+    job = start(raw)
+    while not job.awaitTermination(SECONDS_BETWEEN_LOOKS):
+        if (latest := open_raw()).release_no != raw.release_no:
+            job.stop()
+            raw, job = latest, start(latest)

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from flockhouse.star.meetings import rejected_lines
 from flockhouse.star.model import derive_star
 from flockhouse.streaming.attendance import LIVE_ATTENDANCE, WAITING, stream_attendance
 from flockhouse.streaming.checkins import WEEKLY_CHECKINS, stream_checkin_fact, stream_weekly_checkins
-from flockhouse.streaming.deliveries import Landing
+from flockhouse.streaming.deliveries import Landing, follow_landings
 from tests.support import assert_same_table, group, line, meeting, run_sql, values, write_rows
 
 
@@ -119,3 +120,15 @@ def test_the_table_is_readable_before_anything_lands(star, landing, store):
     stream_checkin_fact(landing, star.raw["raw_checkin_events"], store).awaitTermination()
 
     assert store.latest().read(FACT_CELEBRATION_ATTENDANCE.name).count() == 0
+
+
+def test_a_running_job_is_started_anew_after_each_landing_and_only_then():
+    landings, has_ended, steps = iter([1, 1, 2, 2]), iter([False, False, False, True]), []
+
+    def start(raw):
+        steps.append(raw.release_no)
+        return SimpleNamespace(awaitTermination=lambda _: next(has_ended), stop=lambda: steps.append("stop"))
+
+    follow_landings(lambda: SimpleNamespace(release_no=next(landings)), start)
+
+    assert steps == [1, "stop", 2]
