@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -32,6 +33,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def default_log_level():
+    """The command line turns on progress messages, which must not carry over into the next test."""
+    yield
+    logging.getLogger("flockhouse").setLevel(logging.NOTSET)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -26,7 +26,7 @@ DATASETS = ("sample_dir", "awkward_dir", "empty_dir")
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Starts the selected cases several at a time, since one small query cannot keep the cores busy."""
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_equals_its_sql]
 
     def run(name, raw_dir):
         return QUERIES[name](spark, raw_dir).toArrow()
