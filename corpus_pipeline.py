@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, update `n_chars`, and drop the documents that this leaves blank."""
-    cleaned = line_dedup.delete_repeated_runs(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    """Delete the lines that occurred earlier, update `n_chars`, and drop the documents that this leaves blank."""
+    cleaned = line_dedup.delete_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     is_changed = F.col("n_lines_deleted") > 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:

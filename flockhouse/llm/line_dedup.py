@@ -1,5 +1,6 @@
-"""Deleting runs of lines that occurred earlier in the corpus, found by winnowing (Schleimer and others, 2003).
+"""Deleting lines that occurred earlier in the corpus.
 
+Long runs are found by winnowing (Schleimer and others, 2003), and shorter repeats by the first place of every line.
 Only Spark's own functions are used. Positions are matched through aggregates and never in pairs, so a footer that a
 third of the documents share costs no more than any other lines.
 """
@@ -13,6 +14,15 @@ from flockhouse.llm.tables import DOCUMENT, joined_to_documents, stored, unwrapp
 from flockhouse.operators.skew import splittable_join
 
 
+def delete_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Delete from `text` every line that also occurs earlier, however short or rare, and keep its first occurrence.
+
+    A blank line goes only if it lies in a repeated run of three or more lines. The order, the comparison and the
+    returned rows are those of `delete_repeated_runs`.
+    """
+    return _delete_repeats(docs, min_run=3, gram=2, single_lines=True)
+
+
 def delete_repeated_runs(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
     """Delete from `text` every run of `min_run` or more lines that also starts earlier, and keep its first occurrence.
 
@@ -29,10 +39,16 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = 3, gram: int = 2) -> Da
     """
     if not 1 <= gram <= min_run:
         raise ValueError("A fingerprint needs from 1 to min_run lines.")
+    return _delete_repeats(docs, min_run, gram, single_lines=False)
+
+
+def _delete_repeats(docs: DataFrame, min_run: int, gram: int, single_lines: bool) -> DataFrame:
+    identified = docs.where(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession) as keep:
-        fingerprints = keep(winnow(docs.where(F.col("doc_id").isNotNull()), min_run, gram))
+        fingerprints = keep(winnow(identified, min_run, gram))
         shared = fingerprints.groupBy("fingerprint").agg(F.sum("positions").alias("positions")).where("positions > 1")
-        runs = keep(_extend(splittable_join(fingerprints, shared, "fingerprint", "left_semi"), min_run))
+        runs = _extend(splittable_join(fingerprints, shared, "fingerprint", "left_semi"), min_run)
+        runs = keep(runs.unionByName(_runs_of_one(identified)) if single_lines else runs)
         place = F.struct(*DOCUMENT, "first_line")
         firsts = runs.groupBy("run").agg(F.min(place).alias("first_place"))
         later = splittable_join(runs, firsts, "run", "inner").where(place > F.col("first_place"))
@@ -50,7 +66,7 @@ def winnow(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     """
 
     def hashed(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(" \t\r\f\v"))
+        content = _content(line)
         return F.when(content != "", F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
 
     def is_new_minimum(window: Column) -> Column:
@@ -89,6 +105,18 @@ def _extend(matches: DataFrame, min_run: int) -> DataFrame:
     )
 
 
+def _runs_of_one(docs: DataFrame) -> DataFrame:
+    """Every filled line as a run of its own. It gets two hashes, as one would collide among billions of lines."""
+    texts = docs.select("doc_id", version(), "text")
+    lines, content = texts.select(*DOCUMENT, F.posexplode(_lines()).alias("number", "line")), _content(F.col("line"))
+    return lines.where(content != "").select(
+        *DOCUMENT,
+        F.array(F.xxhash64(content), F.xxhash64(F.lit(1), content)).alias("run"),
+        F.col("number").alias("first_line"),
+        F.col("number").alias("last_line"),
+    )
+
+
 def _without_lines(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("lines", _lines())
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
@@ -105,6 +133,10 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
 def _once(array: Column) -> Column:
     """The same value, but Spark cannot inline it into a lambda, which would compute it again for every element."""
     return F.explode(F.array(array))

@@ -35,8 +35,8 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def winnowed_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without its runs of three or more lines that occurred earlier in the corpus."""
-    return line_dedup.delete_repeated_runs(_texts(spark, folder))
+    """Every document without its lines that occurred earlier in the corpus."""
+    return line_dedup.delete_repeated_lines(_texts(spark, folder))
 
 
 def multi_index_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every run of three filled lines is listed, and all but the first occurrence of each is deleted.
+-- Every filled line and every run of three is listed, and all but the first occurrence of each is deleted.
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number FROM split),
 trimmed AS (SELECT *, regexp_replace(line, '^[ \t\r\f\v]+|[ \t\r\f\v]+$', '', 'g') AS content FROM lines),
@@ -8,6 +8,8 @@ runs AS (
     FROM trimmed
     WHERE content <> ''
     WINDOW onward AS (PARTITION BY doc_id ORDER BY number)
+    UNION ALL
+    SELECT doc_id, number, number, [content] FROM trimmed WHERE content <> ''
 ),
 later AS (
     SELECT * FROM runs

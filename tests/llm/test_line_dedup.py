@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from flockhouse.llm.line_dedup import delete_repeated_runs, winnow
+from flockhouse.llm.line_dedup import delete_repeated_lines, delete_repeated_runs, winnow
 from tests.llm.support import ODD_TEXTS, by_id, documents, numbered, runs_python, with_clashing_columns
 
 
@@ -38,6 +38,16 @@ def test_deletions_equal_those_of_remembering_every_run(spark, min_run, gram):
     assert {(row.lines, row.deleted, row["a.b"]) for row in found.values()} == {("mine",) * 3}
 
 
+def test_every_later_copy_of_a_line_goes_and_blank_lines_go_only_inside_long_runs(spark):
+    kept = [(None, "a"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, None), (3, "\n\n")]
+    rows = [*kept, (4, "a\n\nb\n\nc"), (5, "d\n\n b\r\ne"), (6, "e"), (7, "f\nf")]
+
+    found = delete_repeated_lines(with_clashing_columns(documents(spark, rows)))
+
+    expected = [*((*row, 0) for row in kept), (4, "", 5), (5, "d\n\ne", 1), (6, "", 1), (7, "f", 1)]
+    assert Counter(map(tuple, found.select("doc_id", "text", "n_lines_deleted").collect())) == Counter(expected)
+
+
 def test_odd_ids_have_their_stated_results(spark):
     rows = [(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "other"), (3, "a\nb\nc")]
 
