@@ -71,7 +71,7 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    return rows.select(F.col("vec_id").cast("long"), "embedding").where(is_usable)
+    return rows.select(F.col("vec_id").cast("long"), "embedding").where(is_usable).distinct()
 
 
 def _length_band() -> Column:
@@ -94,13 +94,17 @@ def _search_shard(rotations: np.ndarray, k: int, candidates: int, shard: pa.Tabl
     query_ids, queries = block["vec_id"].to_numpy(), _matrix(block)
     # What all vectors have in common adds the same to each of a query's scores, so the codes leave it out.
     index, query_codes = MultiIndex(encode(vectors - vectors.mean(axis=0), rotations)), encode(queries, rotations)
+    # The radius must hold enough different ids even if all further rows of repeated ones lie within it.
+    wanted = candidates + 1 + len(ids) - len(np.unique(ids))
     found = []
     for first in range(0, len(queries), QUERIES_PER_PROBE):
-        masks = index.search(query_codes[first : first + QUERIES_PER_PROBE], candidates + 1)
+        masks = index.search(query_codes[first : first + QUERIES_PER_PROBE], wanted)
         for query, mask in enumerate(masks, first):
             rows = np.flatnonzero(mask & (ids != query_ids[query]))
             scores = (vectors[rows] * queries[query]).sum(axis=1)
-            best = np.lexsort((ids[rows], -scores))[:k]
+            order = np.lexsort((ids[rows], -scores))
+            _, best_of_each_id = np.unique(ids[rows[order]], return_index=True)
+            best = order[np.sort(best_of_each_id)[:k]]
             found.append((np.full(len(best), query_ids[query]), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 

@@ -46,6 +46,19 @@ def test_recall_against_brute_force_is_high_whatever_the_lengths_and_the_mean(sp
     assert [row.score for row in found] == pytest.approx([scores[row.query_id, row.vec_id] for row in found], rel=1e-12)
 
 
+@pytest.mark.parametrize("step", [0.0, 1e-5])
+def test_a_repeated_id_takes_one_place_and_does_not_narrow_the_radius(spark, step):
+    rows = [(number, [float(np.cos(number / 10)), float(np.sin(number / 10))]) for number in range(30)]
+    x, y = rows[1][1]
+    copies = [(1, [x + step * copy, y]) for copy in range(1_200)]
+    vectors = spark.createDataFrame(rows * 2 + copies, "vec_id long, embedding array<double>").coalesce(2)
+
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+
+    assert [row.vec_id for row in found] == list(range(1, 21))
+    assert found[0].score == pytest.approx(x + step * 1_199)
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(9, [1.0, 0.0]), (3, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [1.0, 0.0]), (7, [-2.0, 1.0]), (None, [9.0, 9.0])]
