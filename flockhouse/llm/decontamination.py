@@ -2,12 +2,13 @@
 
 An item that may have k errors is split into k + 1 pieces, so a match holds at least one of them unchanged. One
 automaton finds the exact hits of all pieces, and Myers' bit-parallel algorithm (1999) measures the edit distance
-around them. No match within the budget is missed, and the texts are never shuffled to find one.
+around them. No match within the budget is missed, and the texts are never shuffled to find one. Short items have
+an automaton of their own, whose hits count if they split no word.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockhouse.llm.arrays import code_points, offsets_of, ranges
+from flockhouse.llm.scripts import NO_SCRIPT, SCRIPT_RANGES, script_numbers
 from flockhouse.llm.tables import broadcast_if_few, stored, version, whole_text
 from flockhouse.llm.workers import per_text
 
@@ -25,6 +27,8 @@ WORD_BITS = 64
 # The first check tells characters apart only modulo this, which can let more hits pass but never fewer.
 ALPHABET = 128
 HITS_PER_STEP = 1 << 14
+# These put no spaces between words, so a word may start or end at any of their characters.
+UNSPACED_SCRIPTS = ("Han", "Kana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
 
 _MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "distance", "start", "end")])
 _MATCHES = "array<struct<item_id: long, distance: long, start: long, end: long>>"
@@ -47,7 +51,7 @@ def find_items(
 
     Args:
         error_percent: An item's budget of inserted, deleted and changed characters, as a share of its length.
-        min_chars: Shorter items, such as "yes", turn up by chance, so they are not looked for.
+        min_chars: Shorter items must occur unedited and as whole words, so that "yes" is not found in "eyes".
         chars_per_pass: How much of the benchmark is broadcast at once. A larger one takes several passes.
     """
     if not 0 <= error_percent < 100:
@@ -57,11 +61,11 @@ def find_items(
 
     def one_pass(block: list[Item]) -> DataFrame:
         shared = spark.sparkContext.broadcast(block)
-        matches = per_text(spark, lambda: ItemMatcher(shared.value, error_percent), _MATCHES)
+        matches = per_text(spark, lambda: ItemMatcher(shared.value, error_percent, min_chars), _MATCHES)
         found = docs.select("doc_id", version(), matches.alias("matches"))
         return found.select("doc_id", "version", F.inline("matches"))
 
-    blocks = _blocks(items.where(F.length("text") >= max(min_chars, 1)).distinct(), chars_per_pass)
+    blocks = _blocks(items.where(F.col("text") != "").distinct(), chars_per_pass)
     return reduce(DataFrame.unionByName, map(one_pass, blocks))
 
 
@@ -92,10 +96,13 @@ class ItemMatcher:
 
     Hits are verified in two steps. An item's pieces are grouped into parts that fit a machine word. By the same
     pigeonhole argument, a match has a part with fewer errors than pieces, and that part holds a hit. This is checked
-    for all hits at once, and whole items are compared only around the few that pass.
+    for all hits at once, and whole items are compared only around the few that pass. Items under `min_chars` are left
+    to a `WordMatcher`.
     """
 
-    def __init__(self, items: list[Item], error_percent: int):
+    def __init__(self, items: list[Item], error_percent: int, min_chars: int = 1):
+        self._short_items = WordMatcher([(item_id, text) for item_id, text in items if len(text) < min_chars])
+        items = [(item_id, text) for item_id, text in items if len(text) >= min_chars]
         self._ids = [item_id for item_id, _ in items]
         joined, _, offsets = _normalised(pa.array([text for _, text in items], pa.string()))
         self._texts = [joined[start:end] for start, end in pairwise(offsets)]
@@ -133,6 +140,8 @@ class ItemMatcher:
             if distance <= budget:
                 _, size = _best_end(pattern[::-1], joined[max(end - len(pattern) - budget, first) : end][::-1], 0)
                 matches[doc].append((self._ids[item], distance, end - size - first, end - first))
+        for doc, item_id, start, end in self._short_items.first_places(joined, codes, offsets):
+            matches[doc].append((item_id, 0, start, end))
         return pa.array(matches, pa.list_(_MATCH))
 
     def _likely_starts(self, joined: str, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -153,6 +162,50 @@ class ItemMatcher:
             yield from zip(docs.tolist(), items[passed].tolist(), (starts - starts_in_item)[passed].tolist())
 
 
+class WordMatcher:
+    """Finds items exactly, where neither of their ends lies inside a word or a run of digits."""
+
+    def __init__(self, items: list[Item]):
+        joined, _, offsets = _normalised(pa.array([text for _, text in items], pa.string()))
+        ids = defaultdict(list)
+        for (item_id, _), (start, end) in zip(items, pairwise(offsets)):
+            if phrase := joined[start:end].strip():
+                ids[phrase].append(item_id)
+        self._ids, self._lengths = list(ids.values()), np.array([len(phrase) for phrase in ids], np.int64)
+        self._phrases = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, phrase in enumerate(ids):
+            self._phrases.add_word(phrase, number)
+        self._phrases.make_automaton()
+
+    def first_places(self, joined: str, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """The text, the item's id, and the start and end of its first match, for each item in each normalised text."""
+        if not self._ids:
+            return
+        in_word, is_edge = _word_characters()[codes], np.ones(len(codes) + 1, bool)
+        is_edge[1:-1] = ~(in_word[:-1] & in_word[1:])
+        is_edge[offsets] = True
+        hits, firsts = self._phrases.iter(joined), {}
+        while step := list(islice(hits, HITS_PER_STEP)):
+            last_positions, phrases = np.array(step).T
+            docs, ends = np.searchsorted(offsets, last_positions, "right") - 1, last_positions + 1
+            starts, origins = ends - self._lengths[phrases], offsets[docs]
+            passed = (starts >= origins) & is_edge[starts] & is_edge[ends]
+            places = np.column_stack([docs, phrases, starts - origins, ends - origins])
+            for doc, phrase, start, end in places[passed].tolist():
+                firsts.setdefault((doc, phrase), (start, end))
+        for (doc, phrase), (start, end) in firsts.items():
+            yield from ((doc, item_id, start, end) for item_id in self._ids[phrase])
+
+
+@cache
+def _word_characters() -> np.ndarray:
+    """Whether each code point is a digit, or a letter or mark of a script that puts spaces between its words."""
+    in_word = script_numbers() != NO_SCRIPT
+    for first, last in chain.from_iterable(SCRIPT_RANGES[script] for script in UNSPACED_SCRIPTS):
+        in_word[first : last + 1] = False
+    return in_word | np.strings.isdecimal(np.arange(len(in_word), dtype="<u4").view("<U1"))
+
+
 def myers_distances(masks: Iterable, length: int | np.ndarray) -> Iterator:
     """After each character of a text, the least edit distance between a pattern and a substring that ends there.
 

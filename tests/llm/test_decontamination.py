@@ -71,10 +71,25 @@ def test_a_large_benchmark_is_searched_in_passes_and_odd_rows_have_their_stated_
     found = find_items(documents(spark, rows + list(enumerate(ODD_TEXTS, 10))), benchmark, chars_per_pass=300)
 
     assert sorted((row.doc_id or 0, row.item_id, row.distance, row.start) for row in found.collect()) == [
-        (0, None, 0, 0), (1, 1, 0, 1), (3, 3, 0, len(long)), (4, 1, 0, 0), (4, 1, 0, 0),
+        (0, None, 0, 0), (1, 1, 0, 1), (3, 3, 0, len(long)), (4, 1, 0, 0), (4, 1, 0, 0), (14, 6, 0, 0),
     ]
 
 
+def test_short_items_are_found_unedited_and_as_whole_words(spark):
+    # The questions are made up for this test.
+    items = [(1, "17 + 25 = 42"), (2, "水是什么"), (3, "Yes"), (4, "yes"), (5, "\N{NO-BREAK SPACE}"), (6, "कम")]
+    leaks = ["So 17 +\n25 = 42.", "请问水是什么呢", "eyes, YES, yes", "他说yes了"]
+    clean = ["117 + 25 = 42", "17 + 25 = 421", "17 + 26 = 42", "yesterday", "y", "", "es", "कमी", None]
+    docs, benchmark = numbered(spark, leaks + clean), benchmark_of(spark, items)
+
+    found = find_items(docs, benchmark).select("doc_id", "item_id", "distance", "start", "end").collect()
+
+    assert sorted(map(tuple, found)) == [
+        (0, 1, 0, 3, 15), (1, 2, 0, 2, 6), (2, 3, 0, 6, 9), (2, 4, 0, 6, 9), (3, 3, 0, 2, 5), (3, 4, 0, 2, 5),
+    ]
+    assert [row.text for row in drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == clean
+
+
 def test_dropping_leaves_clean_rows_whole_and_takes_empty_tables(spark):
     item = prose(random.Random(2), 20)
     docs = with_clashing_columns(numbered(spark, [f"so {item}", *ODD_TEXTS]))
