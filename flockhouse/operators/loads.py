@@ -1,6 +1,6 @@
 """Ways to load rows into a declared table of a draft: replace, add what is new, or upsert."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ SYNC_PARTITION = "sync_month"
 STORAGE_COLUMNS = (YEAR_PARTITION, MONTH_PARTITION, SYNC_PARTITION, "load_no")
 NO_MONTH = "other"
 _INDEXED_MARK = "months_indexed_before_release"
+KEYS_PER_REWRITE = 1_000_000
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -100,16 +101,22 @@ def upsert(
 ) -> None:
     """Add rows with new keys, and overwrite the stored rows that `replaces` gives up. Nothing is deleted.
 
-    Only the files that hold an overwritten row are written again. `rows` and `among` are as in `append_new`.
+    Only the files that hold an overwritten row are written again. Their other rows are copied without a shuffle, past
+    a broadcast of the overwritten keys, for a batch of files at a time. `rows` and `among` are as in `append_new`.
     """
     create_if_missing(draft, table)
     stored = draft.scan_files(table.name) if among is None else among
     draft.replace(changes_name(table), _changes(table, rows, stored, replaces))
     changes = draft.read(changes_name(table))
-    changed_rows, files = changes.agg(F.count("*"), F.collect_set("file")).first()
-    if changed_rows:
-        neighbours = draft.leave_out_files(table.name, files).join(changes, list(table.key), "left_anti")
-        _append(draft, table, neighbours.select(*table.columns).union(changes.select(*table.columns)))
+    per_file = dict(changes.groupBy("file").count().collect())
+    overwritten = {file: count for file, count in per_file.items() if file is not None}
+    # All files are left out before the first append, which may combine the loads that they belong to.
+    batches = [(files, draft.leave_out_files(table.name, files)) for files in _file_batches(overwritten)]
+    for files, held in batches:
+        keys = changes.where(F.col("file").isin(files)).select(*table.key)
+        _append(draft, table, held.join(F.broadcast(keys), list(table.key), "left_anti"), rebalance=False)
+    if per_file:
+        _append(draft, table, changes)
 
 
 def read_with_action(release: Release, table: Table) -> DataFrame:
@@ -141,18 +148,33 @@ def key_span(rows: DataFrame, source_column: str, stored_column: str) -> Column:
 
 def _changes(table: Table, rows: DataFrame, stored: DataFrame, replaces: ReplacementRule) -> DataFrame:
     """The incoming rows that take effect, with their `action`, and the `previous` row and `file` that they replace."""
-    whole, is_new = F.struct(*table.columns), F.col("previous").isNull()
+    new, old = rows.select(*table.columns).alias("new"), stored.select(*table.columns, "stored_in").alias("old")
+    incoming, previous = (F.struct(*(f"{side}.{column}" for column in table.columns)) for side in ("new", "old"))
+    is_new = F.col("stored_in").isNull()
     return (
-        rows.select(*table.key, whole.alias("incoming"))
-        .join(stored.select(*table.key, whole.alias("previous"), "stored_in"), list(table.key), "left")
+        new.join(old, [F.col(f"new.{column}") == F.col(f"old.{column}") for column in table.key], "left")
+        .select(incoming.alias("incoming"), F.when(~is_new, previous).alias("previous"), "stored_in")
         .where(is_new | replaces(F.col("incoming"), F.col("previous")))
         .select("incoming.*", F.when(is_new, INSERTED).otherwise(UPDATED).alias("action"), "previous", "stored_in")
         .withColumnRenamed("stored_in", "file")
     )
 
 
-def _append(draft: Draft, table: Table, rows: DataFrame) -> None:
-    draft.append(table.name, conform(rows, table.schema), _partitioning(table))
+def _file_batches(overwritten: Mapping[str, int]) -> Iterator[list[str]]:
+    """All the files, in batches that lose at most `KEYS_PER_REWRITE` rows. A file that loses more stands alone."""
+    batch, keys = [], 0
+    for file, count in sorted(overwritten.items()):
+        if batch and keys + count > KEYS_PER_REWRITE:
+            yield batch
+            batch, keys = [], 0
+        batch.append(file)
+        keys += count
+    if batch:
+        yield batch
+
+
+def _append(draft: Draft, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+    draft.append(table.name, conform(rows, table.schema), _partitioning(table), rebalance)
 
 
 def _partitioning(table: Table) -> Partitioning:

@@ -24,6 +24,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes. Register lines and check-ins take ten to thirty times that once sorted.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 256 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -66,6 +73,21 @@ def session_with(spark: SparkSession, name: str, value: str) -> SparkSession:
     return copy
 
 
+def small_task_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that keep a task's share of a large fact small. Sizes that are smaller already stay."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {name: str(min(as_bytes(spark.conf.get(name)), most)) for name, most in SMALL_TASK_BYTES.items()}
+
+
+def small_task_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with the `small_task_settings`."""
+    first, *others = small_task_settings(spark).items()
+    copy = session_with(spark, *first)
+    for name, value in others:
+        copy.conf.set(name, value)
+    return copy
+
+
 def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows as a DataFrame of another session of the application."""
     view = f"moving_{uuid.uuid4().hex}"

@@ -162,9 +162,15 @@ class Draft(Release):
             shape = empty_table(self.store.spark, schema).withColumns(dict(partitioning))
             self.tables[name] = StoredTable(_plain_schema(shape), list(partitioning), folders=[])
 
-    def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Add rows to a table, creating it if need be. However often that happens, it keeps a few loads only."""
-        written = self._write(name, rows, partitioning or {})
+    def append(
+        self, name: str, rows: DataFrame, partitioning: Partitioning | None = None, rebalance: bool = True
+    ) -> None:
+        """Add rows to a table, creating it if need be. However often that happens, it keeps a few loads only.
+
+        Args:
+            rebalance: Whether to shuffle the rows into their partitions. Rows from the table's own files need not be.
+        """
+        written = self._write(name, rows, partitioning or {}, rebalance)
         if name in self:
             earlier = self.tables[name]
             if (earlier.schema, earlier.partition_columns) != (written.schema, written.partition_columns):
@@ -211,10 +217,12 @@ class Draft(Release):
             raise StaleDraftError(f"{self.store.root} already has a release {self.number}.") from error
         return Release(self.store, self.number, dict(self.tables), dict(self.notes))
 
-    def _write(self, name: str, rows: DataFrame, partitioning: Partitioning) -> StoredTable:
+    def _write(self, name: str, rows: DataFrame, partitioning: Partitioning, rebalance: bool = True) -> StoredTable:
         if partitioning:
+            rows = rows.withColumns(dict(partitioning))
+        if partitioning and rebalance:
             # Rebalancing merges small partitions into few files and splits a dominant one over many tasks.
-            rows = rows.withColumns(dict(partitioning)).hint("rebalance", *partitioning)
+            rows = rows.hint("rebalance", *partitioning)
         folder = f"load={self.number}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partitioning).parquet(f"{self.store.root}/{name}/{folder}")
         return StoredTable(_plain_schema(rows), list(partitioning), [folder])

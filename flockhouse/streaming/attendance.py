@@ -10,7 +10,7 @@ from flockhouse.operators.tables import stack
 from flockhouse.schema.model import Table, text
 from flockhouse.schema.raw import ATTENDANCE
 from flockhouse.schema.star import FACT_CG_ATTENDANCE
-from flockhouse.session import cut_lineage, in_parallel
+from flockhouse.session import cut_lineage, in_parallel, small_task_session
 from flockhouse.sources.store import Draft, TableStore
 from flockhouse.star.dimensions import dim_cell_group
 from flockhouse.star.meetings import LINE_PREFERENCE, cell_group_meetings, rejected_lines, winning_lines
@@ -28,6 +28,8 @@ LIVE_ATTENDANCE = Table(
 WAITING = f"{LIVE_ATTENDANCE.name}_waiting"
 _REJECTS = rejects_name(LIVE_ATTENDANCE)
 _MEETINGS_MARK = "meetings_digest"
+# A meeting with more lines than this, delivered and stored, is spread over several tasks.
+CROWDED_MEETING = 200_000
 
 
 def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, target: TableStore) -> StreamingQuery:
@@ -38,6 +40,9 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
     that lands before its meeting waits in the store. Once the meetings have changed, a start tries the waiting and the
     rejected lines again.
     """
+    target = TableStore(small_task_session(target.spark), target.root)
+    # Lets rows that are partitioned by meeting be joined on meeting and person without another shuffle.
+    target.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     meetings = cell_group_meetings(events, dim_cell_group(groups)).select("event_key", "cg_key", "date_key")
     known = events.join(groups, F.col("event_group_key") == F.col("grp_id"), "left_semi").select("event_id")
     meetings, known = cut_lineage(meetings), cut_lineage(known.toDF("att_event_key"))
@@ -49,18 +54,17 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
 
         def store_winners() -> None:
             stored = stored_near(draft, LIVE_ATTENDANCE, slices)
-            upsert(draft, LIVE_ATTENDANCE, winning_lines(lines, nearby), LINE_PREFERENCE.prefers, stored)
+            upsert(draft, LIVE_ATTENDANCE, _winners(lines, nearby, stored), LINE_PREFERENCE.prefers, stored)
 
         def set_aside(name: str, rows: DataFrame) -> None:
             stored = within(draft.read(name), "att_event_key", slices) if name in draft else rows.limit(0)
             draft.append(name, rows.distinct().subtract(stored))
 
-        early = lines.join(within(known, "att_event_key", slices), "att_event_key", "left_anti")
         in_parallel(
             target.spark,
             store_winners,
             lambda: set_aside(_REJECTS, rejected_lines(lines, nearby)),
-            lambda: set_aside(WAITING, early),
+            lambda: set_aside(WAITING, _early(lines, within(known, "att_event_key", slices))),
         )
 
     draft = target.draft()
@@ -79,3 +83,20 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
 def with_live_attendance(star: Star, live: TableStore) -> Star:
     """The star with the stream's attendance, corrections included, in place of last night's."""
     return star.replacing(fact_cg_attendance=live.latest().scan(LIVE_ATTENDANCE.name).drop("job_date"))
+
+
+def _winners(lines: DataFrame, meetings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `winning_lines`, partitioned for their comparison with the `stored` rows.
+
+    Unless a meeting is crowded, one shuffle by meeting serves the ranking, the join to meetings and that comparison.
+    """
+    listed = lines.select("att_event_key").union(stored.select("event_key"))
+    if listed.groupBy("att_event_key").count().where(F.col("count") > CROWDED_MEETING).isEmpty():
+        return winning_lines(lines.repartition("att_event_key"), meetings)
+    return winning_lines(lines, meetings).repartition(*LIVE_ATTENDANCE.key)
+
+
+def _early(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines of unknown meetings. Those meetings are written out, so Spark knows whether it may broadcast them."""
+    unknown = lines.select("att_event_key").distinct().join(known, "att_event_key", "left_anti")
+    return lines.join(cut_lineage(unknown), "att_event_key", "left_semi")

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flockhouse.catalog import REPORTS
@@ -11,13 +12,16 @@ from flockhouse.operators.loads import stored_near
 from flockhouse.operators.skew import splittable_join
 from flockhouse.plans.landing import land_raw_layer
 from flockhouse.reports import cell_groups, serving
+from flockhouse.schema.raw import ATTENDANCE
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING
 from flockhouse.session import cut_lineage
 from flockhouse.sources.store import TableStore
 from flockhouse.star.attendance_loads import LEDGER, changed_slices, ledger, lines_and_meetings, lines_since
 from flockhouse.star.loading import publish_table
 from flockhouse.star.model import Star, derive_star
-from tests.support import group, line, meeting, shift
+from flockhouse.streaming import attendance
+from flockhouse.streaming.deliveries import Landing
+from tests.support import group, line, meeting, shift, values, write_raw, write_rows
 
 
 def plan_of(rows):
@@ -49,6 +53,19 @@ def hot_rows(cluster):
     return cluster.range(60_000, numPartitions=8).select(F.xxhash64("id").alias("id"), key.alias("key"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during a test."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        plans.append(plan_of(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_calls_python_or_needs_a_broadcast(cluster, awkward_dir, name):
     plan = plan_of(REPORTS[name](derive_star(cluster, awkward_dir)))
@@ -132,3 +149,21 @@ def test_a_nights_attendance_load_reads_only_its_own_months_of_source_and_target
     assert re.search(r"sync_month#\d+ IN \(2024-0[56],2024-0[56]\)", partition_filters(taken))
     assert re.search(r"sync_month#\d+ >= 2024-05", partition_filters(lines_since(star, "2024-05-02")))
     assert re.search(r"date_month#\d+ = 202405", partition_filters(stored_near(draft, FACT_CG_ATTENDANCE, changed)))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_streamed_correction_shuffles_no_more_than_it_must(cluster, tmp_path, written_plans, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(attendance, "CROWDED_MEETING", 2)
+    raw = derive_star(cluster, write_raw(tmp_path / "raw", groups=[group(1)], events=[meeting(1)])).raw
+    landing, store = Landing(str(tmp_path / "landing")), TableStore(cluster, str(tmp_path / "store"))
+    for number, lines in enumerate([[line(1, 1), line(1, 2)], [line(1, 2, "0", synced="2024-02-01")]]):
+        write_rows(f"{landing.folder}/{number}.parquet", ATTENDANCE, lines)
+        written_plans.clear()
+        attendance.stream_attendance(landing, raw["raw_events"], raw["raw_groups"], store).awaitTermination()
+
+    [comparing] = [plan for plan in written_plans if "row_number" in plan]
+    [copying] = [plan for plan in written_plans if re.search(r"member_key\S*, LeftAnti", plan)]
+    assert bool(re.search(r"hashpartitioning\(event_key\S*, member_key", comparing)) == crowded
+    assert "hashpartitioning" not in copying
+    assert values(store.latest()[attendance.LIVE_ATTENDANCE.name], "member_key", "attended") == [(1, 1), (2, 0)]

@@ -134,6 +134,15 @@ def test_an_upsert_rewrites_only_the_file_of_a_corrected_row_and_none_without_a_
     assert values(corrected.scan("notes"), "id", "note", "load_no") == [(1, "a", 1), (2, "c", 4)]
 
 
+def test_an_upsert_rewrites_every_batch_of_files(store, monkeypatch):
+    monkeypatch.setattr("flockhouse.operators.loads.KEYS_PER_REWRITE", 2)
+    stored = [(key, 20240101 + key % 3 * 100, "old") for key in range(9)]
+    corrections = [(key, day, "new") for key, day, _ in stored[:4]]
+    publish(store, upsert, DATED, *stored)
+
+    assert values(publish(store, upsert, DATED, *corrections).read("notes")) == corrections + stored[4:]
+
+
 def test_fifty_small_loads_leave_few_folders_and_every_row_its_load_number(spark, store):
     for number in range(1, 51):
         draft = store.draft()
