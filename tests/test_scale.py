@@ -167,3 +167,10 @@ def test_a_streamed_correction_shuffles_no_more_than_it_must(cluster, tmp_path,
     assert bool(re.search(r"hashpartitioning\(event_key\S*, member_key", comparing)) == crowded
     assert "hashpartitioning" not in copying
     assert values(store.latest()[attendance.LIVE_ATTENDANCE.name], "member_key", "attended") == [(1, 1), (2, 0)]
+
+
+def test_lines_of_old_meetings_are_dropped_before_any_sort(cluster, awkward_dir):
+    plan = plan_of(REPORTS["lost_sheep_pct"](derive_star(cluster, awkward_dir)))
+
+    assert re.search(r"ShuffledHashJoin \[att_event_key.*LeftSemi, BuildRight", plan)
+    assert "Sort [att_event_key" not in plan
