@@ -60,7 +60,7 @@ def append_new(draft: Draft, table: Table, rows: DataFrame, among: DataFrame | N
         among: For a small delivery, the stored rows that could have one of its keys, such as `stored_near` gives.
     """
     if among is not None:
-        _append(draft, table, rows.join(among, list(table.key), "left_anti"))
+        _append(draft, table, rows.join(_never_broadcast(among), list(table.key), "left_anti"))
     else:
         _append(draft, table, not_stored(draft, table, rows))
 
@@ -72,7 +72,8 @@ def not_stored(release: Release, table: Table, rows: DataFrame) -> DataFrame:
     stored, key = release.read(table.name), table.key[0]
     offered, held = (side.groupBy(slice_of(key)).agg(digest(*table.key)) for side in (rows, stored))
     changed = cut_lineage(offered.join(held, ["slice", "digest"], "left_anti"))
-    return within(rows, key, changed).join(within(stored, key, changed), list(table.key), "left_anti")
+    nearby = _never_broadcast(within(stored, key, changed))
+    return within(rows, key, changed).join(nearby, list(table.key), "left_anti")
 
 
 def stored_near(draft: Draft, table: Table, slices: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def upsert(
     """
     create_if_missing(draft, table)
     stored = draft.scan_files(table.name) if among is None else among
-    draft.replace(changes_name(table), _changes(table, rows, stored, replaces))
+    draft.replace(changes_name(table), _changes(table, rows, _never_broadcast(stored), replaces))
     changes = draft.read(changes_name(table))
     per_file = dict(changes.groupBy("file").count().collect())
     overwritten = {file: count for file, count in per_file.items() if file is not None}
@@ -146,6 +147,11 @@ def key_span(rows: DataFrame, source_column: str, stored_column: str) -> Column:
     return F.col(stored_column).between(F.lit(lowest), F.lit(highest))
 
 
+def _never_broadcast(stored: DataFrame) -> DataFrame:
+    """Spark guesses the size of a few columns from compressed files, and would send every task millions of keys."""
+    return stored.hint("merge")
+
+
 def _changes(table: Table, rows: DataFrame, stored: DataFrame, replaces: ReplacementRule) -> DataFrame:
     """The incoming rows that take effect, with their `action`, and the `previous` row and `file` that they replace."""
     new, old = rows.select(*table.columns).alias("new"), stored.select(*table.columns, "stored_in").alias("old")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flockhouse.catalog import REPORTS
 from flockhouse.conventions import DEFAULT_AS_OF
-from flockhouse.operators.loads import stored_near
+from flockhouse.operators.loads import append_new, stored_near, upsert
 from flockhouse.operators.skew import splittable_join
 from flockhouse.plans.landing import land_raw_layer
 from flockhouse.reports import cell_groups, serving
@@ -174,3 +174,16 @@ def test_lines_of_old_meetings_are_dropped_before_any_sort(cluster, awkward_dir)
 
     assert re.search(r"ShuffledHashJoin \[att_event_key.*LeftSemi, BuildRight", plan)
     assert "Sort [att_event_key" not in plan
+
+
+@pytest.mark.parametrize(("load", "narrowed"), [(append_new, True), (append_new, False), (upsert, False)])
+def test_a_load_never_broadcasts_the_stored_keys(make_star, store, written_plans, load, narrowed):
+    rows = make_star(serving_attendance=[shift(1), shift(2)])[FACT_SERVING.name]
+    draft = store.draft()
+    load(draft, FACT_SERVING, rows.where("serving_key = 1"))
+    written_plans.clear()
+
+    load(draft, FACT_SERVING, rows, among=draft.read(FACT_SERVING.name) if narrowed else None)
+
+    assert re.findall(r"(\w+Join) \[serving_key", "".join(written_plans)) == ["SortMergeJoin"]
+    assert values(draft.read(FACT_SERVING.name), "serving_key") == [1, 2]
