@@ -1,12 +1,14 @@
 """The raw layer: source rows exactly as they were synced."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flockhouse.operators.loads import STORAGE_COLUMNS, SYNC_PARTITION, sync_month
 from flockhouse.schema.model import Table
-from flockhouse.schema.raw import RAW_TABLES
+from flockhouse.schema.raw import ATTENDANCE, RAW_TABLES
+from flockhouse.session import moved_to, small_task_session
 from flockhouse.sources.store import TableStore
 
 TableChange = Callable[[Table, DataFrame], DataFrame]
@@ -44,9 +46,19 @@ class RawLayer:
         """Open a landed raw layer, by default its latest release, or else a plain folder of extracts."""
         store = TableStore(spark, location)
         landed = store.latest() if release_no is None else store.release(release_no)
-        if landed.number == 0:
-            return cls(spark, lambda table: scan_extract(spark, store.root, table), store.root)
-        return cls(spark, lambda table: landed.scan(table.name), store.root, landed.number)
+
+        def scan_in(session: SparkSession, table: Table) -> DataFrame:
+            if landed.number == 0:
+                return scan_extract(session, store.root, table)
+            return replace(landed, store=TableStore(session, store.root)).scan(table.name)
+
+        def scan(table: Table) -> DataFrame:
+            if table != ATTENDANCE:
+                return scan_in(spark, table)
+            # A task sorts all the lines it reads to settle repeats. A scan keeps the split size it was opened with.
+            return moved_to(spark, scan_in(small_task_session(spark), table))
+
+        return cls(spark, scan, store.root, landed.number)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name).drop(*STORAGE_COLUMNS)

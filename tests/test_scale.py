@@ -187,3 +187,15 @@ def test_a_load_never_broadcasts_the_stored_keys(make_star, store, written_plans
 
     assert re.findall(r"(\w+Join) \[serving_key", "".join(written_plans)) == ["SortMergeJoin"]
     assert values(draft.read(FACT_SERVING.name), "serving_key") == [1, 2]
+
+
+def test_register_lines_are_read_in_small_splits_however_few_the_cores(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    lines = session.range(2_400_000, numPartitions=4).select(F.xxhash64("id").alias("att_event_key"))
+    lines.write.parquet(str(tmp_path / "raw_attendance.parquet"))
+
+    read = derive_star(session, str(tmp_path)).raw["raw_attendance"]
+
+    assert values(read.groupBy(F.spark_partition_id()).count(), "count") == [600_000] * 4
+    assert read.sparkSession is session
