@@ -115,7 +115,9 @@ def upsert(
     batches = [(files, draft.leave_out_files(table.name, files)) for files in _file_batches(overwritten)]
     for files, held in batches:
         keys = changes.where(F.col("file").isin(files)).select(*table.key)
-        _append(draft, table, held.join(F.broadcast(keys), list(table.key), "left_anti"), rebalance=False)
+        neighbours = held.join(F.broadcast(keys), list(table.key), "left_anti")
+        if not neighbours.isEmpty():
+            _append(draft, table, neighbours, rebalance=False)
     if per_file:
         _append(draft, table, changes)
 
