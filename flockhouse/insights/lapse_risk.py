@@ -12,7 +12,7 @@ from flockhouse.functions.congregations import congregation_label
 from flockhouse.functions.dates import add_months, key_date, key_of
 from flockhouse.insights import activity
 from flockhouse.reports.membership import LOST_SHEEP_MONTHS
-from flockhouse.session import cut_lineage
+from flockhouse.session import cut_lineage, small_tasks
 from flockhouse.star.model import Star
 
 HISTORY_MONTHS = 6
@@ -34,7 +34,8 @@ def lost_sheep_risk(star: Star, cutoff: date | None = None) -> DataFrame:
     """
     cutoff = cutoff or add_months(star.as_of, -LOST_SHEEP_MONTHS)
     cutoffs = [cutoff, *(add_months(cutoff, -lag) for lag in TRAINING_LAGS)]
-    examples = cut_lineage(_examples(star, cutoffs))
+    with small_tasks(star.spark):
+        examples = cut_lineage(_examples(star, cutoffs))
     is_scored = F.col("cutoff") == key_of(cutoff)
     risk = _fit(examples.where(~is_scored))
     outcome_is_known = add_months(cutoff, LOST_SHEEP_MONTHS) <= star.as_of

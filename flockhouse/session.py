@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -112,6 +112,15 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             spark.conf.set(name, previous)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Use the `small_task_settings` for a while, also for the scans of tables that are already open."""
+    with ExitStack() as settings:
+        for name, value in small_task_settings(spark).items():
+            settings.enter_context(temporary_setting(spark, name, value))
+        yield
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any], workers: int = DEFAULT_WORKERS) -> list[Any]:
     """Run independent actions concurrently, so that small Spark jobs fill the gaps of large ones.
 

@@ -185,7 +185,7 @@ def test_a_load_never_broadcasts_the_stored_keys(make_star, store, written_plans
 
     load(draft, FACT_SERVING, rows, among=draft.read(FACT_SERVING.name) if narrowed else None)
 
-    assert re.findall(r"(\w+Join) \[serving_key", "".join(written_plans)) == ["SortMergeJoin"]
+    assert re.findall(r"(\w+Join) \S+, \[serving_key", "".join(written_plans)) == ["SortMergeJoin"]
     assert values(draft.read(FACT_SERVING.name), "serving_key") == [1, 2]
 
 
@@ -199,3 +199,17 @@ def test_register_lines_are_read_in_small_splits_however_few_the_cores(spark, tm
 
     assert values(read.groupBy(F.spark_partition_id()).count(), "count") == [600_000] * 4
     assert read.sparkSession is session
+
+
+def test_the_risk_model_builds_its_examples_in_small_tasks_and_restores_the_session(spark, make_star, monkeypatch):
+    setting, sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before = spark.conf.get(setting)
+
+    def noting(rows):
+        sizes.append(rows.sparkSession.conf.get(setting))
+        return cut_lineage(rows)
+
+    monkeypatch.setattr("flockhouse.insights.lapse_risk.cut_lineage", noting)
+    REPORTS["lost_sheep_risk"](make_star())
+
+    assert (sizes, spark.conf.get(setting)) == ([str(16 << 20)], before)
