refresh_warehouse_incremental: give each task a bounded share of the lines

Symptom: Loading and reconciling attendance held all the lines of a split before the shuffle and sorted them again after it, in tasks sized by compressed bytes, so larger tables spill.
Evidence: On 0.10 GB, scan tasks held 185 MB to rank lines and 168 MB to count them, yet passed on over 95% of the rows; the count's join to meetings held 139 MB.
Fix: Shuffle the lines once by meeting, into as many tasks as the ledger's line counts call for, and rank, join and count there. Crowded id ranges keep the plan that spreads a hot meeting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2516 -> 2165 s, shuffle 7.49 -> 5.15 GB, spill 0.06 -> 0.00 GB, read 6.08 -> 5.36 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 671 -> 211 MB; at 6 GB of input CPU 10667 -> 9278 s, shuffle 48.80 -> 34.29 GB, spill 2.33 -> 0.35 GB, read 36.39 -> 32.17 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 772 -> 864 MB; with hot keys, at 1 GB of input CPU 2299 -> 2297 s, shuffle 6.86 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 7.33 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 211 MB.

@@ -9,12 +9,13 @@ from flockhouse.functions.measures import sums, total
 from flockhouse.operators.orphans import count_orphans
 from flockhouse.operators.rejects import is_faultless
 from flockhouse.operators.slices import slice_of
-from flockhouse.operators.tables import count_rows
+from flockhouse.operators.spread import Spread
+from flockhouse.operators.tables import count_rows, stack
 from flockhouse.reports.common import active_people
 from flockhouse.schema import star as tables
 from flockhouse.session import cut_lineage
 from flockhouse.sources.store import Draft
-from flockhouse.star.attendance_loads import LEDGER, changed_slices, lines_and_meetings
+from flockhouse.star.attendance_loads import LEDGER, LINES_PER_TASK, changed_slices, lines_and_meetings
 from flockhouse.star.meetings import line_faults
 from flockhouse.star.model import Star
 
@@ -104,13 +105,20 @@ def update_accounts(draft: Draft, star: Star) -> DataFrame:
     if ACCOUNTS in draft:
         changed = cut_lineage(changed_slices(draft.read(LEDGER), draft.read(ACCOUNTS)))
         still_right = draft.read(ACCOUNTS).join(changed, "slice", "left_anti").drop("digest")
-        accounts = line_accounts(*lines_and_meetings(star, changed)).unionByName(still_right)
+        accounts = _accounts_by_meeting(*lines_and_meetings(star, changed), changed).unionByName(still_right)
     else:
-        accounts = line_accounts(star.raw["raw_attendance"], star.meetings)
+        accounts = _accounts_by_meeting(star.raw["raw_attendance"], star.meetings, draft.read(LEDGER))
     draft.replace(ACCOUNTS, digests.join(accounts, "slice", "left"))
     return draft.read(ACCOUNTS)
 
 
+def _accounts_by_meeting(lines: DataFrame, meetings: DataFrame, slices: DataFrame) -> DataFrame:
+    """The `line_accounts` of some `slices` of the ledger, with one shuffle for the count and the join."""
+    # Counting holds a line in more than one place, so a task gets fewer lines than when it only sorts them.
+    spread = Spread.of(slices, "lines", LINES_PER_TASK // 2)
+    return stack(line_accounts(part, meetings) for part in spread.parts(lines, "att_event_key"))
+
+
 def unexplained_lines(reconciliation: DataFrame) -> int:
     """The raw lines beyond those accounted for. It is negative if the fact has rows that the source has dropped."""
     counts = dict(reconciliation.select("source", "row_count").collect())

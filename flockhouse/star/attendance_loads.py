@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from flockhouse.operators.loads import NO_MONTH, SYNC_PARTITION, append_new, rejects_name, stored_near, sync_month
 from flockhouse.operators.slices import digest, slice_of, slices_in, within
+from flockhouse.operators.spread import Spread
 from flockhouse.operators.tables import stack
 from flockhouse.schema.raw import ATTENDANCE
 from flockhouse.schema.star import FACT_CG_ATTENDANCE as FACT
-from flockhouse.session import cut_lineage, in_parallel
+from flockhouse.session import cut_lineage, in_parallel, moved_to, session_with
 from flockhouse.sources.store import Draft
 from flockhouse.star.meetings import cell_group_meetings, fact_cg_attendance, rejected_lines
 from flockhouse.star.model import Star
@@ -20,6 +21,8 @@ from flockhouse.star.model import Star
 HIGH_WATER_MARK = "att_job_date"
 LEDGER = f"{FACT.name}_ledger"
 _REJECTS = rejects_name(FACT)
+# A line takes about 130 bytes while it is sorted.
+LINES_PER_TASK = 500_000
 
 
 def load_changed_attendance(draft: Draft, star: Star) -> None:
@@ -29,12 +32,10 @@ def load_changed_attendance(draft: Draft, star: Star) -> None:
     arrived or was corrected later. The keys and the rejects end up as a full refresh would leave them.
     """
     if FACT.name not in draft:
-        lines = star.raw[ATTENDANCE.name]
         in_parallel(
             star.spark,
-            lambda: append_new(draft, FACT, fact_cg_attendance(lines, star.meetings)),
-            lambda: draft.replace(_REJECTS, rejected_lines(lines, star.meetings)),
-            lambda: draft.replace(LEDGER, ledger(star)),
+            lambda: _add_all(draft, star),
+            lambda: draft.replace(_REJECTS, rejected_lines(star.raw[ATTENDANCE.name], star.meetings)),
         )
     else:
         before = draft.read(LEDGER) if LEDGER in draft else None
@@ -45,7 +46,7 @@ def load_changed_attendance(draft: Draft, star: Star) -> None:
         still_rejected = [within(draft.read(_REJECTS), "att_event_key", unchanged)] if _REJECTS in draft else []
         in_parallel(
             star.spark,
-            lambda: append_new(draft, FACT, fact_cg_attendance(lines, meetings), stored_near(draft, FACT, changed)),
+            lambda: _add_missing(draft, lines, meetings, changed),
             lambda: draft.replace(_REJECTS, stack([rejected_lines(lines, meetings), *still_rejected])),
         )
     _move_mark(draft, draft.read(LEDGER))
@@ -80,15 +81,18 @@ def lines_since(star: Star, mark: str | None) -> DataFrame:
 
 
 def ledger(star: Star) -> DataFrame:
-    """Per `slice` of meeting ids: a `digest` of its lines and meetings, its `sync_months` and latest sync date."""
+    """Per `slice` of meeting ids: a `digest` of lines and meetings, its `lines`, `sync_months` and latest sync."""
     lines = star.raw[ATTENDANCE.name].where(F.col("att_event_key").isNotNull())
-    syncs = lines.groupBy(slice_of("att_event_key"), "att_job_date").agg(digest(*ATTENDANCE.columns))
+    syncs = lines.groupBy(slice_of("att_event_key"), "att_job_date").agg(
+        digest(*ATTENDANCE.columns), F.count("*").alias("lines")
+    )
     meetings = star.meetings.groupBy(slice_of("event_key")).agg(digest("event_key", F.col("date_key").isNull()))
     return (
         stack([syncs.withColumn(SYNC_PARTITION, sync_month("att_job_date")), meetings])
         .groupBy("slice")
         .agg(
             digest("digest"),
+            F.sum("lines").alias("lines"),
             F.collect_set(SYNC_PARTITION).alias("sync_months"),
             F.max("att_job_date").alias("att_job_date"),
         )
@@ -106,6 +110,22 @@ def lines_and_meetings(star: Star, slices: DataFrame) -> tuple[DataFrame, DataFr
     return within(lines.drop(SYNC_PARTITION), "att_event_key", slices), _meetings_in(star, slices)
 
 
+def _add_all(draft: Draft, star: Star) -> None:
+    """The first load. One shuffle by meeting and one sort serve both the ranking and the join to meetings."""
+    draft.replace(LEDGER, ledger(star))
+    parts = Spread.of(draft.read(LEDGER), "lines", LINES_PER_TASK).parts(star.raw[ATTENDANCE.name], "att_event_key")
+    append_new(draft, FACT, stack(fact_cg_attendance(part, star.meetings) for part in parts))
+
+
+def _add_missing(draft: Draft, lines: DataFrame, meetings: DataFrame, slices: DataFrame) -> None:
+    """A later load, of some `slices` of the ledger. Its shuffle and sort also serve the search among stored keys."""
+    spread, stored = Spread.of(slices, "lines", LINES_PER_TASK), stored_near(draft, FACT, slices)
+    # Lets rows that are partitioned by meeting be joined on meeting and person without another shuffle.
+    session = session_with(lines.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+    for part, among in zip(spread.parts(lines, "att_event_key"), spread.parts(stored, "event_key"), strict=True):
+        append_new(draft, FACT, moved_to(session, fact_cg_attendance(part, meetings)), among)
+
+
 def _meetings_in(star: Star, slices: DataFrame) -> DataFrame:
     return cell_group_meetings(within(star.raw["raw_events"], "event_id", slices), star["dim_cell_group"])
 

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from flockhouse.catalog import REPORTS
 from flockhouse.conventions import DEFAULT_AS_OF
-from flockhouse.operators.loads import append_new, stored_near, upsert
+from flockhouse.operators.loads import append_new, rejects_name, stored_near, upsert
 from flockhouse.operators.skew import splittable_join
+from flockhouse.operators.spread import Spread
 from flockhouse.plans.landing import land_raw_layer
+from flockhouse.quality.validation import line_accounts, update_accounts
 from flockhouse.reports import cell_groups, serving
 from flockhouse.schema.raw import ATTENDANCE
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING
 from flockhouse.session import cut_lineage
 from flockhouse.sources.store import TableStore
 from flockhouse.star.attendance_loads import LEDGER, changed_slices, ledger, lines_and_meetings, lines_since
-from flockhouse.star.loading import publish_table
+from flockhouse.star.loading import load_table, publish_table
 from flockhouse.star.model import Star, derive_star
 from flockhouse.streaming import attendance
 from flockhouse.streaming.deliveries import Landing
@@ -151,6 +153,53 @@ def test_a_nights_attendance_load_reads_only_its_own_months_of_source_and_target
     assert re.search(r"date_month#\d+ = 202405", partition_filters(stored_near(draft, FACT_CG_ATTENDANCE, changed)))
 
 
+def test_loading_and_counting_attendance_shuffle_the_lines_once_and_hold_none_before(cluster, tmp_path, written_plans):
+    draft = TableStore(cluster, str(tmp_path / "store")).draft()
+    for night, lines in enumerate([[line(1, 1)], [line(1, 1), line(1, 2)]]):
+        raw_dir = write_raw(tmp_path / str(night), groups=[group(1)], events=[meeting(1)], attendance=lines)
+        load_table(draft, derive_star(cluster, raw_dir), FACT_CG_ATTENDANCE)
+        update_accounts(draft, derive_star(cluster, raw_dir))
+
+    plans = [plan for plan in written_plans if re.search(r"row_number|keys=\[att_event_key", plan)]
+    assert len(plans) == 4
+    for plan in plans:
+        assert len(re.findall(r"hashpartitioning\(att_event_key\S*, \d+\), REPARTITION_BY_NUM", plan)) == 1
+        assert not re.search(r"hashpartitioning\(\S*event_key\S*, (member_key|att_user_key)", plan)
+
+
+def test_tasks_grow_in_number_with_the_rows_and_leave_crowded_slices_out(spark):
+    def spread(count):
+        slices = spark.range(count).toDF("slice").withColumn("rows", F.expr("if(slice = 7, 1000000, 100)"))
+        return Spread.of(slices, "rows", 1_000)
+
+    assert (spread(10_001), spread(100_001)) == (Spread([7], 1_000), Spread([7], 10_000))
+    assert spread(0) == Spread([], spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("lines_per_task", [12, 1_000])
+def test_crowded_repeated_and_odd_lines_are_loaded_and_counted_alike(make_star, store, monkeypatch, lines_per_task):
+    for module in ("star.attendance_loads", "quality.validation"):
+        monkeypatch.setattr(f"flockhouse.{module}.LINES_PER_TASK", lines_per_task)
+    # The unreadable date and flag are made up for the test.
+    church = {"groups": [group(1)], "events": [meeting(1), meeting(1_000), meeting(2_000, start="TBC"), meeting(3_000)]}
+    odd = [line(None, 1), line(1, None), line(1_000, 5, "?"), line(2_000, 1), line(9_000, 1)]
+    first = [*[line(1, 1, "0")] * 20, line(1, 1), line(1_000, 1, "0"), line(1_000, 1, synced=None), *odd]
+    later = [line(event, person, "0", synced="2024-02-01") for event in (1, 1_000) for person in (1, 2, 2)]
+    draft, figures = store.draft(), ("slice", "lines", "rejected", "superseded")
+
+    for lines in ([], first, first + later):
+        star = make_star(**church, attendance=lines)
+        load_table(draft, star, FACT_CG_ATTENDANCE)
+        counted = update_accounts(draft, star).where("lines > 0")
+        assert values(counted, *figures) == values(line_accounts(star.raw["raw_attendance"], star.meetings), *figures)
+
+    loaded = values(draft[FACT_CG_ATTENDANCE.name], "event_key", "member_key", "attended")
+    assert loaded == [(1, 1, 1), (1, 2, 0), (1_000, 1, 0), (1_000, 2, 0)]
+    assert values(draft[rejects_name(FACT_CG_ATTENDANCE)], "att_event_key") == [1, 1_000, 2_000]
+    at_once = publish_table(star, FACT_CG_ATTENDANCE, store)
+    assert values(at_once[FACT_CG_ATTENDANCE.name]) == values(star[FACT_CG_ATTENDANCE.name])
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_a_streamed_correction_shuffles_no_more_than_it_must(cluster, tmp_path, written_plans, monkeypatch, crowded):
     if crowded:
