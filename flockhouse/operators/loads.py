@@ -109,16 +109,17 @@ def upsert(
     stored = draft.scan_files(table.name) if among is None else among
     draft.replace(changes_name(table), _changes(table, rows, _never_broadcast(stored), replaces))
     changes = draft.read(changes_name(table))
-    per_file = dict(changes.groupBy("file").count().collect())
-    overwritten = {file: count for file, count in per_file.items() if file is not None}
+    # Picked out once, since each batch of files would otherwise search all the changes for its keys.
+    overwritten = cut_lineage(changes.where(F.col("file").isNotNull()).select("file", *table.key))
+    per_file = dict(overwritten.groupBy("file").count().collect())
     # All files are left out before the first append, which may combine the loads that they belong to.
-    batches = [(files, draft.leave_out_files(table.name, files)) for files in _file_batches(overwritten)]
+    batches = [(files, draft.leave_out_files(table.name, files)) for files in _file_batches(per_file)]
     for files, held in batches:
-        keys = changes.where(F.col("file").isin(files)).select(*table.key)
+        keys = overwritten.where(F.col("file").isin(files)).select(*table.key)
         neighbours = held.join(F.broadcast(keys), list(table.key), "left_anti")
         if not neighbours.isEmpty():
             _append(draft, table, neighbours, rebalance=False)
-    if per_file:
+    if per_file or not changes.isEmpty():
         _append(draft, table, changes)
 
 

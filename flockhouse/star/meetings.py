@@ -11,7 +11,7 @@ from flockhouse.functions.text import parse_integer
 from flockhouse.operators.ranking import Preference, best_per_key
 from flockhouse.operators.rejects import Fault, is_faultless, missing, screen
 from flockhouse.operators.skew import splittable_join
-from flockhouse.operators.tables import stack, with_costly_column
+from flockhouse.operators.tables import with_costly_column
 from flockhouse.schema.raw import EVENTS
 from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION
 from flockhouse.session import cut_lineage
@@ -73,17 +73,25 @@ def fact_cg_attendance(lines: DataFrame, meetings: DataFrame) -> DataFrame:
     return winning_lines(lines, meetings).drop("job_date")
 
 
-def rejected_lines(lines: DataFrame, meetings: DataFrame) -> DataFrame:
+def undated_meetings(meetings: DataFrame) -> DataFrame:
+    """The keys of the meetings without a date. They are written out, so Spark knows whether it may broadcast them."""
+    is_undated, _ = _undated()
+    return cut_lineage(meetings.where(is_undated).select("event_key").distinct())
+
+
+def rejected_lines(lines: DataFrame, meetings: DataFrame, undated: DataFrame | None = None) -> DataFrame:
     """The lines of cell-group registers that the attendance fact cannot take, each with its `reject_reason`.
 
-    Faults are rare, so the suspects are picked out before the join to all meetings. The undated meetings are written
-    out for that: knowing their true size, Spark can tell whether it may broadcast them.
+    Faults are rare, so one pass over the lines picks out the suspects before the join to all meetings.
+
+    Args:
+        undated: The `undated_meetings`, if they are at hand.
     """
+    if undated is None:
+        undated = undated_meetings(meetings)
     keyed = lines.withColumn("event_key", F.col("att_event_key"))
-    is_undated, _ = _undated()
-    undated = cut_lineage(meetings.where(is_undated).select("event_key"))
-    is_sound = is_faultless(line_faults())
-    suspects = stack([keyed.where(~is_sound), keyed.where(is_sound).join(undated, "event_key", "left_semi")])
+    marked = splittable_join(keyed, undated.withColumn("is_undated", F.lit(True)), "event_key", "left")
+    suspects = marked.where(F.col("is_undated") | ~is_faultless(line_faults()))
     rejected = screen(suspects.join(meetings, "event_key"), [*line_faults(), _undated()]).rejected
     return rejected.select(*lines.columns, "reject_reason")
 

@@ -13,7 +13,13 @@ from flockhouse.schema.star import FACT_CG_ATTENDANCE
 from flockhouse.session import cut_lineage, in_parallel, small_task_session
 from flockhouse.sources.store import Draft, TableStore
 from flockhouse.star.dimensions import dim_cell_group
-from flockhouse.star.meetings import LINE_PREFERENCE, cell_group_meetings, rejected_lines, winning_lines
+from flockhouse.star.meetings import (
+    LINE_PREFERENCE,
+    cell_group_meetings,
+    rejected_lines,
+    undated_meetings,
+    winning_lines,
+)
 from flockhouse.star.model import Star
 from flockhouse.streaming.deliveries import Landing, keep_current
 
@@ -46,15 +52,18 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
     meetings = cell_group_meetings(events, dim_cell_group(groups)).select("event_key", "cg_key", "date_key")
     known = events.join(groups, F.col("event_group_key") == F.col("grp_id"), "left_semi").select("event_id")
     meetings, known = cut_lineage(meetings), cut_lineage(known.toDF("att_event_key"))
+    undated = undated_meetings(meetings)
 
     def load(draft: Draft, lines: DataFrame) -> None:
         lines = lines.where(F.col("att_event_key").isNotNull())
-        slices = slices_in(lines, "att_event_key")
-        nearby = within(meetings, "event_key", slices)
+        # Every use of a micro-batch reads all its columns again, so whatever needs only its meetings uses these counts.
+        registers = cut_lineage(lines.groupBy("att_event_key").count())
+        slices = slices_in(registers, "att_event_key")
+        nearby, stored = within(meetings, "event_key", slices), stored_near(draft, LIVE_ATTENDANCE, slices)
+        unusual = _unusual_meetings(registers, stored, within(known, "att_event_key", slices))
 
         def store_winners() -> None:
-            stored = stored_near(draft, LIVE_ATTENDANCE, slices)
-            upsert(draft, LIVE_ATTENDANCE, _winners(lines, nearby, stored), LINE_PREFERENCE.prefers, stored)
+            upsert(draft, LIVE_ATTENDANCE, _winners(lines, nearby, unusual), LINE_PREFERENCE.prefers, stored)
 
         def set_aside(name: str, rows: DataFrame) -> None:
             stored = within(draft.read(name), "att_event_key", slices) if name in draft else rows.limit(0)
@@ -63,8 +72,8 @@ def stream_attendance(landing: Landing, events: DataFrame, groups: DataFrame, ta
         in_parallel(
             target.spark,
             store_winners,
-            lambda: set_aside(_REJECTS, rejected_lines(lines, nearby)),
-            lambda: set_aside(WAITING, _early(lines, within(known, "att_event_key", slices))),
+            lambda: set_aside(_REJECTS, rejected_lines(lines, nearby, undated)),
+            lambda: set_aside(WAITING, _early(lines, unusual)),
         )
 
     draft = target.draft()
@@ -85,18 +94,28 @@ def with_live_attendance(star: Star, live: TableStore) -> Star:
     return star.replacing(fact_cg_attendance=live.latest().scan(LIVE_ATTENDANCE.name).drop("job_date"))
 
 
-def _winners(lines: DataFrame, meetings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `winning_lines`, partitioned for their comparison with the `stored` rows.
+def _unusual_meetings(registers: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:
+    """Each meeting that `is_crowded` or `is_unknown`. They are written out, so Spark knows if it may broadcast them."""
+    return cut_lineage(
+        registers.union(stored.select("event_key", F.lit(1)))
+        .groupBy("att_event_key")
+        .agg((F.sum("count") > CROWDED_MEETING).alias("is_crowded"))
+        .join(known.withColumn("is_known", F.lit(True)), "att_event_key", "left")
+        .select("att_event_key", "is_crowded", F.col("is_known").isNull().alias("is_unknown"))
+        .where(F.col("is_crowded") | F.col("is_unknown"))
+    )
+
+
+def _winners(lines: DataFrame, meetings: DataFrame, unusual: DataFrame) -> DataFrame:
+    """The `winning_lines`, partitioned for their comparison with the stored rows.
 
     Unless a meeting is crowded, one shuffle by meeting serves the ranking, the join to meetings and that comparison.
     """
-    listed = lines.select("att_event_key").union(stored.select("event_key"))
-    if listed.groupBy("att_event_key").count().where(F.col("count") > CROWDED_MEETING).isEmpty():
+    if unusual.where("is_crowded").isEmpty():
         return winning_lines(lines.repartition("att_event_key"), meetings)
     return winning_lines(lines, meetings).repartition(*LIVE_ATTENDANCE.key)
 
 
-def _early(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """The lines of unknown meetings. Those meetings are written out, so Spark knows whether it may broadcast them."""
-    unknown = lines.select("att_event_key").distinct().join(known, "att_event_key", "left_anti")
-    return lines.join(cut_lineage(unknown), "att_event_key", "left_semi")
+def _early(lines: DataFrame, unusual: DataFrame) -> DataFrame:
+    """The lines of unknown meetings."""
+    return lines.join(unusual.where("is_unknown"), "att_event_key", "left_semi")

@@ -218,6 +218,18 @@ def test_a_streamed_correction_shuffles_no_more_than_it_must(cluster, tmp_path,
     assert values(store.latest()[attendance.LIVE_ATTENDANCE.name], "member_key", "attended") == [(1, 1), (2, 0)]
 
 
+def test_a_delivery_is_read_once_for_its_meetings_and_once_per_table(make_raw, store, tmp_path, written_plans):
+    raw, landing = make_raw(groups=[group(1)], events=[meeting(1)]), Landing(str(tmp_path / "landing"))
+    for number, lines in enumerate([[line(1, 1), line(1, 2)], [line(1, 2, "0", synced="2024-02-01"), line(2, 1)]]):
+        write_rows(f"{landing.folder}/{number}.parquet", ATTENDANCE, lines)
+        written_plans.clear()
+        attendance.stream_attendance(landing, raw["raw_events"], raw["raw_groups"], store).awaitTermination()
+
+    [copying] = [plan for plan in written_plans if re.search(r"member_key\S*, LeftAnti", plan)]
+    assert "".join(written_plans).count("Scan ExistingRDD") == 4
+    assert "ReadSchema: struct<file:string,event_key:bigint,member_key:bigint>" in copying
+
+
 def test_lines_of_old_meetings_are_dropped_before_any_sort(cluster, awkward_dir):
     plan = plan_of(REPORTS["lost_sheep_pct"](derive_star(cluster, awkward_dir)))
 

@@ -116,6 +116,23 @@ def test_a_line_waits_for_its_meeting_and_a_repeated_delivery_changes_nothing(ma
     assert run_with(meeting(1), meeting(2), meeting(3)) == ([1, 2, 3], [1], [4])
 
 
+def test_repeated_meetings_and_lines_without_keys_are_sorted_out(make_star, landing, store):
+    # The unreadable dates and flags are made up for the test.
+    events = [meeting(1), *[meeting(2, start="TBC")] * 2, meeting(3, grp_id=None), meeting(4, grp_id=2)]
+    lines = [line(1, 1), line(1, None), line(None, 1), line(2, 1), line(2, 2, "?"), line(3, None), line(4, 1, "?")]
+    star = make_star(groups=[group(1), group(2, type_key=0)], events=events, attendance=lines)
+    for delivery in (lines + lines, []):
+        land(landing, ATTENDANCE, delivery)
+
+    stream_attendance(landing, star.raw["raw_events"], star.raw["raw_groups"], store).awaitTermination()
+
+    release = store.latest()
+    assert values(release[LIVE_ATTENDANCE.name], *LIVE_ATTENDANCE.key) == [(1, 1)]
+    assert values(release[rejects_name(LIVE_ATTENDANCE)], *ATTENDANCE.key) == [(1, None), (2, 1), (2, 2)]
+    assert values(release[WAITING], *ATTENDANCE.key) == [(3, None)]
+    assert values(rejected_lines(star.raw["raw_attendance"], star.meetings), "att_user_key") == [None, 1, 1, 2, 2]
+
+
 def test_the_table_is_readable_before_anything_lands(star, landing, store):
     stream_checkin_fact(landing, star.raw["raw_checkin_events"], store).awaitTermination()
 
