refresh_warehouse_full: write facts into their months without a sort

Symptom: Each task that wrote a dated fact first sorted all its rows by month. Those tasks are sized by compressed bytes, so with larger shuffle partitions the sort spills.
Evidence: On 0.10 GB, the sort before the attendance write was the largest task of the refresh: 117 MB held for about 9 MB of shuffle read.
Fix: Load the four dated facts in a copy of the session that keeps one file open per month, up to 32 a task. Rows are already shuffled by month, so the files stay the same in number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1570 -> 1400 s, shuffle 5.23 -> 3.44 GB, spill 0.06 -> 0.00 GB, read 3.09 -> 2.74 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 211 MB; at 6 GB of input CPU 6478 -> 5927 s, shuffle 34.72 -> 23.48 GB, spill 2.72 -> 0.00 GB, read 18.56 -> 16.48 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 981 -> 738 MB; with hot keys, at 1 GB of input CPU 1528 -> 1322 s, shuffle 4.79 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.78 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 638 -> 211 MB.

@@ -30,6 +30,8 @@ SMALL_TASK_BYTES = {
     "spark.sql.files.openCostInBytes": 256 << 10,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
 }
+# A task that meets more partitions than this sorts its remaining rows after all.
+OPEN_FILES_PER_TASK = 32
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,6 +90,14 @@ def small_task_session(spark: SparkSession) -> SparkSession:
     return copy
 
 
+def unsorted_write_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a writing task keeps a file open per partition instead of sorting all its rows.
+
+    It suits rows that were shuffled into their partitions: the larger the table, the fewer of those a task has.
+    """
+    return session_with(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK))
+
+
 def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows as a DataFrame of another session of the application."""
     view = f"moving_{uuid.uuid4().hex}"

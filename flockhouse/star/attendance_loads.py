@@ -13,7 +13,7 @@ from flockhouse.operators.spread import Spread
 from flockhouse.operators.tables import stack
 from flockhouse.schema.raw import ATTENDANCE
 from flockhouse.schema.star import FACT_CG_ATTENDANCE as FACT
-from flockhouse.session import cut_lineage, in_parallel, moved_to, session_with
+from flockhouse.session import cut_lineage, in_parallel, moved_to, unsorted_write_session
 from flockhouse.sources.store import Draft
 from flockhouse.star.meetings import cell_group_meetings, fact_cg_attendance, rejected_lines
 from flockhouse.star.model import Star
@@ -114,14 +114,16 @@ def _add_all(draft: Draft, star: Star) -> None:
     """The first load. One shuffle by meeting and one sort serve both the ranking and the join to meetings."""
     draft.replace(LEDGER, ledger(star))
     parts = Spread.of(draft.read(LEDGER), "lines", LINES_PER_TASK).parts(star.raw[ATTENDANCE.name], "att_event_key")
-    append_new(draft, FACT, stack(fact_cg_attendance(part, star.meetings) for part in parts))
+    rows = stack(fact_cg_attendance(part, star.meetings) for part in parts)
+    append_new(draft, FACT, moved_to(unsorted_write_session(star.spark), rows))
 
 
 def _add_missing(draft: Draft, lines: DataFrame, meetings: DataFrame, slices: DataFrame) -> None:
     """A later load, of some `slices` of the ledger. Its shuffle and sort also serve the search among stored keys."""
     spread, stored = Spread.of(slices, "lines", LINES_PER_TASK), stored_near(draft, FACT, slices)
+    session = unsorted_write_session(lines.sparkSession)
     # Lets rows that are partitioned by meeting be joined on meeting and person without another shuffle.
-    session = session_with(lines.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     for part, among in zip(spread.parts(lines, "att_event_key"), spread.parts(stored, "event_key"), strict=True):
         append_new(draft, FACT, moved_to(session, fact_cg_attendance(part, meetings)), among)
 

@@ -3,7 +3,7 @@
 from flockhouse.operators.loads import append_new, months_name, rejects_name, replace_all
 from flockhouse.schema.model import Table
 from flockhouse.schema.star import DIM_CELL_GROUP, DIM_MEMBER, FACT_CG_ATTENDANCE, FACT_CG_SUBMISSION, FACT_DISCIPLESHIP
-from flockhouse.session import in_parallel
+from flockhouse.session import in_parallel, moved_to, unsorted_write_session
 from flockhouse.sources.store import Draft, Release, TableStore
 from flockhouse.star.attendance_loads import LEDGER, load_changed_attendance
 from flockhouse.star.meetings import rejected_meetings
@@ -35,8 +35,13 @@ def load_table(draft: Draft, star: Star, table: Table) -> None:
     elif table == FACT_CG_SUBMISSION:
         in_parallel(
             star.spark,
-            lambda: append_new(draft, table, star.build(table.name)),
+            lambda: _add_new_rows(draft, star, table),
             lambda: draft.replace(rejects_name(table), rejected_meetings(star.meetings)),
         )
     else:
-        append_new(draft, table, star.build(table.name))
+        _add_new_rows(draft, star, table)
+
+
+def _add_new_rows(draft: Draft, star: Star, table: Table) -> None:
+    rows = star.build(table.name)
+    append_new(draft, table, moved_to(unsorted_write_session(star.spark), rows) if table.dated_by else rows)

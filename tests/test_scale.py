@@ -15,8 +15,8 @@ from flockhouse.plans.landing import land_raw_layer
 from flockhouse.quality.validation import line_accounts, update_accounts
 from flockhouse.reports import cell_groups, serving
 from flockhouse.schema.raw import ATTENDANCE
-from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING
-from flockhouse.session import cut_lineage
+from flockhouse.schema.star import FACT_CG_ATTENDANCE, FACT_SERVING, FACTS
+from flockhouse.session import OPEN_FILES_PER_TASK, cut_lineage
 from flockhouse.sources.store import TableStore
 from flockhouse.star.attendance_loads import LEDGER, changed_slices, ledger, lines_and_meetings, lines_since
 from flockhouse.star.loading import load_table, publish_table
@@ -167,6 +167,31 @@ def test_loading_and_counting_attendance_shuffle_the_lines_once_and_hold_none_be
         assert not re.search(r"hashpartitioning\(\S*event_key\S*, (member_key|att_user_key)", plan)
 
 
+@pytest.mark.parametrize("table", [fact for fact in FACTS if fact.dated_by], ids=lambda table: table.name)
+def test_a_dated_fact_is_written_into_its_months_without_a_sort(spark, awkward_dir, store, table):
+    for _ in range(2):
+        publish_table(derive_star(spark, awkward_dir), table, store)
+
+    # The sort belongs to the write itself, so only the plans that Spark ran can show it.
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(number).physicalPlanDescription() for number in range(runs.size()))
+    writes = [plan for plan in plans if f"InsertIntoHadoopFsRelationCommand {store.root}/{table.name}/" in plan]
+    assert ["Sort [date_year" in plan for plan in writes] == [False, False]
+
+
+def test_repeated_and_undated_shifts_survive_more_months_than_a_task_keeps_open(make_raw, store):
+    days = [f"{2020 + month // 12}-{month % 12 + 1:02}-01" for month in range(OPEN_FILES_PER_TASK + 4)]
+    raw = make_raw(serving_attendance=[shift(None, day, id=number) for number, day in enumerate(days)] * 2)
+    shifts = raw["raw_serving_attendance"].withColumn("sa_service_date", F.expr("if(sa_id > 0, sa_service_date, null)"))
+    star = Star(raw.replacing(raw_serving_attendance=shifts), DEFAULT_AS_OF)
+
+    stored = publish_table(star, FACT_SERVING, store)[FACT_SERVING.name]
+
+    assert values(stored) == values(star[FACT_SERVING.name])
+    assert len(stored.inputFiles()) == len(days)
+
+
 def test_tasks_grow_in_number_with_the_rows_and_leave_crowded_slices_out(spark):
     def spread(count):
         slices = spark.range(count).toDF("slice").withColumn("rows", F.expr("if(slice = 7, 1000000, 100)"))
